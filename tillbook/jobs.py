@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import reports
+from tillbook.operators import analytics, catalog, directory, orders, reports, stock
 from tillbook.sources.tables import Tables
 
 # The back office's reference clock for reports and checks on the stored tables.
@@ -70,3 +70,179 @@ def staff_top_products(spark: SparkSession, location: str) -> DataFrame:
 
 def staff_recent_orders(spark: SparkSession, location: str) -> DataFrame:
     return reports.staff_recent_orders(_tables(spark, location), "all", REPORT_CLOCK)
+
+
+# Order queries -----------------------------------------------------------------------------
+
+def search_orders(spark: SparkSession, location: str) -> DataFrame:
+    return orders.search_orders(_tables(spark, location))
+
+
+def staff_orders(spark: SparkSession, location: str) -> DataFrame:
+    return orders.staff_orders(_tables(spark, location))
+
+
+def order_headers(spark: SparkSession, location: str) -> DataFrame:
+    return orders.order_headers(_tables(spark, location))
+
+
+def order_lines(spark: SparkSession, location: str) -> DataFrame:
+    return orders.order_lines(_tables(spark, location))
+
+
+# Stock views -------------------------------------------------------------------------------
+
+def sellable_lots(spark: SparkSession, location: str) -> DataFrame:
+    return stock.sellable_lots(_tables(spark, location), REPORT_CLOCK)
+
+
+def category_lots(spark: SparkSession, location: str) -> DataFrame:
+    return stock.category_lots(_tables(spark, location))
+
+
+def staff_sellable_stock(spark: SparkSession, location: str) -> DataFrame:
+    return stock.staff_sellable_stock(_tables(spark, location), REPORT_CLOCK)
+
+
+def stock_listing(spark: SparkSession, location: str) -> DataFrame:
+    return stock.stock_listing(_tables(spark, location))
+
+
+def staff_stock_listing(spark: SparkSession, location: str) -> DataFrame:
+    return stock.staff_stock_listing(_tables(spark, location))
+
+
+def warehouse_stock_listing(spark: SparkSession, location: str) -> DataFrame:
+    return stock.warehouse_stock_listing(_tables(spark, location))
+
+
+def shop_stock_listing(spark: SparkSession, location: str) -> DataFrame:
+    return stock.shop_stock_listing(_tables(spark, location))
+
+
+def priced_lots(spark: SparkSession, location: str) -> DataFrame:
+    return stock.priced_lots(_tables(spark, location))
+
+
+def stock_by_product(spark: SparkSession, location: str) -> DataFrame:
+    return stock.stock_by_product(_tables(spark, location))
+
+
+def current_quantities(spark: SparkSession, location: str) -> DataFrame:
+    return stock.current_quantities(_tables(spark, location), stock.SAMPLE_PRODUCT_ID_TEXT)
+
+
+def available_stock(spark: SparkSession, location: str) -> DataFrame:
+    return stock.available_stock(_tables(spark, location), REPORT_CLOCK)
+
+
+def stock_expiry_exposure(spark: SparkSession, location: str) -> DataFrame:
+    return stock.stock_expiry_exposure(_tables(spark, location), REPORT_CLOCK)
+
+
+def stock_cover_days(spark: SparkSession, location: str) -> DataFrame:
+    return stock.stock_cover_days(_tables(spark, location), REPORT_CLOCK)
+
+
+# Catalogue and directory -------------------------------------------------------------------
+
+def product_details(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.product_details(_tables(spark, location))
+
+
+def product_catalog(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.product_catalog(_tables(spark, location))
+
+
+def category_products_cover(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.category_products_cover(_tables(spark, location))
+
+
+def category_products_gallery(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.category_products_gallery(_tables(spark, location))
+
+
+def stocked_categories(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.stocked_categories(_tables(spark, location))
+
+
+def staff_shop_products(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.staff_shop_products(_tables(spark, location))
+
+
+def product_primary_category(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.product_primary_category(_tables(spark, location))
+
+
+def warehouse_categories(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.warehouse_categories(_tables(spark, location))
+
+
+def product_images(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.product_images(_tables(spark, location))
+
+
+def search_shops(spark: SparkSession, location: str) -> DataFrame:
+    return directory.search_shops(_tables(spark, location))
+
+
+def active_shops(spark: SparkSession, location: str) -> DataFrame:
+    return directory.active_shops(_tables(spark, location))
+
+
+def warehouses_with_shop(spark: SparkSession, location: str) -> DataFrame:
+    return directory.warehouses_with_shop(_tables(spark, location))
+
+
+def staff_warehouses(spark: SparkSession, location: str) -> DataFrame:
+    return directory.staff_warehouses(_tables(spark, location))
+
+
+def customer_list(spark: SparkSession, location: str) -> DataFrame:
+    return directory.customer_list(_tables(spark, location))
+
+
+def staff_list(spark: SparkSession, location: str) -> DataFrame:
+    return directory.staff_list(_tables(spark, location))
+
+
+def users_with_shop(spark: SparkSession, location: str) -> DataFrame:
+    return directory.users_with_shop(_tables(spark, location))
+
+
+def staff_profiles(spark: SparkSession, location: str) -> DataFrame:
+    return directory.staff_profiles(_tables(spark, location))
+
+
+def lookup(spark: SparkSession, location: str) -> DataFrame:
+    return directory.lookup_references(_tables(spark, location))
+
+
+# Analytics ---------------------------------------------------------------------------------
+
+def regional_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.regional_revenue(_tables(spark, location))
+
+
+def customer_purchase_summary(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.customer_purchase_summary(_tables(spark, location))
+
+
+def order_total_check(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.order_total_check(_tables(spark, location))
+
+
+def approx_top_products(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.approx_top_products(_tables(spark, location))
+
+
+def approx_daily_buyers(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.approx_daily_buyers(_tables(spark, location))
+
+
+def request_latency_report(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.request_latency_report(_tables(spark, location))
+
+
+def product_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.product_demand_forecast(_tables(spark, location), REPORT_CLOCK)
