@@ -81,7 +81,7 @@ def blank_to_null(col: Column | str) -> Column:
     """NULL for NULL, empty text or numeric zero; the value otherwise."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.isNull() | (c.cast("string") == F.lit("")), F.lit(None)).when(
-        F.try_cast(c.cast("string"), "double") == F.lit(0.0), F.lit(None)).otherwise(c)
+        c.cast("string").try_cast("double") == F.lit(0.0), F.lit(None)).otherwise(c)
 
 
 def unicode_trim(col: Column | str) -> Column:

@@ -11,7 +11,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import analytics, catalog, directory, orders, reports, stock
+from tillbook.operators import (
+    analytics,
+    catalog,
+    directory,
+    masterdata,
+    movements,
+    orders,
+    reports,
+    stock,
+)
+from tillbook.sources import requests as requests_io
+from tillbook.sources import tables as tables_io
 from tillbook.sources.tables import Tables
 
 # The back office's reference clock for reports and checks on the stored tables.
@@ -246,3 +257,109 @@ def request_latency_report(spark: SparkSession, location: str) -> DataFrame:
 
 def product_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
     return analytics.product_demand_forecast(_tables(spark, location), REPORT_CLOCK)
+
+
+# Sources -----------------------------------------------------------------------------------
+
+def read_tables(spark: SparkSession, location: str) -> DataFrame:
+    _, health, _ = tables_io.read_tables(spark, location)
+    return health
+
+
+def read_requests(spark: SparkSession, location: str) -> DataFrame:
+    return requests_io.read_requests(_tables(spark, location)).summary()
+
+
+def _log(t: Tables) -> requests_io.RequestLog:
+    return requests_io.read_requests(t)
+
+
+def classify_region(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return masterdata.classify_region_inputs(t, _log(t))
+
+
+# Stock movements and status changes --------------------------------------------------------
+
+def _change(op, spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return op(t, _log(t)).result
+
+
+def set_order_status(spark: SparkSession, location: str) -> DataFrame:
+    return _change(movements.set_order_status, spark, location)
+
+
+def receive_stock(spark: SparkSession, location: str) -> DataFrame:
+    return _change(movements.receive_stock, spark, location)
+
+
+def restock_upsert(spark: SparkSession, location: str) -> DataFrame:
+    return _change(movements.restock_upsert, spark, location)
+
+
+def append_warehouse_lots(spark: SparkSession, location: str) -> DataFrame:
+    return _change(movements.append_warehouse_lots, spark, location)
+
+
+def append_dated_lots(spark: SparkSession, location: str) -> DataFrame:
+    return _change(movements.append_dated_lots, spark, location)
+
+
+def seed_assortment(spark: SparkSession, location: str) -> DataFrame:
+    return _change(movements.seed_assortment, spark, location)
+
+
+def set_lot_quantity(spark: SparkSession, location: str) -> DataFrame:
+    return _change(movements.set_lot_quantity, spark, location)
+
+
+def delete_empty_lots(spark: SparkSession, location: str) -> DataFrame:
+    return _change(movements.delete_empty_lots, spark, location)
+
+
+# Master data -------------------------------------------------------------------------------
+
+def load_shops(spark: SparkSession, location: str) -> DataFrame:
+    return _change(masterdata.load_shops, spark, location)
+
+
+def update_shops(spark: SparkSession, location: str) -> DataFrame:
+    return _change(masterdata.update_shops, spark, location)
+
+
+def resolve_customers(spark: SparkSession, location: str) -> DataFrame:
+    return _change(masterdata.resolve_customers, spark, location)
+
+
+def load_customers(spark: SparkSession, location: str) -> DataFrame:
+    return _change(masterdata.load_customers, spark, location)
+
+
+def assign_product_codes(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return masterdata.assign_product_codes(t, _log(t).kind("product_new"))
+
+
+def load_products(spark: SparkSession, location: str) -> DataFrame:
+    return _change(masterdata.load_products, spark, location)
+
+
+def update_products(spark: SparkSession, location: str) -> DataFrame:
+    return _change(masterdata.update_products, spark, location)
+
+
+def delete_products(spark: SparkSession, location: str) -> DataFrame:
+    return _change(masterdata.delete_products, spark, location)
+
+
+def load_users(spark: SparkSession, location: str) -> DataFrame:
+    return _change(masterdata.load_users, spark, location)
+
+
+def update_staff(spark: SparkSession, location: str) -> DataFrame:
+    return _change(masterdata.update_staff, spark, location)
+
+
+def delete_staff(spark: SparkSession, location: str) -> DataFrame:
+    return _change(masterdata.delete_staff, spark, location)
