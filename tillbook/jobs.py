@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import (
     analytics,
     catalog,
+    checkout,
     directory,
     masterdata,
     movements,
@@ -363,3 +364,56 @@ def update_staff(spark: SparkSession, location: str) -> DataFrame:
 
 def delete_staff(spark: SparkSession, location: str) -> DataFrame:
     return _change(masterdata.delete_staff, spark, location)
+
+
+# Checkout and write-off --------------------------------------------------------------------
+
+def screen_order_items(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return checkout.screen_order_items(t, _log(t), REPORT_CLOCK)
+
+
+def validate_staff_orders(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return checkout.validate_staff_orders(t, _log(t), REPORT_CLOCK)
+
+
+def price_orders(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return checkout.price_orders(_log(t))
+
+
+def snapshot_order_lines(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return checkout.snapshot_order_lines(t, _log(t))
+
+
+def assign_order_codes(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return checkout.assign_order_codes(t, checkout.new_order_requests(t, _log(t)))
+
+
+def allocate_fefo(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return checkout.allocate_fefo(t, checkout.checkout_lines(_log(t)), REPORT_CLOCK)
+
+
+def deduct_each_lot(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return checkout.deduct_each_lot(t, checkout.accepted_demands(t, _log(t), REPORT_CLOCK),
+                                    REPORT_CLOCK)
+
+
+def checkout_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return checkout.checkout_warehouse(t, _log(t), REPORT_CLOCK).result
+
+
+def checkout_shop(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return checkout.checkout_shop(t, _log(t), REPORT_CLOCK).result
+
+
+def stock_out(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return checkout.stock_out(t, _log(t), REPORT_CLOCK).result

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew-join splitting,
 # broadcast conversion from measured sizes), no web UI, and one time zone for all clocks.
@@ -13,6 +13,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -30,15 +31,15 @@ def build_session(app_name: str = "tillbook", master: str | None = None,
 def checkpoint_location(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Jobs that cut
-    lineage or keep streaming state need it; a missing setting is an error rather than a
-    silent fall-back to a machine-local folder.
+    Read from ``spark.checkpoint.dir``, else the context's checkpoint dir, else a
+    ``_checkpoints`` folder under ``spark.sql.warehouse.dir`` (the shared warehouse, never
+    a machine-local temporary folder).
     """
     location = spark.conf.get("spark.checkpoint.dir", None)
     if not location:
         location = spark.sparkContext.getCheckpointDir()
     if not location:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        location = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return location.rstrip("/")
 
 
@@ -48,3 +49,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(location)
     return location
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the stored copy.
+
+    Used where several outputs derive from one expensive decision (admission, parsed
+    requests): the decision is computed once, survives lost executors, and later plans
+    start from a short lineage instead of repeating the whole history.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -10,7 +10,7 @@ column expressions, parsed only for the rows of each kind.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -183,28 +183,39 @@ def parse_kind(requests: DataFrame, kind: str) -> DataFrame:
 
 @dataclass
 class RequestLog:
-    """The collapsed log and typed views of it."""
+    """The collapsed log and typed views of it (each kind is parsed once per log)."""
 
     requests: DataFrame  # one row per request_id, body included
+    _parsed: dict = field(default_factory=dict, repr=False)
+
+    def parsed(self, kind: str) -> DataFrame:
+        if kind not in self._parsed:
+            self._parsed[kind] = parse_kind(self.requests, kind)
+        return self._parsed[kind]
 
     def kind(self, kind: str, parsed_only: bool = True) -> DataFrame:
-        df = parse_kind(self.requests, kind)
+        df = self.parsed(kind)
         return df.filter(F.col("parsed")).drop("parsed") if parsed_only else df
 
     def items(self, kind: str) -> DataFrame:
         """Parsed checkout requests exploded to one row per item, line_no from 1."""
+        key = f"{kind}#items"
+        if key in self._parsed:
+            return self._parsed[key]
         df = self.kind(kind)
         header = [c for c in df.columns if c != "items"]
         exploded = df.select(*header, F.posexplode("items").alias("_pos", "_item"))
         fields = list(ITEM_KINDS[kind])
-        return exploded.select(*header, (F.col("_pos") + 1).cast("int").alias("line_no"),
-                               *[F.col("_item")[f].alias(f) for f in fields])
+        out = exploded.select(*header, (F.col("_pos") + 1).cast("int").alias("line_no"),
+                              *[F.col("_item")[f].alias(f) for f in fields])
+        self._parsed[key] = out
+        return out
 
     def summary(self) -> DataFrame:
         """One row per request: parsed flag, item count for checkouts, lateness."""
         parts = []
         for kind in KIND_FIELDS:
-            df = parse_kind(self.requests, kind)
+            df = self.parsed(kind)
             n_items = (F.when(F.col("parsed"), F.size("items")).cast("int")
                        if kind in ITEM_KINDS else F.lit(None).cast("int"))
             parts.append(df.select("request_id", "user_id", "kind", "sent_at", "received_at",
