@@ -7,9 +7,11 @@ the caller decides whether to show, count, export or publish it. The report cloc
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import (
     analytics,
@@ -22,6 +24,9 @@ from tillbook.operators import (
     reports,
     stock,
 )
+from tillbook.schemas import STORED_TABLES
+from tillbook.session import checkpoint_location
+from tillbook.sources import publish
 from tillbook.sources import requests as requests_io
 from tillbook.sources import tables as tables_io
 from tillbook.sources.tables import Tables
@@ -417,3 +422,34 @@ def checkout_shop(spark: SparkSession, location: str) -> DataFrame:
 def stock_out(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
     return checkout.stock_out(t, _log(t), REPORT_CLOCK).result
+
+
+# Sinks -------------------------------------------------------------------------------------
+
+def _scratch(spark: SparkSession, what: str) -> str:
+    """A fresh folder for this run under the shared checkpoint location."""
+    return f"{checkpoint_location(spark)}/{what}/{uuid.uuid4().hex}"
+
+
+def write_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the stock receipts batch (lots changed) as a version; report its tables."""
+    t = _tables(spark, location)
+    changes = movements.receive_stock(t, _log(t))
+    root = _scratch(spark, "published")
+    version = publish.publish_from_location(spark, location, root, changes.changed,
+                                            STORED_TABLES)
+    published = publish.read_published(spark, root, version)
+    counts = [published[n].agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(n).alias("table_name"), F.lit(version).alias("version"), "rows")
+        for n in sorted(published.names())]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def export_json(spark: SparkSession, location: str) -> DataFrame:
+    """Export the catalogue (nested image lists) as JSON and read it back."""
+    catalog_df = catalog.product_catalog(_tables(spark, location))
+    path = publish.export_json(catalog_df, _scratch(spark, "exports"))
+    return spark.read.schema(catalog_df.schema).json(path)
