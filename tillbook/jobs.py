@@ -29,6 +29,8 @@ from tillbook.session import checkpoint_location
 from tillbook.sources import publish
 from tillbook.sources import requests as requests_io
 from tillbook.sources import tables as tables_io
+from tillbook.streaming import checkout as checkout_stream
+from tillbook.streaming import revenue as revenue_stream
 from tillbook.sources.tables import Tables
 
 # The back office's reference clock for reports and checks on the stored tables.
@@ -453,3 +455,24 @@ def export_json(spark: SparkSession, location: str) -> DataFrame:
     catalog_df = catalog.product_catalog(_tables(spark, location))
     path = publish.export_json(catalog_df, _scratch(spark, "exports"))
     return spark.read.schema(catalog_df.schema).json(path)
+
+
+# Streams -----------------------------------------------------------------------------------
+
+def daily_revenue_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Run the revenue stream over the order table until caught up; return its table."""
+    output, ckpt = _scratch(spark, "streams/revenue"), _scratch(spark, "streams/ckpt")
+    query = revenue_stream.start_revenue_stream(
+        spark, f"{location.rstrip('/')}/shop_order.parquet", output, ckpt)
+    query.awaitTermination()
+    return revenue_stream.current_revenue(spark, output)
+
+
+def checkout_request_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Run warehouse checkouts from the request log as a stream; return all results."""
+    state, ckpt = _scratch(spark, "streams/checkout"), _scratch(spark, "streams/ckpt")
+    query = checkout_stream.start_checkout_stream(
+        spark, f"{location.rstrip('/')}/api_request.parquet", location, state, ckpt,
+        REPORT_CLOCK)
+    query.awaitTermination()
+    return checkout_stream.stream_results(spark, state)

@@ -31,6 +31,8 @@ class ChangeSet:
     result: DataFrame
     changed: dict[str, DataFrame] = field(default_factory=dict)
     rejects: DataFrame | None = None
+    # New rows only, for tables that a batch just appends to (orders, lines, logs).
+    appended: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def first_failing(checks: Sequence[tuple[Column, str]]) -> Column:

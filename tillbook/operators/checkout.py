@@ -327,7 +327,8 @@ def checkout_warehouse(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet
                       F.col("total_out").alias("total_price"), F.col("tax_out").alias("tax")))
     changed = {"shop_order": t.shop_order.unionByName(new_orders),
                "order_line": t.order_line.unionByName(new_lines), "stock_lot": lots}
-    return ChangeSet(result, changed, rejects_of(decided))
+    return ChangeSet(result, changed, rejects_of(decided),
+                     {"shop_order": new_orders, "order_line": new_lines})
 
 
 # Shop checkout -----------------------------------------------------------------------------
@@ -466,7 +467,8 @@ def checkout_shop(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet:
                       F.col("tax_out").alias("tax")))
     changed = {"shop_order": t.shop_order.unionByName(new_orders),
                "order_line": t.order_line.unionByName(new_lines), "stock_lot": lots}
-    return ChangeSet(result, changed, rejects_of(decided, line_no="bad_line_no"))
+    return ChangeSet(result, changed, rejects_of(decided, line_no="bad_line_no"),
+                     {"shop_order": new_orders, "order_line": new_lines})
 
 
 def deduct_shop_rule(t: Tables, demands: DataFrame, as_of: datetime) -> DataFrame:
@@ -568,7 +570,7 @@ def stock_out(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet:
               .select("request_id", F.col("reason").isNull().alias("accepted"), "reason",
                       "new_log_id"))
     changed = {"stock_out_log": t.stock_out_log.unionByName(log_rows), "stock_lot": lots_after}
-    return ChangeSet(result, changed, rejects_of(decided))
+    return ChangeSet(result, changed, rejects_of(decided), {"stock_out_log": log_rows})
 
 
 def deduct_each_lot(t: Tables, demands: DataFrame, as_of: datetime) -> DataFrame:

@@ -19,9 +19,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.schemas import TABLE_SCHEMAS
 from tillbook.sources.tables import Tables, read_table
 
 MANIFEST = "_manifest"
+# Manifest row that records which stream micro-batch produced a version.
+BATCH_MARK = "_batch"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,32 +52,55 @@ def published_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def read_manifest(spark: SparkSession, root: str, version: int) -> dict[str, str]:
-    """table -> path of one version (a handful of rows, one per table)."""
+def read_manifest(spark: SparkSession, root: str, version: int) -> dict[str, list[str]]:
+    """table -> paths of one version (a handful of rows; appended tables have several)."""
     rows = spark.read.json(f"{root.rstrip('/')}/v{version:06d}/{MANIFEST}").collect()
-    return {r["table"]: r["path"] for r in rows}
+    out: dict[str, list[str]] = {}
+    for r in rows:
+        out.setdefault(r["table"], []).append(r["path"])
+    return out
 
 
-def write_tables(spark: SparkSession, root: str, changed: Mapping[str, DataFrame],
-                 base: Mapping[str, str] | None = None) -> int:
-    """Publish ``changed`` tables as the next version under ``root``; return its number.
+def committed_batch(spark: SparkSession, root: str) -> int | None:
+    """The stream batch id recorded by the latest version, if any."""
+    versions = published_versions(spark, root)
+    if not versions:
+        return None
+    marks = read_manifest(spark, root, versions[-1]).get(BATCH_MARK)
+    return int(marks[0]) if marks else None
 
-    ``base`` maps the tables the batch did not change to their current paths (by default
-    the latest published version's manifest). All tables are written before the manifest,
-    so the version appears all together or not at all.
+
+def write_tables(spark: SparkSession, root: str, changed: Mapping[str, DataFrame],
+                 base: Mapping[str, list[str]] | None = None,
+                 appended: Mapping[str, DataFrame] | None = None,
+                 batch_id: int | None = None) -> int:
+    """Publish the next version under ``root``; return its number.
+
+    ``changed`` tables replace their previous paths; ``appended`` tables add one more path
+    to the table (new rows only, nothing rewritten). ``base`` gives the paths of tables the
+    batch did not touch (by default the latest version's manifest). Every table is written
+    before the manifest, so the version appears all together or not at all; files left by
+    an attempt that failed before its manifest are overwritten by the retry.
     """
     versions = published_versions(spark, root)
     version = (versions[-1] + 1) if versions else 1
-    inherited = dict(base) if base is not None else (
-        read_manifest(spark, root, versions[-1]) if versions else {})
+    paths = {k: list(v) for k, v in (base.items() if base is not None else (
+        read_manifest(spark, root, versions[-1]).items() if versions else []))}
+    paths.pop(BATCH_MARK, None)
     folder = f"{root.rstrip('/')}/v{version:06d}"
-    paths = dict(inherited)
     for name, df in changed.items():
         path = f"{folder}/{name}.parquet"
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    manifest = spark.createDataFrame(sorted(paths.items()), "table string, path string")
-    manifest.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MANIFEST}")
+        df.write.mode("overwrite").parquet(path)
+        paths[name] = [path]
+    for name, df in (appended or {}).items():
+        path = f"{folder}/{name}.parquet"
+        df.write.mode("overwrite").parquet(path)
+        paths.setdefault(name, []).append(path)
+    rows = sorted((name, p) for name, ps in paths.items() for p in ps)
+    if batch_id is not None:
+        rows.append((BATCH_MARK, str(batch_id)))
+    manifest = spark.createDataFrame(rows, "table string, path string")
+    manifest.coalesce(1).write.mode("overwrite").json(f"{folder}/{MANIFEST}")
     return version
 
 
@@ -84,18 +110,26 @@ def read_published(spark: SparkSession, root: str, version: int | None = None) -
     if not versions:
         raise FileNotFoundError(f"no published version under {root}")
     chosen = versions[-1] if version is None else version
-    manifest = read_manifest(spark, root, chosen)
     frames = {}
-    for name, path in manifest.items():
-        folder, file = path.rsplit("/", 1)
-        frames[name] = read_table(spark, folder, file[: -len(".parquet")])
+    for name, paths in read_manifest(spark, root, chosen).items():
+        if name == BATCH_MARK:
+            continue
+        parts = []
+        for path in paths:
+            folder, file = path.rsplit("/", 1)
+            parts.append(read_table(spark, folder, file[: -len(".parquet")])
+                         if name in TABLE_SCHEMAS else spark.read.parquet(path))
+        df = parts[0]
+        for p in parts[1:]:
+            df = df.unionByName(p)
+        frames[name] = df
     return Tables(spark, frames)
 
 
 def publish_from_location(spark: SparkSession, location: str, root: str,
                           changed: Mapping[str, DataFrame], names) -> int:
     """First version of a root: changed tables written, the rest referenced at ``location``."""
-    base = {n: f"{location.rstrip('/')}/{n}.parquet" for n in names if n not in changed}
+    base = {n: [f"{location.rstrip('/')}/{n}.parquet"] for n in names if n not in changed}
     return write_tables(spark, root, changed, base)
 
 
