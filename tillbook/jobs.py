@@ -24,6 +24,7 @@ from tillbook.operators import (
     reports,
     stock,
 )
+from tillbook.plans import replay
 from tillbook.schemas import STORED_TABLES
 from tillbook.session import checkpoint_location
 from tillbook.sources import publish
@@ -476,3 +477,12 @@ def checkout_request_stream(spark: SparkSession, location: str) -> DataFrame:
         REPORT_CLOCK)
     query.awaitTermination()
     return checkout_stream.stream_results(spark, state)
+
+
+# Whole-log replay --------------------------------------------------------------------------
+
+def replay_request_log(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the whole request log, publish the new version, report requests per kind."""
+    outcome = replay.replay_request_log(spark, location, REPORT_CLOCK,
+                                        root=_scratch(spark, "replays"))
+    return outcome.summary.withColumn("version", F.lit(outcome.version))

@@ -150,47 +150,71 @@ def is_json_object(body: Column) -> Column:
     return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
 
 
-def parse_kind(requests: DataFrame, kind: str) -> DataFrame:
-    """Typed requests of one kind: header columns, ``parsed``, and one column per field.
-
-    Unparsed rows keep NULL fields. Checkout kinds carry ``items`` as
-    array<struct<...>> in body order.
-    """
+def _checks_and_values(kind: str, raw: Column) -> tuple[Column, list[tuple[str, Column]]]:
+    """(parsed flag, typed field columns) for one kind, from the raw string struct."""
     fields = KIND_FIELDS[kind]
-    rows = requests.filter(F.col("kind") == F.lit(kind))
-    raw = F.from_json(F.col("body"), _raw_schema(fields))
-    rows = rows.withColumn("_raw", raw).withColumn("_obj", is_json_object(F.col("body")))
-    checks = [F.col("_obj")]
+    ok = F.lit(True)
     typed_cols = []
     for name, ftype in fields.items():
-        rc = F.col("_raw")[name]
+        rc = raw[name]
         if ftype == ITEMS:
-            ok, typed = _items(rc, ITEM_KINDS[kind])
+            check, typed = _items(rc, ITEM_KINDS[kind])
         elif ftype == INT_LIST:
-            ok, typed = _int_list(rc)
+            check, typed = _int_list(rc)
         else:
-            ok, typed = _type_ok(rc, ftype), _typed(rc, ftype)
-        checks.append(F.coalesce(ok, F.lit(False)))
+            check, typed = _type_ok(rc, ftype), _typed(rc, ftype)
+        ok = ok & F.coalesce(check, F.lit(False))
         typed_cols.append((name, typed))
-    parsed = checks[0]
-    for c in checks[1:]:
-        parsed = parsed & c
-    rows = rows.withColumn("parsed", parsed)
-    out = rows.select("request_id", "user_id", "kind", "sent_at", "received_at", "parsed",
-                      *[F.when(F.col("parsed"), typed).alias(name) for name, typed in typed_cols])
-    return out
+    return ok, typed_cols
+
+
+def parse_kind(requests: DataFrame, kind: str) -> DataFrame:
+    """Typed requests of one kind: header columns, ``parsed``, and one column per field.
+
+    Unparsed rows keep NULL fields. Checkout kinds carry ``items`` as
+    array<struct<...>> in body order.
+    """
+    rows = requests.filter(F.col("kind") == F.lit(kind))
+    rows = rows.withColumn("_raw", F.from_json(F.col("body"), _raw_schema(KIND_FIELDS[kind])))
+    ok, typed_cols = _checks_and_values(kind, F.col("_raw"))
+    rows = rows.withColumn("parsed", is_json_object(F.col("body")) & ok)
+    return rows.select("request_id", "user_id", "kind", "sent_at", "received_at", "parsed",
+                       *[F.when(F.col("parsed"), typed).alias(name) for name, typed in typed_cols])
+
+
+def parsed_flags(requests: DataFrame) -> DataFrame:
+    """``parsed`` and ``n_items`` for every request in one pass (one branch per kind)."""
+    parsed, n_items = None, None
+    for kind in KIND_FIELDS:
+        raw = F.from_json(F.col("body"), _raw_schema(KIND_FIELDS[kind]))
+        ok, _ = _checks_and_values(kind, raw)
+        is_kind = F.col("kind") == F.lit(kind)
+        parsed = F.when(is_kind, ok) if parsed is None else parsed.when(is_kind, ok)
+        if kind in ITEM_KINDS:
+            size = F.size(raw["items"])
+            n_items = (F.when(is_kind, size) if n_items is None else n_items.when(is_kind, size))
+    parsed = is_json_object(F.col("body")) & parsed.otherwise(F.lit(True))
+    return requests.select("request_id", "user_id", "kind", "sent_at", "received_at",
+                           parsed.alias("parsed"),
+                           F.when(parsed, n_items.otherwise(F.lit(None))).cast("int")
+                           .alias("n_items"))
 
 
 @dataclass
 class RequestLog:
-    """The collapsed log and typed views of it (each kind is parsed once per log)."""
+    """The request log and typed views of it (each kind is parsed once per log).
+
+    ``requests`` may still hold redelivered copies: every view filters its kind first and
+    then collapses copies, so only that kind's rows are shuffled.
+    """
 
-    requests: DataFrame  # one row per request_id, body included
+    requests: DataFrame
     _parsed: dict = field(default_factory=dict, repr=False)
 
     def parsed(self, kind: str) -> DataFrame:
         if kind not in self._parsed:
-            self._parsed[kind] = parse_kind(self.requests, kind)
+            rows = collapse_redeliveries(self.requests.filter(F.col("kind") == F.lit(kind)))
+            self._parsed[kind] = parse_kind(rows, kind)
         return self._parsed[kind]
 
     def kind(self, kind: str, parsed_only: bool = True) -> DataFrame:
@@ -213,33 +237,19 @@ class RequestLog:
 
     def summary(self) -> DataFrame:
         """One row per request: parsed flag, item count for checkouts, lateness."""
-        parts = []
-        for kind in KIND_FIELDS:
-            df = self.parsed(kind)
-            n_items = (F.when(F.col("parsed"), F.size("items")).cast("int")
-                       if kind in ITEM_KINDS else F.lit(None).cast("int"))
-            parts.append(df.select("request_id", "user_id", "kind", "sent_at", "received_at",
-                                   "parsed", n_items.alias("n_items")))
-        known = list(KIND_FIELDS)
-        other = (self.requests.filter(~F.col("kind").isin(known))
-                 .select("request_id", "user_id", "kind", "sent_at", "received_at",
-                         is_json_object(F.col("body")).alias("parsed"),
-                         F.lit(None).cast("int").alias("n_items")))
-        out = other
-        for p in parts:
-            out = out.unionByName(p)
         late = F.timestamp_diff("SECOND", F.col("sent_at"), F.col("received_at"))
-        return out.select("request_id", "user_id", "kind", "received_at", "parsed", "n_items",
-                          late.cast("long").alias("late_seconds"))
+        return (parsed_flags(collapse_redeliveries(self.requests))
+                .select("request_id", "user_id", "kind", "received_at", "parsed", "n_items",
+                        late.cast("long").alias("late_seconds")))
 
     def quarantine(self) -> DataFrame:
         """Requests whose body could not be parsed, with the raw body kept for inspection."""
         s = self.summary().filter(~F.col("parsed")).select("request_id")
-        return self.requests.join(s, "request_id", "left_semi")
+        return collapse_redeliveries(self.requests).join(s, "request_id", "left_semi")
 
 
 def read_requests(t: Tables) -> RequestLog:
-    return RequestLog(collapse_redeliveries(t.api_request))
+    return RequestLog(t.api_request)
 
 
 def processing_order() -> list[Column]:
