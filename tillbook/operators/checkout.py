@@ -250,9 +250,9 @@ def checkout_warehouse(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet
     lines = materialize(lines)
     live = lines.filter(F.col("header_reason").isNull() & F.col("static_ok"))
     demand = live.groupBy(*WH_KEY).agg(
-        F.sum(F.greatest(F.coalesce("quantity", F.lit(0)), F.lit(0))).alias("_demand"))
-    contended_keys = (demand.join(warehouse_stock(t, as_of).select(*WH_KEY, "avail0"), WH_KEY, "left")
-                      .filter(F.col("_demand") > F.coalesce("avail0", F.lit(0)))
+        F.sum(F.greatest(F.coalesce("quantity", F.lit(0)), F.lit(0))).alias("_demand"),
+        F.first("avail0").alias("_avail0"))
+    contended_keys = (demand.filter(F.col("_demand") > F.col("_avail0"))
                       .select(*WH_KEY, F.lit(True).alias("contended")))
     live = (live.join(contended_keys, WH_KEY, "left")
             .withColumn("contended", F.coalesce("contended", F.lit(False))))
@@ -263,9 +263,9 @@ def checkout_warehouse(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet
     replay_in = live.filter(F.col("_has_contended") == 1).filter(F.col("contended")).select(
         "request_id", "received_at", "shop_id", "warehouse_id", "line_no", "product_id",
         "quantity", "n_free", "pos0", (F.col("avail0") - F.col("pos0")).alias("neg0"))
-    replayed = (replay_in.groupBy("shop_id", "warehouse_id")
-                .applyInPandas(admission.replay_warehouse_checkout,
-                               admission.WAREHOUSE_REPLAY_SCHEMA))
+    replayed = materialize(replay_in.groupBy("shop_id", "warehouse_id")
+                           .applyInPandas(admission.replay_warehouse_checkout,
+                                          admission.WAREHOUSE_REPLAY_SCHEMA))
     replay_lines = replayed.select("request_id", "line_no", F.col("kept").alias("_r_kept"))
     replay_orders = replayed.groupBy("request_id").agg(
         F.first("accepted").alias("_r_accepted"), F.first("reason").alias("_r_reason"))
@@ -372,6 +372,11 @@ def _staff_lines(t: Tables, log: RequestLog, as_of: datetime) -> tuple[DataFrame
              .join(dated, ["product_id", "shop_id", "expiry_class"], "left"))
     for c in ("sum_u", "n_u", "sum_e", "n_e"):
         lines = lines.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
+    # A line whose product has no matching lot in the shop can never be covered: that
+    # outcome does not depend on earlier requests, so it is decided here, not replayed.
+    no_lots = (F.col("n_u") == 0) & (F.col("expiry_class").isNull() | (F.col("n_e") == 0))
+    lines = lines.withColumn("static_fail", F.coalesce(
+        F.col("static_fail"), F.when(no_lots & (F.col("quantity") > 0), F.lit("insufficient"))))
     return reqs, lines
 
 

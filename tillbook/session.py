@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew-join splitting,
@@ -52,11 +54,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the stored copy.
+    """Write ``df`` as Parquet under the checkpoint folder and continue from that copy.
 
     Used where several outputs derive from one expensive decision (admission, parsed
-    requests): the decision is computed once, survives lost executors, and later plans
-    start from a short lineage instead of repeating the whole history.
+    requests): the decision is computed once, survives lost executors, later plans start
+    from a one-step lineage, and the planner sees real file sizes when it picks joins.
+    (An RDD checkpoint would compute the plan twice and hide the size.)
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_location(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

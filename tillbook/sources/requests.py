@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, StringType, StructField, StructType
 
 from tillbook.schemas import MONEY, WEIGHT
+from tillbook.session import materialize
 from tillbook.sources.tables import Tables
 
 # Field types of request bodies.
@@ -212,9 +213,14 @@ class RequestLog:
     _parsed: dict = field(default_factory=dict, repr=False)
 
     def parsed(self, kind: str) -> DataFrame:
+        """All requests of one kind with ``parsed`` and typed fields.
+
+        Parsing JSON is the costly step, and operators derive several tables from one
+        kind, so the parsed rows are checkpointed once and every view reads that copy.
+        """
         if kind not in self._parsed:
             rows = collapse_redeliveries(self.requests.filter(F.col("kind") == F.lit(kind)))
-            self._parsed[kind] = parse_kind(rows, kind)
+            self._parsed[kind] = materialize(parse_kind(rows, kind))
         return self._parsed[kind]
 
     def kind(self, kind: str, parsed_only: bool = True) -> DataFrame:
