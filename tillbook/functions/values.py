@@ -23,8 +23,10 @@ STAFF_ROLE = "staff"
 
 
 def completed(status: Column | str = "status") -> Column:
+    """status = completed. A plain equality (NULL counts as not completed in filters and
+    ``when``), so it is pushed down to the Parquet scan."""
     c = F.col(status) if isinstance(status, str) else status
-    return F.coalesce(c == F.lit(COMPLETED), F.lit(False))
+    return c == F.lit(COMPLETED)
 
 
 def revenue_amount(basis: str = "reported") -> Column:
