@@ -22,7 +22,7 @@ def _lots(t):
     return serial_model.Lots(_rows(t.stock_lot))
 
 
-@pytest.fixture(params=["sf001", "odd"])
+@pytest.fixture(params=["sf001", "sf0001", "odd"])
 def location(request):
     return request.getfixturevalue(request.param)
 

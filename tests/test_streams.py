@@ -62,6 +62,9 @@ def test_checkout_stream_equals_batch_with_restart_and_redelivery(spark, sf0001,
     for step in (names[:2], names[2:]):
         for name in step:
             shutil.copy(os.path.join(src, name), os.path.join(staged, name))
+            # The file source takes files oldest first; give each copy its own second.
+            stamp = 1_700_000_000 + names.index(name)
+            os.utime(os.path.join(staged, name), (stamp, stamp))
         q = checkout_stream.start_checkout_stream(spark, staged, sf0001, state, ckpt, AS_OF,
                                                   max_files_per_trigger=1)
         q.awaitTermination()
