@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.region import classify_region
+from tillbook.functions.region import (
+    CENTRAL_PROVINCES,
+    NORTH_PROVINCES,
+    SOUTH_PROVINCES,
+    classify_region,
+)
 from tillbook.functions.text import blank_to_null, is_blank, is_blank_id
 from tillbook.functions.values import STAFF_ROLE
 from tillbook.operators.changes import (
@@ -22,7 +27,7 @@ from tillbook.operators.changes import (
     rejects_of,
 )
 from tillbook.schemas import MONEY, TABLE_SCHEMAS, WEIGHT
-from tillbook.sources.requests import RequestLog
+from tillbook.sources.requests import RequestLog, duckdb_kind_sql
 from tillbook.sources.tables import Tables
 
 DEFAULT_SHOP_STATUS = "active"
@@ -410,3 +415,84 @@ def delete_rows(t: Tables, pairs: DataFrame) -> ChangeSet:
     for r in results[1:]:
         out = out.unionByName(r)
     return ChangeSet(out, changed, None)
+
+
+# Reference SQL (DuckDB, views named like the tables) ---------------------------------------
+
+def _region_case(col: str) -> str:
+    def quoted(values):
+        return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+    cleaned = (f"regexp_replace(regexp_replace({col}, '^(Tỉnh|Thành phố|TP)\\s*', '', 'i'), "
+               "'^\\s+|\\s+$', '', 'g')")
+    return (f"CASE WHEN {cleaned} IN ({quoted(NORTH_PROVINCES)}) THEN 'bac' "
+            f"WHEN {cleaned} IN ({quoted(CENTRAL_PROVINCES)}) THEN 'trung' "
+            f"WHEN {cleaned} IN ({quoted(SOUTH_PROVINCES)}) THEN 'nam' ELSE 'khac' END")
+
+
+CLASSIFY_REGION_SQL = """
+WITH x AS (SELECT 'shop' AS source, id, province FROM shop
+           UNION ALL SELECT 'request', request_id, province FROM (""" + duckdb_kind_sql("shop_new") + """)
+           UNION ALL SELECT 'request', request_id, province FROM (""" + duckdb_kind_sql("shop_update") + """))
+SELECT source, id, province, """ + _region_case("province") + """ AS region FROM x
+"""
+
+DELETE_STAFF_SQL = """
+WITH req AS (""" + duckdb_kind_sql("staff_delete") + """),
+c AS (SELECT req.request_id, req.id, s.id IS NOT NULL AS staff,
+             row_number() OVER (PARTITION BY req.id ORDER BY req.received_at, req.request_id) = 1
+               AS first
+      FROM req LEFT JOIN (SELECT DISTINCT id FROM app_user WHERE role = 'staff') s ON s.id = req.id)
+SELECT request_id, id AS target_id, reason IS NULL AS accepted, reason FROM (
+  SELECT *, CASE WHEN NOT staff OR NOT first THEN 'not_staff' END AS reason FROM c)
+"""
+
+UPDATE_STAFF_SQL = """
+WITH req AS (""" + duckdb_kind_sql("staff_update") + """),
+c AS (SELECT req.*, CASE WHEN req.name IS NULL OR req.name = '' OR req.phone IS NULL
+                              OR req.phone = '' OR coalesce(req.shop_id, 0) = 0 THEN 'missing_field'
+                         WHEN s.id IS NULL THEN 'not_staff' END AS reason
+      FROM req LEFT JOIN (SELECT DISTINCT id FROM app_user WHERE role = 'staff') s ON s.id = req.id),
+w AS (SELECT id, name, shop_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, request_id DESC) rn
+        FROM c WHERE reason IS NULL) WHERE rn = 1)
+SELECT c.request_id, c.id AS target_id, c.reason IS NULL AS accepted, c.reason,
+       CASE WHEN c.reason IS NULL THEN w.name END AS name,
+       CASE WHEN c.reason IS NULL THEN w.shop_id END AS shop_id
+FROM c LEFT JOIN w ON w.id = c.id
+"""
+
+LOAD_CUSTOMERS_SQL = """
+WITH req AS (""" + duckdb_kind_sql("customer_new") + """),
+c AS (SELECT req.*, CASE WHEN name IS NULL OR name = '' OR phone IS NULL OR phone = ''
+                         THEN 'missing_field'
+                         WHEN phone IN (SELECT phone FROM shop_customer WHERE phone IS NOT NULL)
+                         THEN 'phone_in_use' END AS r0 FROM req),
+d AS (SELECT *, CASE WHEN r0 IS NULL AND row_number() OVER (
+                     PARTITION BY phone, r0 IS NULL ORDER BY received_at, request_id) > 1
+                     THEN 'phone_in_use' ELSE r0 END AS reason FROM c)
+SELECT request_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN coalesce((SELECT max(id) FROM shop_customer), 0)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY received_at, request_id)
+       END AS customer_id
+FROM d
+"""
+
+RESOLVE_CUSTOMERS_SQL = """
+WITH req AS (""" + duckdb_kind_sql("customer_resolve") + """),
+c AS (SELECT req.*, CASE WHEN name IS NULL OR name = '' OR phone IS NULL OR phone = ''
+                         THEN 'missing_field'
+                         WHEN NOT regexp_full_match(phone, '[0-9]{10}') THEN 'bad_phone' END AS reason
+      FROM req),
+e AS (SELECT phone, min(id) AS eid FROM shop_customer GROUP BY phone),
+a AS (SELECT c.request_id, c.received_at, c.phone, e.eid,
+             row_number() OVER (PARTITION BY c.phone ORDER BY c.received_at, c.request_id) = 1
+               AS first
+      FROM c LEFT JOIN e ON e.phone = c.phone WHERE c.reason IS NULL),
+n AS (SELECT phone, coalesce((SELECT max(id) FROM shop_customer), 0)
+                   + row_number() OVER (ORDER BY received_at, request_id) AS nid
+      FROM a WHERE eid IS NULL AND first)
+SELECT c.request_id, c.reason IS NULL AS accepted, c.reason,
+       coalesce(a.eid, n.nid) AS customer_id,
+       CASE WHEN c.reason IS NULL THEN a.eid IS NULL AND a.first END AS created
+FROM c LEFT JOIN a ON a.request_id = c.request_id LEFT JOIN n ON n.phone = a.phone
+"""

@@ -261,3 +261,44 @@ def read_requests(t: Tables) -> RequestLog:
 def processing_order() -> list[Column]:
     """Requests are applied in (received_at, request_id) order."""
     return [F.col("received_at"), F.col("request_id")]
+
+
+# DuckDB reading of the same log, used as reference SQL for the request operators -----------
+
+def _duck_field(name: str, ftype: str) -> tuple[str, str]:
+    """(type check, typed value) SQL for one scalar field of JSON value ``j``."""
+    v = f"json_extract(j, '$.\"{name}\"')"
+    t = f"json_type({v})"
+    s = f"json_extract_string(j, '$.\"{name}\"')"
+    blank = f"({t} IS NULL OR {t} = 'NULL' OR ({t} = 'VARCHAR' AND {s} = ''))"
+    if ftype == STR:
+        return "TRUE", s
+    if ftype == INT:
+        ok = (f"({blank} OR {t} IN ('UBIGINT', 'BIGINT') OR "
+              f"({t} = 'VARCHAR' AND regexp_full_match({s}, '-?[0-9]+')))")
+        return ok, f"CASE WHEN NOT {blank} THEN TRY_CAST({s} AS BIGINT) END"
+    if ftype in (MONEY_T, WEIGHT_T, NUM):
+        ok = (f"({blank} OR {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') OR ({t} = 'VARCHAR' AND "
+              f"regexp_full_match({s}, '-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')))")
+        scale = {MONEY_T: "DECIMAL(18,2)", WEIGHT_T: "DECIMAL(10,2)", NUM: "DECIMAL(38,6)"}[ftype]
+        return ok, f"CASE WHEN NOT {blank} THEN TRY_CAST(TRY_CAST({s} AS DECIMAL(38,6)) AS {scale}) END"
+    if ftype == DATE:
+        ok = (f"({blank} OR ({t} = 'VARCHAR' AND regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+              f"AND TRY_CAST({s} AS DATE) IS NOT NULL))")
+        return ok, f"CASE WHEN NOT {blank} THEN TRY_CAST({s} AS DATE) END"
+    raise ValueError(f"{ftype} has no SQL reading")
+
+
+def duckdb_kind_sql(kind: str) -> str:
+    """SELECT of parsed requests of one scalar-only kind: header columns plus typed fields."""
+    fields = KIND_FIELDS[kind]
+    checks, values = [], []
+    for name, ftype in fields.items():
+        ok, val = _duck_field(name, ftype)
+        checks.append(ok)
+        values.append(f"{val} AS \"{name}\"")
+    return (
+        "SELECT request_id, user_id, received_at, " + ", ".join(values) + " FROM ("
+        "SELECT *, TRY_CAST(body AS JSON) AS j FROM (SELECT DISTINCT * FROM api_request "
+        f"WHERE kind = '{kind}')) WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND "
+        + " AND ".join(checks))
