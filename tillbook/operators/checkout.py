@@ -29,7 +29,7 @@ from tillbook.operators import admission
 from tillbook.operators.changes import ChangeSet, first_failing, new_ids, rejects_of
 from tillbook.schemas import MONEY, TABLE_SCHEMAS
 from tillbook.session import materialize
-from tillbook.sources.requests import RequestLog
+from tillbook.sources.requests import RequestLog, duckdb_items_sql, duckdb_kind_sql
 from tillbook.sources.tables import Tables
 
 # Fallback code and name for a line whose product is unknown, in the warehouse checkout.
@@ -619,3 +619,96 @@ def accepted_demands(t: Tables, log: RequestLog, as_of: datetime) -> DataFrame:
           .select("product_id", "shop_id", "warehouse_id", "quantity",
                   F.lit("stock_out").alias("rule")))
     return shop.unionByName(wo)
+
+
+# Reference SQL (DuckDB, views named like the tables; clock 2026-06-30 12:00) ---------------
+
+PRICE_ORDERS_SQL = """
+WITH cr AS (""" + duckdb_kind_sql("checkout") + """),
+cl AS (""" + duckdb_items_sql("checkout") + """),
+sr AS (""" + duckdb_kind_sql("staff_checkout") + """),
+sl AS (""" + duckdb_items_sql("staff_checkout") + """),
+sub AS (
+  SELECT cr.request_id, 'cents' AS mode,
+         coalesce(sum((cl.price * cl.quantity)::DECIMAL(18,2)), 0)::DECIMAL(18,2) AS subtotal
+  FROM cr LEFT JOIN cl ON cl.request_id = cr.request_id GROUP BY cr.request_id
+  UNION ALL
+  SELECT sr.request_id, 'whole',
+         coalesce(sum((sl.price * sl.quantity)::DECIMAL(18,2)), 0)::DECIMAL(18,2)
+  FROM sr LEFT JOIN sl ON sl.request_id = sr.request_id GROUP BY sr.request_id)
+SELECT request_id, subtotal, tax, (subtotal + tax)::DECIMAL(18,2) AS total_price FROM (
+  SELECT request_id, subtotal,
+         CASE WHEN mode = 'cents' THEN round(subtotal * 0.08, 2)
+              ELSE round(subtotal * 0.08, 0) END::DECIMAL(18,2) AS tax
+  FROM sub)
+"""
+
+SNAPSHOT_ORDER_LINES_SQL = """
+SELECT l.request_id, l.line_no, l.product_id,
+       CASE WHEN p.id IS NOT NULL THEN p.code ELSE 'N/A' END AS product_code,
+       CASE WHEN p.id IS NOT NULL THEN p.name ELSE 'Unknown' END AS product_name
+FROM (""" + duckdb_items_sql("checkout") + """) l LEFT JOIN product p ON p.id = l.product_id
+UNION ALL
+SELECT l.request_id, l.line_no, l.product_id,
+       CASE WHEN p.id IS NOT NULL THEN p.code ELSE l.product_code END,
+       CASE WHEN p.id IS NOT NULL THEN p.name ELSE l.product_name END
+FROM (""" + duckdb_items_sql("staff_checkout") + """) l LEFT JOIN product p ON p.id = l.product_id
+"""
+
+SCREEN_ORDER_ITEMS_SQL = """
+WITH r AS (""" + duckdb_kind_sql("checkout") + """),
+l AS (""" + duckdb_items_sql("checkout") + """),
+st AS (SELECT product_id, shop_id, warehouse_id,
+              coalesce(sum(quantity) FILTER (WHERE expiry_date IS NULL
+                                             OR expiry_date >= DATE '2026-07-01'), 0) AS avail0
+       FROM stock_lot WHERE warehouse_id IS NOT NULL GROUP BY ALL),
+hr AS (SELECT request_id,
+         CASE WHEN coalesce(user_id, 0) = 0 THEN 'no_user'
+              WHEN coalesce(customer_id, 0) = 0 OR coalesce(shop_id, 0) = 0
+                   OR coalesce(warehouse_id, 0) = 0 OR coalesce(n_items, 0) = 0 THEN 'missing_field'
+              WHEN payment_method IS NULL OR payment_method NOT IN ('tiền mặt', 'chuyển khoản')
+                   THEN 'bad_payment' END AS reason
+       FROM r),
+ln AS (SELECT l.request_id, l.line_no,
+              st.product_id IS NOT NULL AND coalesce(l.price > 0, FALSE)
+              AND NOT coalesce(l.quantity > st.avail0, FALSE) AS ok
+       FROM l LEFT JOIN st ON st.product_id = l.product_id AND st.shop_id = l.shop_id
+                          AND st.warehouse_id = l.warehouse_id),
+rr AS (SELECT hr.request_id,
+              coalesce(hr.reason, CASE WHEN NOT coalesce(bool_or(ln.ok), FALSE)
+                                       THEN 'no_valid_items' END) AS request_reason
+       FROM hr LEFT JOIN ln ON ln.request_id = hr.request_id GROUP BY hr.request_id, hr.reason)
+SELECT ln.request_id, ln.line_no::INTEGER AS line_no, ln.ok AND rr.request_reason IS NULL AS kept,
+       rr.request_reason
+FROM ln JOIN rr ON rr.request_id = ln.request_id
+"""
+
+VALIDATE_STAFF_ORDERS_SQL = """
+WITH r AS (""" + duckdb_kind_sql("staff_checkout") + """),
+l AS (""" + duckdb_items_sql("staff_checkout") + """),
+hr AS (SELECT r.request_id, u.shop_id,
+         CASE WHEN coalesce(r.user_id, 0) = 0 OR coalesce(r.customer_id, 0) = 0
+                   OR coalesce(r.n_items, 0) = 0 THEN 'missing_field'
+              WHEN r.payment_method IS NULL OR r.payment_method NOT IN ('tiền mặt', 'chuyển khoản')
+                   THEN 'bad_payment'
+              WHEN u.id IS NULL OR u.shop_id IS NULL THEN 'no_shop'
+              WHEN c.id IS NULL THEN 'unknown_customer' END AS reason
+       FROM r LEFT JOIN app_user u ON u.id = r.user_id
+       LEFT JOIN (SELECT DISTINCT id FROM shop_customer) c ON c.id = r.customer_id),
+ln AS (SELECT l.request_id, l.line_no,
+         CASE WHEN coalesce(l.product_id, 0) = 0 OR l.product_code IS NULL OR l.product_code = ''
+                   OR l.product_name IS NULL OR l.product_name = '' OR l.quantity IS NULL
+                   OR l.quantity < 1 OR l.price IS NULL OR l.price <= 0 THEN 'bad_line'
+              WHEN l.expiry_date < DATE '2026-06-30' THEN 'expired'
+              WHEN l.quantity > (SELECT coalesce(sum(s.quantity), 0) FROM stock_lot s
+                                 WHERE s.product_id = l.product_id AND s.shop_id = hr.shop_id
+                                   AND (s.expiry_date IS NULL OR s.expiry_date >= DATE '2026-07-01'
+                                        OR s.expiry_date = l.expiry_date)) THEN 'insufficient'
+         END AS reason
+       FROM l JOIN hr ON hr.request_id = l.request_id WHERE hr.reason IS NULL),
+fb AS (SELECT request_id, arg_min(reason, line_no) AS reason, min(line_no) AS line_no
+       FROM ln WHERE reason IS NOT NULL GROUP BY request_id)
+SELECT hr.request_id, coalesce(hr.reason, fb.reason) AS reason,
+       CASE WHEN hr.reason IS NULL THEN fb.line_no END::INTEGER AS bad_line_no
+FROM hr LEFT JOIN fb ON fb.request_id = hr.request_id
+"""

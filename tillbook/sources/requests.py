@@ -265,11 +265,11 @@ def processing_order() -> list[Column]:
 
 # DuckDB reading of the same log, used as reference SQL for the request operators -----------
 
-def _duck_field(name: str, ftype: str) -> tuple[str, str]:
-    """(type check, typed value) SQL for one scalar field of JSON value ``j``."""
-    v = f"json_extract(j, '$.\"{name}\"')"
+def _duck_field(name: str, ftype: str, doc: str = "j") -> tuple[str, str]:
+    """(type check, typed value) SQL for one scalar field of the JSON value ``doc``."""
+    v = f"json_extract({doc}, '$.\"{name}\"')"
     t = f"json_type({v})"
-    s = f"json_extract_string(j, '$.\"{name}\"')"
+    s = f"json_extract_string({doc}, '$.\"{name}\"')"
     blank = f"({t} IS NULL OR {t} = 'NULL' OR ({t} = 'VARCHAR' AND {s} = ''))"
     if ftype == STR:
         return "TRUE", s
@@ -290,10 +290,25 @@ def _duck_field(name: str, ftype: str) -> tuple[str, str]:
 
 
 def duckdb_kind_sql(kind: str) -> str:
-    """SELECT of parsed requests of one scalar-only kind: header columns plus typed fields."""
+    """SELECT of parsed requests of one kind: header columns plus typed scalar fields.
+
+    For checkout kinds the raw JSON ``j`` and ``n_items`` are kept for
+    :func:`duckdb_items_sql`.
+    """
     fields = KIND_FIELDS[kind]
     checks, values = [], []
     for name, ftype in fields.items():
+        if ftype == ITEMS:
+            item_checks = " AND ".join(_duck_field(f, ft, "e")[0]
+                                       for f, ft in ITEM_KINDS[kind].items())
+            a = "json_type(json_extract(j, '$.items'))"
+            checks.append(
+                f"({a} IS NULL OR {a} = 'NULL' OR ({a} = 'ARRAY' AND coalesce(list_bool_and("
+                f"list_transform(json_extract(j, '$.items[*]'), lambda e: json_type(e) = 'OBJECT' "
+                f"AND {item_checks})), TRUE)))")
+            values.append("j")
+            values.append("json_array_length(j, '$.items') AS n_items")
+            continue
         ok, val = _duck_field(name, ftype)
         checks.append(ok)
         values.append(f"{val} AS \"{name}\"")
@@ -302,3 +317,18 @@ def duckdb_kind_sql(kind: str) -> str:
         "SELECT *, TRY_CAST(body AS JSON) AS j FROM (SELECT DISTINCT * FROM api_request "
         f"WHERE kind = '{kind}')) WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND "
         + " AND ".join(checks))
+
+
+def duckdb_items_sql(kind: str) -> str:
+    """SELECT of the items of parsed checkout requests, one row per item with line_no."""
+    header = [n for n, ft in KIND_FIELDS[kind].items() if ft != ITEMS]
+    item_values = []
+    for name, ftype in ITEM_KINDS[kind].items():
+        item_values.append(f"{_duck_field(name, ftype, 'e')[1]} AS \"{name}\"")
+    cols = ", ".join(f'"{h}"' for h in header)
+    return (
+        f"SELECT request_id, user_id, received_at, {cols}, line_no, "
+        + ", ".join(item_values) + " FROM ("
+        f"SELECT request_id, user_id, received_at, {cols}, i + 1 AS line_no, "
+        "json_extract(j, '$.items[' || i || ']') AS e FROM ("
+        f"SELECT *, unnest(range(coalesce(n_items, 0)::BIGINT)) AS i FROM ({duckdb_kind_sql(kind)})))")
