@@ -712,3 +712,31 @@ SELECT hr.request_id, coalesce(hr.reason, fb.reason) AS reason,
        CASE WHEN hr.reason IS NULL THEN fb.line_no END::INTEGER AS bad_line_no
 FROM hr LEFT JOIN fb ON fb.request_id = hr.request_id
 """
+
+ALLOCATE_FEFO_SQL = """
+WITH l AS (SELECT * FROM (""" + duckdb_items_sql("checkout") + """) WHERE quantity > 0),
+d AS (SELECT request_id, line_no, product_id, shop_id, warehouse_id, quantity,
+             sum(quantity) OVER (PARTITION BY product_id, shop_id, warehouse_id
+                                 ORDER BY received_at, request_id, line_no
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hi
+      FROM l),
+s AS (SELECT id AS lot_id, product_id, shop_id, warehouse_id, quantity,
+             sum(quantity) OVER (PARTITION BY product_id, shop_id, warehouse_id
+                                 ORDER BY expiry_date ASC NULLS LAST, id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hi
+      FROM stock_lot
+      WHERE quantity > 0 AND warehouse_id IS NOT NULL
+        AND (expiry_date IS NULL OR expiry_date >= DATE '2026-07-01')),
+sup AS (SELECT product_id, shop_id, warehouse_id, max(hi) AS supply FROM s GROUP BY ALL)
+SELECT d.request_id, d.line_no::INTEGER AS line_no, s.lot_id,
+       (least(d.hi, s.hi) - greatest(d.hi - d.quantity, s.hi - s.quantity))::BIGINT AS quantity
+FROM d JOIN s ON s.product_id = d.product_id AND s.shop_id = d.shop_id
+             AND s.warehouse_id = d.warehouse_id
+             AND s.hi - s.quantity < d.hi AND d.hi - d.quantity < s.hi
+UNION ALL
+SELECT d.request_id, d.line_no::INTEGER, NULL,
+       (d.hi - greatest(d.hi - d.quantity, coalesce(sup.supply, 0)))::BIGINT
+FROM d LEFT JOIN sup ON sup.product_id = d.product_id AND sup.shop_id = d.shop_id
+                    AND sup.warehouse_id = d.warehouse_id
+WHERE d.hi - greatest(d.hi - d.quantity, coalesce(sup.supply, 0)) > 0
+"""
