@@ -152,7 +152,8 @@ def shop_checkout(requests, lots: Lots, users, customers, stored_per_shop, next_
     return out
 
 
-def write_off(requests, lots: Lots, products, warehouses, users, as_of: datetime):
+def write_off(requests, lots: Lots, products, warehouses, users, as_of: datetime,
+              policy: str = "each_lot"):
     out = {}
     n = 0
     for req in sorted(requests, key=lambda r: (r["received_at"], r["request_id"])):
@@ -170,8 +171,18 @@ def write_off(requests, lots: Lots, products, warehouses, users, as_of: datetime
                and (lots.rows[i]["expiry_date"] is None or lots.rows[i]["expiry_date"] >= as_of.date())]
         if q > sum(lots.rows[i]["quantity"] for i in ids):
             out[rid] = (False, "insufficient", None); continue
-        for i in ids:
-            lots.rows[i]["quantity"] -= q
+        if policy == "each_lot":
+            for i in ids:
+                lots.rows[i]["quantity"] -= q
+        else:
+            need = q
+            for i in sorted(ids, key=lambda i: (lots.rows[i]["expiry_date"] is None,
+                                                lots.rows[i]["expiry_date"] or date.max, i)):
+                take = min(need, lots.rows[i]["quantity"])
+                lots.rows[i]["quantity"] -= take
+                need -= take
+                if need == 0:
+                    break
         n += 1
         out[rid] = (True, None, n)
     return out

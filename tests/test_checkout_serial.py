@@ -71,7 +71,8 @@ def test_shop_checkout_equals_serial_run(spark, location):
     assert new_lots == lots.quantities()
 
 
-def test_write_off_equals_serial_run(spark, location):
+@pytest.mark.parametrize("policy", ["each_lot", "fefo"])
+def test_write_off_equals_serial_run(spark, location, policy):
     t = Tables.read(spark, location)
     log = read_requests(t)
     reqs = _rows(log.kind("stock_out"))
@@ -79,8 +80,8 @@ def test_write_off_equals_serial_run(spark, location):
     warehouses = {r["id"] for r in _rows(t.warehouse)}
     users = {r["id"] for r in _rows(t.app_user)}
     lots = _lots(t)
-    want = serial_model.write_off(reqs, lots, products, warehouses, users, AS_OF)
-    cs = checkout.stock_out(t, log, AS_OF)
+    want = serial_model.write_off(reqs, lots, products, warehouses, users, AS_OF, policy)
+    cs = checkout.stock_out(t, log, AS_OF, policy)
     got = {r["request_id"]: r for r in _rows(cs.result)}
     assert set(got) == set(want)
     for rid, (ok, reason, log_id) in want.items():

@@ -110,12 +110,14 @@ def replay_shop_checkout(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["request_id", "reason", "bad_line_no"])
 
 
-def replay_writeoff(requests: pd.DataFrame, lots: pd.DataFrame) -> pd.DataFrame:
+def replay_writeoff(requests: pd.DataFrame, lots: pd.DataFrame,
+                    policy: str = "each_lot") -> pd.DataFrame:
     """One (product, warehouse): write-offs in request order against its positive lots.
 
-    Every accepted write-off takes its quantity from each lot that is still positive, so
-    after cumulative write-offs D the units left in positive lots are
-    sum(max(l - D, 0)); a request is accepted when its quantity fits in that.
+    'each_lot': every accepted write-off takes its quantity from each lot that is still
+    positive, so after cumulative write-offs D the units left in positive lots are
+    sum(max(l - D, 0)). 'fefo': a write-off takes its quantity once, first-expiring first,
+    so sum(l) - D is left. A request is accepted when its quantity fits in what is left.
     """
     if requests.empty:
         return pd.DataFrame({"request_id": pd.Series([], dtype="int64"),
@@ -129,7 +131,8 @@ def replay_writeoff(requests: pd.DataFrame, lots: pd.DataFrame) -> pd.DataFrame:
     for row in reqs.itertuples(index=False):
         while i < len(levels) and levels[i] <= taken:
             i += 1
-        left = suffix[i] - taken * (len(levels) - i)
+        left = (suffix[i] - taken * (len(levels) - i)) if policy == "each_lot" \
+            else suffix[0] - taken
         q = float(row.quantity)
         ok = q <= left
         if ok:

@@ -15,6 +15,7 @@ the lot-level FEFO allocation (an interval-overlap join), is plain Spark.
 
 from __future__ import annotations
 
+import functools
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -528,8 +529,33 @@ def deduct_writeoffs(t: Tables, accepted: DataFrame, as_of: datetime) -> DataFra
             .select(*t.stock_lot.columns))
 
 
-def stock_out(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet:
-    """Write-offs: validate, log, and subtract from every positive eligible lot."""
+def deduct_writeoffs_fefo(t: Tables, accepted: DataFrame, as_of: datetime) -> DataFrame:
+    """Apply accepted write-offs once each, to eligible lots first-expiring first."""
+    keys = ["product_id", "warehouse_id"]
+    demand = running_total(accepted.select("request_id", "received_at", *keys, "quantity"), keys,
+                           ORDER, "quantity", hour_bucket())
+    lots = (t.stock_lot.filter((F.col("quantity") > 0) & writeoff_expiry("expiry_date", as_of))
+            .select(F.col("id").alias("lot_id"), *keys, "quantity", "expiry_date"))
+    expiry = F.coalesce(F.col("expiry_date"), date_lit(datetime.fromisoformat(NEVER).date()))
+    lots = running_total(lots, keys, [F.col("expiry_date").asc_nulls_last(), F.col("lot_id")],
+                         "quantity", expiry)
+    taken = (overlap_join(demand.select(*keys, "request_id", "lo", "hi"),
+                          lots.select(*keys, "lot_id", "lo", "hi"), keys, ["request_id"],
+                          ["lot_id"])
+             .groupBy("lot_id").agg(F.sum("amount").alias("_minus")))
+    return (t.stock_lot.join(taken, t.stock_lot.id == taken.lot_id, "left")
+            .withColumn("quantity", F.col("quantity") - F.coalesce("_minus", F.lit(0)))
+            .select(*t.stock_lot.columns))
+
+
+def stock_out(t: Tables, log: RequestLog, as_of: datetime, policy: str = "each_lot") -> ChangeSet:
+    """Write-offs: validate, log, and subtract the quantity from the eligible lots.
+
+    ``policy`` 'each_lot' (the back office's behaviour) takes the full quantity from every
+    positive eligible lot; 'fefo' takes it once, first-expiring first, and conserves stock.
+    """
+    if policy not in ("each_lot", "fefo"):
+        raise ValueError(f"unknown policy {policy!r}")
     keys = ["product_id", "warehouse_id"]
     products = t.product.select(F.col("id").alias("product_id"), F.lit(True).alias("_prod"))
     warehouses = t.warehouse.select(F.col("id").alias("warehouse_id"), F.lit(True).alias("_wh"))
@@ -549,16 +575,23 @@ def stock_out(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet:
     cand = reqs.filter(F.col("static_reason").isNull())
     lots = _writeoff_lots(t, as_of)
     demand = cand.groupBy(*keys).agg(F.sum("quantity").alias("_t"), F.max("quantity").alias("_m"))
-    left_after = (demand.join(lots, keys, "left")
-                  .groupBy(*keys, "_t", "_m")
-                  .agg(F.sum(F.greatest(F.coalesce(F.col("quantity"), F.lit(0)) - F.col("_t"),
-                                        F.lit(0))).alias("_left")))
-    contended = left_after.filter(F.col("_m") > F.col("_left")).select(*keys)
+    if policy == "each_lot":
+        # After all demand T, positive lots still hold sum(max(l - T, 0)).
+        left_expr = F.greatest(F.coalesce(F.col("quantity"), F.lit(0)) - F.col("_t"), F.lit(0))
+    else:
+        left_expr = F.coalesce(F.col("quantity"), F.lit(0))
+    left_after = (demand.join(lots, keys, "left").groupBy(*keys, "_t", "_m")
+                  .agg(F.sum(left_expr).alias("_left")))
+    if policy == "each_lot":
+        contended = left_after.filter(F.col("_m") > F.col("_left")).select(*keys)
+    else:
+        contended = left_after.filter(F.col("_t") > F.col("_left")).select(*keys)
     hot_reqs = cand.join(contended, keys, "left_semi").select(
         "request_id", "received_at", *keys, "quantity")
     hot_lots = lots.join(contended, keys, "left_semi").select(*keys, "quantity")
     replayed = (hot_reqs.groupBy(*keys).cogroup(hot_lots.groupBy(*keys))
-                .applyInPandas(admission.replay_writeoff, admission.WRITEOFF_REPLAY_SCHEMA))
+                .applyInPandas(functools.partial(admission.replay_writeoff, policy=policy),
+                               admission.WRITEOFF_REPLAY_SCHEMA))
     decided = reqs.join(replayed.withColumnRenamed("accepted", "_r_ok"), "request_id", "left")
     reason = F.coalesce(F.col("static_reason"),
                         F.when(F.col("_r_ok") == F.lit(False), F.lit("insufficient")))
@@ -570,7 +603,8 @@ def stock_out(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet:
         F.coalesce(F.col("reason_text"), F.lit("")).alias("reason"),
         F.col("user_id").alias("created_by"), F.col("received_at").alias("created_at")),
         "stock_out_log")
-    lots_after = deduct_writeoffs(t, accepted, as_of)
+    lots_after = (deduct_writeoffs(t, accepted, as_of) if policy == "each_lot"
+                  else deduct_writeoffs_fefo(t, accepted, as_of))
     result = (decided.join(logged.select("request_id", "new_log_id"), "request_id", "left")
               .select("request_id", F.col("reason").isNull().alias("accepted"), "reason",
                       "new_log_id"))
