@@ -7,11 +7,16 @@ exceed what it holds) reach these functions, grouped by the unit that ties them
 (a warehouse, a shop, or a product in a warehouse). Each function walks its group in
 request order carrying a few running totals per stock key; the stock snapshot figures
 arrive precomputed on every row.
+
+Spark hash-partitions the rows by that unit and sorts each partition in request order;
+these functions then stream through the partition's Arrow batches (``mapInPandas``),
+so memory holds one batch plus small running totals, never a whole group.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pandas as pd
 
@@ -27,115 +32,159 @@ def _num(v) -> float | None:
     return float(v)
 
 
-def replay_warehouse_checkout(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One (shop, warehouse): lines of contended orders, in request order.
+def whole_requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Re-chunk sorted Arrow batches so that no request is split across two chunks.
 
-    Columns: request_id, received_at, line_no, product_id, quantity, n_free (other kept
-    lines of the order), pos0 (positive sellable units of the key), neg0 (negative
-    sellable units). A line is skipped when its quantity exceeds what is available now;
-    the order is refused when nothing is left, or when its kept lines of one product need
-    more positive stock than remains (FEFO would fall short).
+    Rows arrive sorted so that each request's rows are contiguous; the trailing request of
+    a batch is held back and prepended to the next one.
     """
-    pdf = pdf.sort_values(["received_at", "request_id", "line_no"], kind="mergesort")
-    consumed: dict[int, float] = {}
-    out = []
-    for request_id, lines in pdf.groupby("request_id", sort=False):
-        kept = []
-        for row in lines.itertuples(index=False):
-            q = _num(row.quantity)
-            avail = float(row.pos0) + float(row.neg0) - consumed.get(row.product_id, 0.0)
-            kept.append(not (q is not None and q > avail))
-        n_free = int(lines["n_free"].iloc[0])
-        reason = None
-        need: dict[int, float] = {}
-        if n_free + sum(kept) == 0:
-            reason = "no_valid_items"
-        else:
-            for row, k in zip(lines.itertuples(index=False), kept):
-                q = _num(row.quantity)
-                if k and q is not None and q > 0:
-                    need[row.product_id] = need.get(row.product_id, 0.0) + q
-            pos0 = dict(zip(lines["product_id"], lines["pos0"]))
-            for p, n in need.items():
-                if n > float(pos0[p]) - consumed.get(p, 0.0):
-                    reason = "shortfall"
-                    break
-        accepted = reason is None
-        if accepted:
-            for p, n in need.items():
-                consumed[p] = consumed.get(p, 0.0) + n
-        for row, k in zip(lines.itertuples(index=False), kept):
-            out.append((int(request_id), int(row.line_no), bool(k and accepted), accepted, reason))
-    return pd.DataFrame(out, columns=["request_id", "line_no", "kept", "accepted", "reason"])
-
-
-def replay_shop_checkout(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One shop: every line of requests that touch a contended key, in request order.
-
-    Columns: request_id, received_at, line_no, static_fail ('bad_line', 'expired' or
-    NULL), contended, product_id, expiry_class (the item's expiry when it selects lots
-    outside the unexpired set, else NULL), quantity, sum_u/n_u (units and lot count of the
-    unexpired lots of the product in the shop), sum_e/n_e (same for lots with the item's
-    expiry). An accepted line takes its full quantity from every matching lot, so a
-    later check of the same lots sees ``sum - n * taken``.
+    leftover = None
+    for pdf in batches:
+        if leftover is not None and not leftover.empty:
+            pdf = pd.concat([leftover, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        ids = pdf["request_id"].to_numpy()
+        cut = len(ids)
+        while cut > 0 and ids[cut - 1] == ids[-1]:
+            cut -= 1
+        if cut > 0:
+            yield pdf.iloc[:cut]
+        leftover = pdf.iloc[cut:]
+    if leftover is not None and not leftover.empty:
+        yield leftover
+
+
+def _requests(chunk: pd.DataFrame):
+    """(request_id, rows) in the chunk's order."""
+    ids = chunk["request_id"].to_numpy()
+    start = 0
+    for i in range(1, len(ids) + 1):
+        if i == len(ids) or ids[i] != ids[start]:
+            yield int(ids[start]), chunk.iloc[start:i]
+            start = i
+
+
+def replay_warehouse_checkout(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines of contended warehouse orders, sorted by (shop, warehouse, received_at,
+    request_id, line_no) within the partition.
+
+    Columns: request_id, shop_id, warehouse_id, line_no, product_id, quantity, n_free
+    (other kept lines of the order), pos0 (positive sellable units of the key), neg0
+    (negative sellable units). A line is skipped when its quantity exceeds what is
+    available now; the order is refused when nothing is left, or when its kept lines of one
+    product need more positive stock than remains (FEFO would fall short). State: units
+    consumed per (shop, warehouse, product).
     """
-    pdf = pdf.sort_values(["received_at", "request_id", "line_no"], kind="mergesort")
-    taken_u: dict[int, float] = {}
-    taken_e: dict[tuple[int, object], float] = {}
-    out = []
-    for request_id, lines in pdf.groupby("request_id", sort=False):
-        reason, bad_line = None, None
-        for row in lines.itertuples(index=False):
-            if isinstance(row.static_fail, str):
-                reason, bad_line = row.static_fail, int(row.line_no)
-                break
-            if not row.contended:
-                continue
-            q = float(row.quantity)
-            avail = float(row.sum_u) - float(row.n_u) * taken_u.get(row.product_id, 0.0)
-            if row.expiry_class is not None and not pd.isna(row.expiry_class):
-                key = (row.product_id, row.expiry_class)
-                avail += float(row.sum_e) - float(row.n_e) * taken_e.get(key, 0.0)
-            if q > avail:
-                reason, bad_line = "insufficient", int(row.line_no)
-                break
-        if reason is None:
-            for row in lines.itertuples(index=False):
-                q = float(row.quantity)
-                taken_u[row.product_id] = taken_u.get(row.product_id, 0.0) + q
-                if row.expiry_class is not None and not pd.isna(row.expiry_class):
-                    key = (row.product_id, row.expiry_class)
-                    taken_e[key] = taken_e.get(key, 0.0) + q
-        out.append((int(request_id), reason, bad_line))
-    return pd.DataFrame(out, columns=["request_id", "reason", "bad_line_no"])
-
-
-def replay_writeoff(requests: pd.DataFrame, lots: pd.DataFrame,
-                    policy: str = "each_lot") -> pd.DataFrame:
-    """One (product, warehouse): write-offs in request order against its positive lots.
+    consumed: dict[tuple, float] = {}
+    for chunk in whole_requests(batches):
+        out = []
+        for request_id, lines in _requests(chunk):
+            rows = list(lines.itertuples(index=False))
+            keys = [(r.shop_id, r.warehouse_id, r.product_id) for r in rows]
+            kept = []
+            for r, k in zip(rows, keys):
+                q = _num(r.quantity)
+                avail = float(r.pos0) + float(r.neg0) - consumed.get(k, 0.0)
+                kept.append(not (q is not None and q > avail))
+            reason = None
+            need: dict[tuple, float] = {}
+            if int(rows[0].n_free) + sum(kept) == 0:
+                reason = "no_valid_items"
+            else:
+                pos0 = {}
+                for r, k, ok in zip(rows, keys, kept):
+                    q = _num(r.quantity)
+                    pos0[k] = float(r.pos0)
+                    if ok and q is not None and q > 0:
+                        need[k] = need.get(k, 0.0) + q
+                for k, n in need.items():
+                    if n > pos0[k] - consumed.get(k, 0.0):
+                        reason = "shortfall"
+                        break
+            accepted = reason is None
+            if accepted:
+                for k, n in need.items():
+                    consumed[k] = consumed.get(k, 0.0) + n
+            for r, ok in zip(rows, kept):
+                out.append((request_id, int(r.line_no), bool(ok and accepted), accepted, reason))
+        yield pd.DataFrame(out, columns=["request_id", "line_no", "kept", "accepted", "reason"])
+
+
+def replay_shop_checkout(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every line of shop checkouts touching a contended key, sorted by (shop_id,
+    received_at, request_id, line_no) within the partition.
+
+    Columns: request_id, shop_id, line_no, static_fail ('bad_line', 'expired',
+    'insufficient' or NULL), contended, product_id, expiry_class (the item's expiry when it
+    selects lots outside the unexpired set, else NULL), quantity, sum_u/n_u (units and lot
+    count of the unexpired lots of the product in the shop), sum_e/n_e (the same for lots
+    with the item's expiry). An accepted line takes its full quantity from every matching
+    lot, so a later check of the same lots sees ``sum - n * taken``.
+    """
+    taken_u: dict[tuple, float] = {}
+    taken_e: dict[tuple, float] = {}
+    for chunk in whole_requests(batches):
+        out = []
+        for request_id, lines in _requests(chunk):
+            rows = list(lines.itertuples(index=False))
+            reason, bad_line = None, None
+            for r in rows:
+                if isinstance(r.static_fail, str):
+                    reason, bad_line = r.static_fail, int(r.line_no)
+                    break
+                if not r.contended:
+                    continue
+                ku = (r.shop_id, r.product_id)
+                avail = float(r.sum_u) - float(r.n_u) * taken_u.get(ku, 0.0)
+                if r.expiry_class is not None and not pd.isna(r.expiry_class):
+                    avail += float(r.sum_e) - float(r.n_e) * taken_e.get((*ku, r.expiry_class), 0.0)
+                if float(r.quantity) > avail:
+                    reason, bad_line = "insufficient", int(r.line_no)
+                    break
+            if reason is None:
+                for r in rows:
+                    ku = (r.shop_id, r.product_id)
+                    taken_u[ku] = taken_u.get(ku, 0.0) + float(r.quantity)
+                    if r.expiry_class is not None and not pd.isna(r.expiry_class):
+                        ke = (*ku, r.expiry_class)
+                        taken_e[ke] = taken_e.get(ke, 0.0) + float(r.quantity)
+            out.append((request_id, reason, bad_line))
+        yield pd.DataFrame(out, columns=["request_id", "reason", "bad_line_no"])
+
+
+def replay_writeoff(batches: Iterator[pd.DataFrame], policy: str = "each_lot"
+                    ) -> Iterator[pd.DataFrame]:
+    """Lots and write-offs of contended (product, warehouse) keys in one sorted stream:
+    per key its lots first (``is_lot``), then its requests by (received_at, request_id).
 
     'each_lot': every accepted write-off takes its quantity from each lot that is still
     positive, so after cumulative write-offs D the units left in positive lots are
     sum(max(l - D, 0)). 'fefo': a write-off takes its quantity once, first-expiring first,
     so sum(l) - D is left. A request is accepted when its quantity fits in what is left.
+    Only the current key's lot sizes are held in memory.
     """
-    if requests.empty:
-        return pd.DataFrame({"request_id": pd.Series([], dtype="int64"),
-                             "accepted": pd.Series([], dtype="bool")})
-    reqs = requests.sort_values(["received_at", "request_id"], kind="mergesort")
-    levels = sorted(float(v) for v in lots["quantity"]) if not lots.empty else []
-    suffix = [0.0] * (len(levels) + 1)
-    for i in range(len(levels) - 1, -1, -1):
-        suffix[i] = suffix[i + 1] + levels[i]
-    taken, i, out = 0.0, 0, []
-    for row in reqs.itertuples(index=False):
-        while i < len(levels) and levels[i] <= taken:
-            i += 1
-        left = (suffix[i] - taken * (len(levels) - i)) if policy == "each_lot" \
-            else suffix[0] - taken
-        q = float(row.quantity)
-        ok = q <= left
-        if ok:
-            taken += q
-        out.append((int(row.request_id), ok))
-    return pd.DataFrame(out, columns=["request_id", "accepted"])
+    key, levels, suffix, taken, i = None, [], [0.0], 0.0, 0
+    for pdf in batches:
+        out = []
+        for r in pdf.itertuples(index=False):
+            k = (r.product_id, r.warehouse_id)
+            if k != key:
+                key, levels, suffix, taken, i = k, [], None, 0.0, 0
+            if r.is_lot:
+                levels.append(float(r.quantity))
+                continue
+            if suffix is None:
+                levels.sort()
+                suffix = [0.0] * (len(levels) + 1)
+                for j in range(len(levels) - 1, -1, -1):
+                    suffix[j] = suffix[j + 1] + levels[j]
+            while i < len(levels) and levels[i] <= taken:
+                i += 1
+            left = (suffix[i] - taken * (len(levels) - i)) if policy == "each_lot" \
+                else suffix[0] - taken
+            ok = float(r.quantity) <= left
+            if ok:
+                taken += float(r.quantity)
+            out.append((int(r.request_id), ok))
+        yield pd.DataFrame(out, columns=["request_id", "accepted"])

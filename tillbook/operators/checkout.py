@@ -264,9 +264,10 @@ def checkout_warehouse(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet
     replay_in = live.filter(F.col("_has_contended") == 1).filter(F.col("contended")).select(
         "request_id", "received_at", "shop_id", "warehouse_id", "line_no", "product_id",
         "quantity", "n_free", "pos0", (F.col("avail0") - F.col("pos0")).alias("neg0"))
-    replayed = materialize(replay_in.groupBy("shop_id", "warehouse_id")
-                           .applyInPandas(admission.replay_warehouse_checkout,
-                                          admission.WAREHOUSE_REPLAY_SCHEMA))
+    replayed = materialize(
+        replay_in.repartition("shop_id", "warehouse_id")
+        .sortWithinPartitions("shop_id", "warehouse_id", *LINE_ORDER)
+        .mapInPandas(admission.replay_warehouse_checkout, admission.WAREHOUSE_REPLAY_SCHEMA))
     replay_lines = replayed.select("request_id", "line_no", F.col("kept").alias("_r_kept"))
     replay_orders = replayed.groupBy("request_id").agg(
         F.first("accepted").alias("_r_accepted"), F.first("reason").alias("_r_reason"))
@@ -430,8 +431,9 @@ def checkout_shop(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet:
     replay_in = lines.join(touched, "request_id", "left_semi").select(
         "request_id", "received_at", "shop_id", "line_no", "static_fail", "contended",
         "product_id", "expiry_class", "quantity", "sum_u", "n_u", "sum_e", "n_e")
-    replayed = replay_in.groupBy("shop_id").applyInPandas(admission.replay_shop_checkout,
-                                                         admission.SHOP_REPLAY_SCHEMA)
+    replayed = (replay_in.repartition("shop_id")
+                .sortWithinPartitions("shop_id", *LINE_ORDER)
+                .mapInPandas(admission.replay_shop_checkout, admission.SHOP_REPLAY_SCHEMA))
     decided = (reqs.join(first_static, "request_id", "left")
                .join(replayed.withColumnRenamed("reason", "_r_reason")
                      .withColumn("_replayed", F.lit(True)), "request_id", "left"))
@@ -587,11 +589,14 @@ def stock_out(t: Tables, log: RequestLog, as_of: datetime, policy: str = "each_l
     else:
         contended = left_after.filter(F.col("_t") > F.col("_left")).select(*keys)
     hot_reqs = cand.join(contended, keys, "left_semi").select(
-        "request_id", "received_at", *keys, "quantity")
-    hot_lots = lots.join(contended, keys, "left_semi").select(*keys, "quantity")
-    replayed = (hot_reqs.groupBy(*keys).cogroup(hot_lots.groupBy(*keys))
-                .applyInPandas(functools.partial(admission.replay_writeoff, policy=policy),
-                               admission.WRITEOFF_REPLAY_SCHEMA))
+        F.lit(False).alias("is_lot"), "request_id", "received_at", *keys, "quantity")
+    hot_lots = lots.join(contended, keys, "left_semi").select(
+        F.lit(True).alias("is_lot"), F.lit(None).cast("long").alias("request_id"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"), *keys, "quantity")
+    replayed = (hot_lots.unionByName(hot_reqs).repartition(*keys)
+                .sortWithinPartitions(*keys, F.col("is_lot").desc(), *ORDER)
+                .mapInPandas(functools.partial(admission.replay_writeoff, policy=policy),
+                             admission.WRITEOFF_REPLAY_SCHEMA))
     decided = reqs.join(replayed.withColumnRenamed("accepted", "_r_ok"), "request_id", "left")
     reason = F.coalesce(F.col("static_reason"),
                         F.when(F.col("_r_ok") == F.lit(False), F.lit("insufficient")))
