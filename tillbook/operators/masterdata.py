@@ -496,3 +496,91 @@ SELECT c.request_id, c.reason IS NULL AS accepted, c.reason,
        CASE WHEN c.reason IS NULL THEN a.eid IS NULL AND a.first END AS created
 FROM c LEFT JOIN a ON a.request_id = c.request_id LEFT JOIN n ON n.phone = a.phone
 """
+
+_SHOP_MISSING_SQL = """(name IS NULL OR name = '' OR province IS NULL OR province = ''
+     OR district IS NULL OR district = '' OR ward IS NULL OR ward = ''
+     OR address_detail IS NULL OR address_detail = '')"""
+
+LOAD_SHOPS_SQL = """
+WITH req AS (""" + duckdb_kind_sql("shop_new") + """),
+c AS (SELECT *, CASE WHEN """ + _SHOP_MISSING_SQL + """ THEN 'missing_field' END AS reason
+      FROM req)
+SELECT request_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN coalesce((SELECT max(id) FROM shop), 0)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY received_at, request_id)
+       END AS shop_id,
+       CASE WHEN reason IS NULL THEN """ + _region_case("province") + """ END AS region,
+       CASE WHEN reason IS NULL THEN concat_ws(', ', address_detail, ward, district, province)
+       END AS address,
+       CASE WHEN reason IS NULL THEN CASE WHEN status IS NULL OR status = '' THEN 'active'
+                                          ELSE status END END AS status
+FROM c
+"""
+
+UPDATE_SHOPS_SQL = """
+WITH req AS (""" + duckdb_kind_sql("shop_update") + """),
+c AS (SELECT req.*, CASE WHEN """ + _SHOP_MISSING_SQL.replace("name", "req.name") + """
+                         THEN 'missing_field'
+                         WHEN s.id IS NULL THEN 'unknown_shop' END AS reason
+      FROM req LEFT JOIN (SELECT DISTINCT id FROM shop) s ON s.id = req.id),
+w AS (SELECT id, """ + _region_case("province") + """ AS region,
+             concat_ws(', ', address_detail, ward, district, province) AS address,
+             CASE WHEN status IS NULL OR status = '' THEN 'active' ELSE status END AS status
+      FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC,
+                                         request_id DESC) AS rn
+            FROM c WHERE reason IS NULL) WHERE rn = 1)
+SELECT c.request_id, c.id AS shop_id, c.reason IS NULL AS accepted, c.reason,
+       CASE WHEN c.reason IS NULL THEN w.region END AS region,
+       CASE WHEN c.reason IS NULL THEN w.address END AS address,
+       CASE WHEN c.reason IS NULL THEN w.status END AS status
+FROM c LEFT JOIN w ON w.id = c.id
+"""
+
+LOAD_USERS_SQL = """
+WITH req AS (""" + duckdb_kind_sql("user_new") + """),
+c AS (SELECT req.*, CASE WHEN name IS NULL OR name = '' OR phone IS NULL OR phone = ''
+                              OR role IS NULL OR role = '' THEN 'missing_field'
+                         WHEN role = 'staff' AND coalesce(shop_id, 0) = 0 THEN 'no_shop'
+                         WHEN phone IN (SELECT phone FROM app_user WHERE phone IS NOT NULL)
+                         THEN 'phone_in_use' END AS r0 FROM req),
+d AS (SELECT *, CASE WHEN r0 IS NULL AND row_number() OVER (
+                     PARTITION BY phone, r0 IS NULL ORDER BY received_at, request_id) > 1
+                     THEN 'phone_in_use' ELSE r0 END AS reason FROM c)
+SELECT request_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN coalesce((SELECT max(id) FROM app_user), 0)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY received_at, request_id)
+       END AS user_id,
+       CASE WHEN reason IS NULL AND role = 'staff' THEN shop_id END AS shop_id
+FROM d
+"""
+
+UPDATE_PRODUCTS_SQL = """
+WITH req AS (""" + duckdb_kind_sql("product_update") + """),
+c AS (SELECT req.*, CASE WHEN req.name IS NULL OR req.name = '' OR coalesce(req.price, 0) = 0
+                         THEN 'missing_field'
+                         WHEN p.id IS NULL THEN 'unknown_product' END AS reason
+      FROM req LEFT JOIN (SELECT DISTINCT id FROM product) p ON p.id = req.id),
+w AS (SELECT id, name, price, nullif(sale_price, 0) AS sale_price FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC,
+                                     request_id DESC) AS rn
+        FROM c WHERE reason IS NULL) WHERE rn = 1)
+SELECT c.request_id, c.id AS product_id, c.reason IS NULL AS accepted, c.reason,
+       CASE WHEN c.reason IS NULL THEN w.name END AS name,
+       CASE WHEN c.reason IS NULL THEN w.price END AS price,
+       CASE WHEN c.reason IS NULL THEN w.sale_price END AS sale_price
+FROM c LEFT JOIN w ON w.id = c.id
+"""
+
+DELETE_PRODUCTS_SQL = """
+WITH req AS (""" + duckdb_kind_sql("product_delete") + """),
+c AS (SELECT req.request_id, req.id, p.id IS NOT NULL AS known,
+             coalesce(s.net, 0) AS net,
+             row_number() OVER (PARTITION BY req.id ORDER BY req.received_at, req.request_id) = 1
+               AS first
+      FROM req LEFT JOIN (SELECT DISTINCT id FROM product) p ON p.id = req.id
+      LEFT JOIN (SELECT product_id, sum(quantity) AS net FROM stock_lot GROUP BY 1) s
+        ON s.product_id = req.id)
+SELECT request_id, id AS product_id, reason IS NULL AS accepted, reason FROM (
+  SELECT *, CASE WHEN NOT known THEN 'unknown_product' WHEN net > 0 THEN 'has_stock'
+                 WHEN NOT first THEN 'unknown_product' END AS reason FROM c)
+"""
