@@ -130,6 +130,12 @@ def approx_top_products(t: Tables, k: int = 20) -> DataFrame:
             .orderBy(F.col("est_units").desc(), F.col("product_id")).limit(k))
 
 
+TOP_PRODUCTS_ALL_LINES_SQL = """
+SELECT product_id, sum(quantity)::BIGINT AS est_units FROM order_line WHERE quantity > 0
+GROUP BY product_id ORDER BY est_units DESC, product_id LIMIT 20
+"""
+
+
 def approx_daily_buyers(t: Tables) -> DataFrame:
     """Distinct customers per (shop, day) over all orders.
 
@@ -138,8 +144,8 @@ def approx_daily_buyers(t: Tables) -> DataFrame:
     the walk-in customer collapses to one row per group early, and small groups are exact.
     """
     return (t.shop_order.select("shop_id", F.to_date("created_at").alias("day"), "customer_id")
-            .filter(F.col("customer_id").isNotNull()).distinct()
-            .groupBy("shop_id", "day").agg(F.count(F.lit(1)).cast("long").alias("est_buyers")))
+            .distinct()
+            .groupBy("shop_id", "day").agg(F.count("customer_id").cast("long").alias("est_buyers")))
 
 
 DAILY_BUYERS_SQL = """

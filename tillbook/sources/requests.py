@@ -309,6 +309,15 @@ def duckdb_kind_sql(kind: str) -> str:
             values.append("j")
             values.append("json_array_length(j, '$.items') AS n_items")
             continue
+        if ftype == INT_LIST:
+            a = f"json_type(json_extract(j, '$.\"{name}\"'))"
+            checks.append(
+                f"({a} IS NULL OR {a} = 'NULL' OR ({a} = 'ARRAY' AND coalesce(list_bool_and("
+                f"list_transform(json_extract(j, '$.\"{name}\"[*]'), lambda e: "
+                f"json_type(e) IN ('UBIGINT', 'BIGINT') OR (json_type(e) = 'VARCHAR' AND "
+                f"regexp_full_match(json_extract_string(e, '$'), '-?[0-9]+')))), TRUE)))")
+            values.append(f"json_array_length(j, '$.\"{name}\"') AS \"n_{name}\"")
+            continue
         ok, val = _duck_field(name, ftype)
         checks.append(ok)
         values.append(f"{val} AS \"{name}\"")
@@ -332,3 +341,20 @@ def duckdb_items_sql(kind: str) -> str:
         f"SELECT request_id, user_id, received_at, {cols}, i + 1 AS line_no, "
         "json_extract(j, '$.items[' || i || ']') AS e FROM ("
         f"SELECT *, unnest(range(coalesce(n_items, 0)::BIGINT)) AS i FROM ({duckdb_kind_sql(kind)})))")
+
+
+def _duckdb_summary_sql() -> str:
+    parsed = " UNION ALL ".join(
+        f"SELECT request_id, {'n_items' if kind in ITEM_KINDS else 'NULL'} AS n_items "
+        f"FROM ({duckdb_kind_sql(kind)})" for kind in KIND_FIELDS)
+    return (
+        "WITH r AS (SELECT DISTINCT request_id, user_id, kind, sent_at, received_at "
+        "FROM api_request), p AS (" + parsed + ") "
+        "SELECT r.request_id, r.user_id, r.kind, r.received_at, p.request_id IS NOT NULL AS parsed, "
+        "p.n_items::INTEGER AS n_items, "
+        "((epoch_us(r.received_at) - epoch_us(r.sent_at)) // 1000000)::BIGINT AS late_seconds "
+        "FROM r LEFT JOIN p ON p.request_id = r.request_id")
+
+
+# Reference SQL for the request summary (parsed flag, item count, lateness).
+REQUEST_SUMMARY_SQL = _duckdb_summary_sql()

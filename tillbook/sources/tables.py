@@ -173,3 +173,22 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[s
                          upperBound=int(bounds["hi"]) + 1, numPartitions=num_partitions,
                          properties=properties)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _duckdb_health_sql() -> str:
+    parts = []
+    for name in STORED_TABLES:
+        nulls = " OR ".join(f"{c} IS NULL" for c in REQUIRED_COLUMNS[name])
+        if name in ID_TABLES:
+            bad = (f"count(*) FILTER (WHERE ({nulls}) OR id IN "
+                   f"(SELECT id FROM {name} GROUP BY id HAVING count(*) > 1))")
+        else:
+            bad = f"count(*) FILTER (WHERE {nulls})"
+        parts.append(f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows_read, "
+                     f"{bad}::BIGINT AS rows_bad, (count(*) - {bad})::BIGINT AS rows_kept "
+                     f"FROM {name}")
+    return " UNION ALL ".join(parts)
+
+
+# Reference SQL for the per-table health report of ``read_tables``.
+TABLE_HEALTH_SQL = _duckdb_health_sql()
