@@ -779,3 +779,30 @@ FROM d LEFT JOIN sup ON sup.product_id = d.product_id AND sup.shop_id = d.shop_i
                     AND sup.warehouse_id = d.warehouse_id
 WHERE d.hi - greatest(d.hi - d.quantity, coalesce(sup.supply, 0)) > 0
 """
+
+DEDUCT_EACH_LOT_SQL = """
+WITH v AS (""" + VALIDATE_STAFF_ORDERS_SQL + """),
+sd AS (SELECT l.product_id, u.shop_id, sum(l.quantity) AS q
+       FROM (""" + duckdb_items_sql("staff_checkout") + """) l
+       JOIN v ON v.request_id = l.request_id AND v.reason IS NULL
+       JOIN app_user u ON u.id = l.user_id GROUP BY 1, 2),
+av AS (SELECT product_id, warehouse_id, sum(quantity) AS avail FROM stock_lot
+       WHERE quantity > 0 AND (expiry_date IS NULL OR expiry_date >= DATE '2026-06-30')
+       GROUP BY 1, 2),
+wd AS (SELECT s.product_id, s.warehouse_id, sum(s.quantity) AS q
+       FROM (""" + duckdb_kind_sql("stock_out") + """) s
+       JOIN warehouse w ON w.id = s.warehouse_id
+       LEFT JOIN av ON av.product_id = s.product_id AND av.warehouse_id = s.warehouse_id
+       WHERE s.quantity > 0 AND s.product_id IN (SELECT id FROM product)
+         AND s.user_id IN (SELECT id FROM app_user) AND s.quantity <= coalesce(av.avail, 0)
+       GROUP BY 1, 2)
+SELECT l.id, l.quantity AS old_quantity,
+       (l.quantity
+        - CASE WHEN l.expiry_date IS NULL OR l.expiry_date >= DATE '2026-07-01'
+               THEN coalesce(sd.q, 0) ELSE 0 END
+        - CASE WHEN l.quantity > 0 AND (l.expiry_date IS NULL OR l.expiry_date >= DATE '2026-06-30')
+               THEN coalesce(wd.q, 0) ELSE 0 END)::BIGINT AS new_quantity
+FROM stock_lot l
+LEFT JOIN sd ON sd.product_id = l.product_id AND sd.shop_id = l.shop_id
+LEFT JOIN wd ON wd.product_id = l.product_id AND wd.warehouse_id = l.warehouse_id
+"""

@@ -584,3 +584,40 @@ SELECT request_id, id AS product_id, reason IS NULL AS accepted, reason FROM (
   SELECT *, CASE WHEN NOT known THEN 'unknown_product' WHEN net > 0 THEN 'has_stock'
                  WHEN NOT first THEN 'unknown_product' END AS reason FROM c)
 """
+
+_CODE_CANDIDATES_SQL = """
+cand AS (SELECT r.request_id, t.i AS try,
+                (""" + str(CODE_LOW) + """ + t.i * """ + str(CODE_SPAN) + """
+                 + (r.seq * """ + str(CODE_MULTIPLIER) + """ + """ + str(CODE_OFFSET) + """)
+                   % """ + str(CODE_SPAN) + """)::VARCHAR AS code
+         FROM ranked r, range(""" + str(CODE_TRIES) + """) t(i)),
+free AS (SELECT request_id, arg_min(code, try) AS code FROM cand
+         WHERE code NOT IN (SELECT code FROM product WHERE code IS NOT NULL)
+         GROUP BY request_id)"""
+
+ASSIGN_PRODUCT_CODES_SQL = """
+WITH ranked AS (SELECT request_id, row_number() OVER (ORDER BY received_at, request_id) AS seq
+                FROM (""" + duckdb_kind_sql("product_new") + """)),
+""" + _CODE_CANDIDATES_SQL + """
+SELECT r.request_id, f.code, CASE WHEN f.code IS NULL THEN 'no_code' END AS reason
+FROM ranked r LEFT JOIN free f ON f.request_id = r.request_id
+"""
+
+LOAD_PRODUCTS_SQL = """
+WITH req AS (""" + duckdb_kind_sql("product_new") + """),
+c AS (SELECT *, CASE WHEN name IS NULL OR name = '' OR coalesce(price, 0) = 0
+                          OR image IS NULL OR image = '' THEN 'missing_field' END AS r0 FROM req),
+ranked AS (SELECT request_id, row_number() OVER (ORDER BY received_at, request_id) AS seq
+           FROM c WHERE r0 IS NULL),
+""" + _CODE_CANDIDATES_SQL + """,
+d AS (SELECT c.*, coalesce(c.r0, CASE WHEN f.code IS NULL THEN 'no_code' END) AS reason
+      FROM c LEFT JOIN free f ON f.request_id = c.request_id)
+SELECT request_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN coalesce((SELECT max(id) FROM product), 0)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY received_at, request_id)
+       END AS product_id,
+       CASE WHEN reason IS NULL THEN price END AS price,
+       CASE WHEN reason IS NULL THEN nullif(sale_price, 0) END AS sale_price,
+       CASE WHEN reason IS NULL THEN 'uploads/' || image END AS image_url
+FROM d
+"""
