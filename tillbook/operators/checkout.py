@@ -118,9 +118,16 @@ def snapshot_order_lines(t: Tables, log: RequestLog) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+# Multiplier and offset that spread request ids over the 1,000 short codes.
+SHORT_CODE_MULTIPLIER = 7919
+SHORT_CODE_OFFSET = 104729
+
+
 def short_code(request_id: Column) -> Column:
     """'ORD' + three digits chosen from the request id; codes may repeat."""
-    return F.format_string("ORD%03d", F.pmod(F.xxhash64(request_id), F.lit(1000)))
+    spread = F.pmod(request_id * F.lit(SHORT_CODE_MULTIPLIER) + F.lit(SHORT_CODE_OFFSET),
+                    F.lit(1000))
+    return F.format_string("ORD%03d", spread)
 
 
 def sequence_codes(t: Tables, orders: DataFrame) -> DataFrame:
@@ -806,3 +813,18 @@ FROM stock_lot l
 LEFT JOIN sd ON sd.product_id = l.product_id AND sd.shop_id = l.shop_id
 LEFT JOIN wd ON wd.product_id = l.product_id AND wd.warehouse_id = l.warehouse_id
 """
+
+ASSIGN_ORDER_CODES_SQL = """
+WITH s AS (SELECT r.request_id, r.received_at, u.shop_id
+           FROM (""" + duckdb_kind_sql("staff_checkout") + """) r
+           JOIN app_user u ON u.id = r.user_id WHERE u.shop_id IS NOT NULL),
+n AS (SELECT shop_id, count(*) AS stored FROM shop_order GROUP BY 1)
+SELECT s.request_id, s.shop_id,
+       'ORD' || s.shop_id || '-' || lpad((coalesce(n.stored, 0) + row_number() OVER (
+           PARTITION BY s.shop_id ORDER BY s.received_at, s.request_id))::VARCHAR, 4, '0') AS code
+FROM s LEFT JOIN n ON n.shop_id = s.shop_id
+UNION ALL
+SELECT request_id, shop_id,
+       'ORD' || lpad(((request_id * """ + str(SHORT_CODE_MULTIPLIER) + """ + """ + str(SHORT_CODE_OFFSET) + """) % 1000)::VARCHAR, 3, '0')
+FROM (""" + duckdb_kind_sql("checkout") + """)
+"""

@@ -317,6 +317,8 @@ def duckdb_kind_sql(kind: str) -> str:
                 f"json_type(e) IN ('UBIGINT', 'BIGINT') OR (json_type(e) = 'VARCHAR' AND "
                 f"regexp_full_match(json_extract_string(e, '$'), '-?[0-9]+')))), TRUE)))")
             values.append(f"json_array_length(j, '$.\"{name}\"') AS \"n_{name}\"")
+            values.append(f"list_transform(json_extract(j, '$.\"{name}\"[*]'), lambda e: "
+                          f"TRY_CAST(json_extract_string(e, '$') AS BIGINT)) AS \"{name}\"")
             continue
         ok, val = _duck_field(name, ftype)
         checks.append(ok)
