@@ -65,3 +65,11 @@ def test_ingest_images_by_signature_and_size(spark, scratch_dir):
     assert rows["c.png"]["reason"] == "not_image" and rows["c.png"]["url"] is None
     assert rows["d.jpg"]["reason"] == "too_large"
     assert rows["a.JPG"]["url"] != rows["b.png"]["url"]
+
+
+def test_quarantine_lists_every_bad_row(spark, odd):
+    from tillbook.sources.tables import read_tables
+    _, health, quarantine = read_tables(spark, odd)
+    bad = {r["table_name"]: r["rows_bad"] for r in health.collect()}
+    got = {r["table_name"]: r["count"] for r in quarantine.groupBy("table_name").count().collect()}
+    assert {k: v for k, v in bad.items() if v} == got

@@ -275,6 +275,12 @@ def read_tables(spark: SparkSession, location: str) -> DataFrame:
     return health
 
 
+def table_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """The stored rows that read_tables sets aside, with table, reason and the row as JSON."""
+    _, _, quarantine = tables_io.read_tables(spark, location)
+    return quarantine
+
+
 def read_requests(spark: SparkSession, location: str) -> DataFrame:
     return requests_io.read_requests(_tables(spark, location)).summary()
 
