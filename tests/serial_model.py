@@ -109,7 +109,7 @@ def warehouse_checkout(requests, lots: Lots, next_order_id: int, as_of: datetime
 
 
 def shop_checkout(requests, lots: Lots, users, customers, stored_per_shop, next_order_id,
-                  as_of: datetime):
+                  as_of: datetime, policy: str = "each_lot"):
     ok_date = first_ok(as_of)
     per_shop = defaultdict(int, stored_per_shop)
     out = {}
@@ -141,11 +141,23 @@ def shop_checkout(requests, lots: Lots, users, customers, stored_per_shop, next_
                 reason = "insufficient"; break
         if reason:
             out[rid] = (False, reason, None); continue
-        for it in items:
-            for i in lots.by_ps[(it["product_id"], shop)]:
-                e = lots.rows[i]["expiry_date"]
-                if e is None or e >= ok_date or e == it["expiry_date"]:
+        for it in sorted(items, key=lambda x: x["line_no"]):
+            ids = [i for i in lots.by_ps[(it["product_id"], shop)]
+                   if lots.rows[i]["expiry_date"] is None
+                   or lots.rows[i]["expiry_date"] >= ok_date
+                   or lots.rows[i]["expiry_date"] == it["expiry_date"]]
+            if policy == "each_lot":
+                for i in ids:
                     lots.rows[i]["quantity"] -= it["quantity"]
+                continue
+            need = it["quantity"]
+            for i in sorted(ids, key=lambda i: (lots.rows[i]["expiry_date"] is None,
+                                                lots.rows[i]["expiry_date"] or date.max, i)):
+                take = min(need, max(lots.rows[i]["quantity"], 0))
+                lots.rows[i]["quantity"] -= take
+                need -= take
+                if need == 0:
+                    break
         next_order_id += 1
         per_shop[shop] += 1
         out[rid] = (True, None, next_order_id, f"ORD{shop}-{per_shop[shop]:04d}")

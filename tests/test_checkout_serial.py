@@ -46,7 +46,8 @@ def test_warehouse_checkout_equals_serial_run(spark, location):
     assert new_lots == lots.quantities()
 
 
-def test_shop_checkout_equals_serial_run(spark, location):
+@pytest.mark.parametrize("policy", ["each_lot", "fefo"])
+def test_shop_checkout_equals_serial_run(spark, location, policy):
     t = Tables.read(spark, location)
     log = read_requests(t)
     reqs = _rows(log.kind("staff_checkout"))
@@ -58,8 +59,9 @@ def test_shop_checkout_equals_serial_run(spark, location):
     stored = {r["shop_id"]: r["count"] for r in _rows(t.shop_order.groupBy("shop_id").count())}
     lots = _lots(t)
     next_id = t.shop_order.agg({"id": "max"}).first()[0] or 0
-    want = serial_model.shop_checkout(reqs, lots, users, customers, stored, next_id, AS_OF)
-    cs = checkout.checkout_shop(t, log, AS_OF)
+    want = serial_model.shop_checkout(reqs, lots, users, customers, stored, next_id, AS_OF,
+                                      policy)
+    cs = checkout.checkout_shop(t, log, AS_OF, policy)
     got = {r["request_id"]: r for r in _rows(cs.result)}
     assert set(got) == set(want)
     for rid, w in want.items():

@@ -117,6 +117,8 @@ def test_each_lot_over_deduction(spark):
     t = tables(spark, stock_lot=[lot(1, 5), lot(2, 3)], api_request=reqs, **BASE)
     cs = checkout.checkout_shop(t, read_requests(t), AS_OF)
     assert {r["id"]: r["quantity"] for r in cs.changed["stock_lot"].collect()} == {1: 1, 2: -1}
+    cs = checkout.checkout_shop(t, read_requests(t), AS_OF, policy="fefo")
+    assert {r["id"]: r["quantity"] for r in cs.changed["stock_lot"].collect()} == {1: 1, 2: 3}
     reqs = requests("stock_out", [{"product_id": 1, "warehouse_id": 1, "quantity": 4}])
     t = tables(spark, stock_lot=[lot(1, 5), lot(2, 3)], api_request=reqs, **BASE)
     cs = checkout.stock_out(t, read_requests(t), AS_OF)

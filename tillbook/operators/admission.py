@@ -111,7 +111,8 @@ def replay_warehouse_checkout(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Da
         yield pd.DataFrame(out, columns=["request_id", "line_no", "kept", "accepted", "reason"])
 
 
-def replay_shop_checkout(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def replay_shop_checkout(batches: Iterator[pd.DataFrame], policy: str = "each_lot"
+                         ) -> Iterator[pd.DataFrame]:
     """Every line of shop checkouts touching a contended key, sorted by (shop_id,
     received_at, request_id, line_no) within the partition.
 
@@ -119,8 +120,10 @@ def replay_shop_checkout(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
     'insufficient' or NULL), contended, product_id, expiry_class (the item's expiry when it
     selects lots outside the unexpired set, else NULL), quantity, sum_u/n_u (units and lot
     count of the unexpired lots of the product in the shop), sum_e/n_e (the same for lots
-    with the item's expiry). An accepted line takes its full quantity from every matching
-    lot, so a later check of the same lots sees ``sum - n * taken``.
+    with the item's expiry), pos_e (positive units of those). 'each_lot': an accepted line
+    takes its full quantity from every matching lot, so a later check of the same lots sees
+    ``sum - n * taken``. 'fefo': it takes its quantity once, from the dated lots first (up
+    to their positive units) and the rest from the unexpired lots.
     """
     taken_u: dict[tuple, float] = {}
     taken_e: dict[tuple, float] = {}
@@ -136,19 +139,30 @@ def replay_shop_checkout(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
                 if not r.contended:
                     continue
                 ku = (r.shop_id, r.product_id)
-                avail = float(r.sum_u) - float(r.n_u) * taken_u.get(ku, 0.0)
+                n_u, n_e = (float(r.n_u), float(r.n_e)) if policy == "each_lot" else (1.0, 1.0)
+                avail = float(r.sum_u) - n_u * taken_u.get(ku, 0.0)
                 if r.expiry_class is not None and not pd.isna(r.expiry_class):
-                    avail += float(r.sum_e) - float(r.n_e) * taken_e.get((*ku, r.expiry_class), 0.0)
+                    avail += float(r.sum_e) - n_e * taken_e.get((*ku, r.expiry_class), 0.0)
                 if float(r.quantity) > avail:
                     reason, bad_line = "insufficient", int(r.line_no)
                     break
             if reason is None:
                 for r in rows:
                     ku = (r.shop_id, r.product_id)
-                    taken_u[ku] = taken_u.get(ku, 0.0) + float(r.quantity)
-                    if r.expiry_class is not None and not pd.isna(r.expiry_class):
-                        ke = (*ku, r.expiry_class)
-                        taken_e[ke] = taken_e.get(ke, 0.0) + float(r.quantity)
+                    q = float(r.quantity)
+                    dated = r.expiry_class is not None and not pd.isna(r.expiry_class)
+                    if policy == "each_lot":
+                        taken_u[ku] = taken_u.get(ku, 0.0) + q
+                        if dated:
+                            ke = (*ku, r.expiry_class)
+                            taken_e[ke] = taken_e.get(ke, 0.0) + q
+                    else:
+                        from_e = 0.0
+                        if dated:
+                            ke = (*ku, r.expiry_class)
+                            from_e = min(q, max(float(r.pos_e) - taken_e.get(ke, 0.0), 0.0))
+                            taken_e[ke] = taken_e.get(ke, 0.0) + from_e
+                        taken_u[ku] = taken_u.get(ku, 0.0) + q - from_e
             out.append((request_id, reason, bad_line))
         yield pd.DataFrame(out, columns=["request_id", "reason", "bad_line_no"])
 

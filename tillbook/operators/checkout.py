@@ -176,8 +176,9 @@ def allocate_fefo(t: Tables, lines: DataFrame, as_of: datetime) -> DataFrame:
     """Allocate lines (request_id, line_no, received_at, product_id, shop_id, warehouse_id,
     quantity) to lots first-expiring-first; one row per (line, lot) taken and one row with
     lot_id NULL for any unmet need. Lines with quantity <= 0 allocate nothing."""
-    demand = lines.filter(F.col("quantity") > 0).select(
-        "request_id", "line_no", "received_at", *WH_KEY, "quantity")
+    # The lines feed several branches of the interval join: store them once.
+    demand = materialize(lines.filter(F.col("quantity") > 0).select(
+        "request_id", "line_no", "received_at", *WH_KEY, "quantity"))
     demand = running_total(demand, WH_KEY, LINE_ORDER, "quantity", hour_bucket())
     lots = fefo_lots(t, as_of)
     taken = overlap_join(demand.select(*WH_KEY, "request_id", "line_no", "lo", "hi"),
@@ -369,17 +370,20 @@ def _staff_lines(t: Tables, log: RequestLog, as_of: datetime) -> tuple[DataFrame
     # when that expiry lies outside the unexpired range.
     lot = t.stock_lot
     sell = sellable_expiry("expiry_date", as_of)
+    positive = F.when(F.col("quantity") > 0, F.col("quantity"))
     unexpired = (lot.filter(sell).groupBy("product_id", "shop_id")
-                 .agg(F.sum("quantity").alias("sum_u"), F.count(F.lit(1)).alias("n_u")))
+                 .agg(F.sum("quantity").alias("sum_u"), F.count(F.lit(1)).alias("n_u"),
+                      F.sum(positive).alias("pos_u")))
     dated = (lot.filter(~sell).groupBy("product_id", "shop_id",
                                        F.col("expiry_date").alias("expiry_class"))
-             .agg(F.sum("quantity").alias("sum_e"), F.count(F.lit(1)).alias("n_e")))
+             .agg(F.sum("quantity").alias("sum_e"), F.count(F.lit(1)).alias("n_e"),
+                  F.sum(positive).alias("pos_e")))
     in_u = sellable_expiry("expiry_date", as_of)
     lines = lines.withColumn("expiry_class", F.when(F.col("expiry_date").isNotNull() & ~in_u,
                                                     F.col("expiry_date")))
     lines = (lines.join(unexpired, ["product_id", "shop_id"], "left")
              .join(dated, ["product_id", "shop_id", "expiry_class"], "left"))
-    for c in ("sum_u", "n_u", "sum_e", "n_e"):
+    for c in ("sum_u", "n_u", "pos_u", "sum_e", "n_e", "pos_e"):
         lines = lines.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
     # A line whose product has no matching lot in the shop can never be covered: that
     # outcome does not depend on earlier requests, so it is decided here, not replayed.
@@ -408,8 +412,16 @@ def validate_staff_orders(t: Tables, log: RequestLog, as_of: datetime) -> DataFr
                     .alias("bad_line_no")))
 
 
-def checkout_shop(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet:
-    """Whole shop checkout, equal to running the requests one at a time."""
+def checkout_shop(t: Tables, log: RequestLog, as_of: datetime,
+                  policy: str = "each_lot") -> ChangeSet:
+    """Whole shop checkout, equal to running the requests one at a time.
+
+    ``policy`` 'each_lot' (the back office's behaviour) takes each line's full quantity
+    from every matching lot; 'fefo' takes it once, first from the lots carrying the line's
+    own expiry date, then first-expiring from the unexpired lots, and conserves stock.
+    """
+    if policy not in ("each_lot", "fefo"):
+        raise ValueError(f"unknown policy {policy!r}")
     reqs, lines = _staff_lines(t, log, as_of)
     reqs = materialize(reqs.drop("items", "body"))
     lines = materialize(lines)
@@ -422,9 +434,15 @@ def checkout_shop(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet:
     d_u = candidates.groupBy("product_id", "shop_id").agg(F.sum("quantity").alias("_d_u"))
     d_e = (candidates.filter(F.col("expiry_class").isNotNull())
            .groupBy("product_id", "shop_id", "expiry_class").agg(F.sum("quantity").alias("_d_e")))
-    worst = (F.col("sum_u") - F.col("n_u") * F.coalesce("_d_u", F.lit(0))
-             + F.when(F.col("expiry_class").isNotNull(),
-                      F.col("sum_e") - F.col("n_e") * F.coalesce("_d_e", F.lit(0))).otherwise(0))
+    if policy == "each_lot":
+        worst = (F.col("sum_u") - F.col("n_u") * F.coalesce("_d_u", F.lit(0))
+                 + F.when(F.col("expiry_class").isNotNull(),
+                          F.col("sum_e") - F.col("n_e") * F.coalesce("_d_e", F.lit(0)))
+                 .otherwise(0))
+    else:
+        # Each line removes at most its quantity from the lots another line can see.
+        worst = (F.col("sum_u") + F.when(F.col("expiry_class").isNotNull(), F.col("sum_e"))
+                 .otherwise(0) - F.coalesce("_d_u", F.lit(0)))
     tight = (checked.join(d_u, ["product_id", "shop_id"], "left")
              .join(d_e, ["product_id", "shop_id", "expiry_class"], "left")
              .filter(F.col("quantity") > worst))
@@ -437,10 +455,11 @@ def checkout_shop(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet:
                .select("request_id").distinct())
     replay_in = lines.join(touched, "request_id", "left_semi").select(
         "request_id", "received_at", "shop_id", "line_no", "static_fail", "contended",
-        "product_id", "expiry_class", "quantity", "sum_u", "n_u", "sum_e", "n_e")
+        "product_id", "expiry_class", "quantity", "sum_u", "n_u", "sum_e", "n_e", "pos_e")
     replayed = (replay_in.repartition("shop_id")
                 .sortWithinPartitions("shop_id", *LINE_ORDER)
-                .mapInPandas(admission.replay_shop_checkout, admission.SHOP_REPLAY_SCHEMA))
+                .mapInPandas(functools.partial(admission.replay_shop_checkout, policy=policy),
+                             admission.SHOP_REPLAY_SCHEMA))
     decided = (reqs.join(first_static, "request_id", "left")
                .join(replayed.withColumnRenamed("reason", "_r_reason")
                      .withColumn("_replayed", F.lit(True)), "request_id", "left"))
@@ -474,7 +493,8 @@ def checkout_shop(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet:
         "quantity", "price", F.col("line_total").alias("total_price"), "category_id",
         F.col("user_id").alias("created_by"), F.col("received_at").alias("created_at")),
         "order_line")
-    lots = deduct_shop_rule(t, acc_lines, as_of)
+    lots = (deduct_shop_rule(t, acc_lines, as_of) if policy == "each_lot"
+            else deduct_shop_fefo(t, acc_lines, as_of))
     result = (decided.join(orders.select("request_id", "order_id", "code", "total_out", "tax_out"),
                            "request_id", "left")
               .select("request_id", F.col("reason").isNull().alias("accepted"), "reason",
@@ -508,6 +528,49 @@ def deduct_shop_rule(t: Tables, demands: DataFrame, as_of: datetime) -> DataFram
     return lots.withColumn("quantity", F.col("quantity") - minus).select(*t.stock_lot.columns)
 
 
+def deduct_shop_fefo(t: Tables, lines: DataFrame, as_of: datetime) -> DataFrame:
+    """Take each accepted line (request order) once from the shop's positive lots of its
+    product: first the lots dated with the line's own (expired or today) expiry, then the
+    unexpired lots first-expiring first, undated last. Both pools are running-total
+    interval joins, so no key is handled by one task.
+    """
+    keys = ["product_id", "shop_id"]
+    sell = sellable_expiry("expiry_date", as_of)
+    positive = t.stock_lot.filter(F.col("quantity") > 0).select(
+        F.col("id").alias("lot_id"), *keys, "quantity", "expiry_date")
+    demand = materialize(lines.select(
+        "request_id", "line_no", "received_at", *keys, "quantity",
+        F.when(F.col("expiry_date").isNotNull() & ~sell, F.col("expiry_date"))
+        .alias("expiry_class")))
+    # Pool 1: lots with the line's own expiry date outside the unexpired range.
+    ekeys = [*keys, "expiry_class"]
+    e_lots = running_total(positive.filter(~sell).withColumnRenamed("expiry_date", "expiry_class"),
+                           ekeys, ["lot_id"], "quantity", F.lit(0))
+    e_need = running_total(demand.filter(F.col("expiry_class").isNotNull()), ekeys, LINE_ORDER,
+                           "quantity", hour_bucket())
+    from_e = overlap_join(e_need.select(*ekeys, "request_id", "line_no", "lo", "hi"),
+                          e_lots.select(*ekeys, "lot_id", "lo", "hi"), ekeys,
+                          ["request_id", "line_no"], ["lot_id"])
+    taken_e = from_e.groupBy("request_id", "line_no").agg(F.sum("amount").alias("_from_e"))
+    # Pool 2: what is left of each line, from the unexpired lots in FEFO order.
+    rest = (demand.join(taken_e, ["request_id", "line_no"], "left")
+            .withColumn("quantity", F.col("quantity") - F.coalesce("_from_e", F.lit(0)))
+            .filter(F.col("quantity") > 0))
+    u_need = running_total(rest, keys, LINE_ORDER, "quantity", hour_bucket())
+    expiry = F.coalesce(F.col("expiry_date"), date_lit(datetime.fromisoformat(NEVER).date()))
+    u_lots = running_total(positive.filter(sell), keys,
+                           [F.col("expiry_date").asc_nulls_last(), F.col("lot_id")],
+                           "quantity", expiry)
+    from_u = overlap_join(u_need.select(*keys, "request_id", "line_no", "lo", "hi"),
+                          u_lots.select(*keys, "lot_id", "lo", "hi"), keys,
+                          ["request_id", "line_no"], ["lot_id"])
+    taken = (from_e.select("lot_id", "amount").unionByName(from_u.select("lot_id", "amount"))
+             .groupBy("lot_id").agg(F.sum("amount").alias("_minus")))
+    return (t.stock_lot.join(taken, t.stock_lot.id == taken.lot_id, "left")
+            .withColumn("quantity", F.col("quantity") - F.coalesce("_minus", F.lit(0)))
+            .select(*t.stock_lot.columns))
+
+
 # Write-off ---------------------------------------------------------------------------------
 
 def _writeoff_lots(t: Tables, as_of: datetime) -> DataFrame:
@@ -523,8 +586,9 @@ def deduct_writeoffs(t: Tables, accepted: DataFrame, as_of: datetime) -> DataFra
     first D_m is an overlap join of the unit interval [l-1, l) with the demand intervals.
     """
     keys = ["product_id", "warehouse_id"]
-    demand = running_total(accepted.select("request_id", "received_at", *keys, "quantity"), keys,
-                           ORDER, "quantity", hour_bucket())
+    demand = running_total(
+        materialize(accepted.select("request_id", "received_at", *keys, "quantity")), keys,
+        ORDER, "quantity", hour_bucket())
     totals = demand.groupBy(*keys).agg(F.max("hi").alias("_total"))
     lots = _writeoff_lots(t, as_of)
     units = lots.select(*keys, "lot_id", (F.col("quantity") - 1).alias("lo"),
@@ -541,8 +605,9 @@ def deduct_writeoffs(t: Tables, accepted: DataFrame, as_of: datetime) -> DataFra
 def deduct_writeoffs_fefo(t: Tables, accepted: DataFrame, as_of: datetime) -> DataFrame:
     """Apply accepted write-offs once each, to eligible lots first-expiring first."""
     keys = ["product_id", "warehouse_id"]
-    demand = running_total(accepted.select("request_id", "received_at", *keys, "quantity"), keys,
-                           ORDER, "quantity", hour_bucket())
+    demand = running_total(
+        materialize(accepted.select("request_id", "received_at", *keys, "quantity")), keys,
+        ORDER, "quantity", hour_bucket())
     lots = (t.stock_lot.filter((F.col("quantity") > 0) & writeoff_expiry("expiry_date", as_of))
             .select(F.col("id").alias("lot_id"), *keys, "quantity", "expiry_date"))
     expiry = F.coalesce(F.col("expiry_date"), date_lit(datetime.fromisoformat(NEVER).date()))
