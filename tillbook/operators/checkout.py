@@ -279,7 +279,7 @@ def checkout_warehouse(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet
     replay_lines = replayed.select("request_id", "line_no", F.col("kept").alias("_r_kept"))
     replay_orders = replayed.groupBy("request_id").agg(
         F.first("accepted").alias("_r_accepted"), F.first("reason").alias("_r_reason"))
-    # Kept lines: static checks, and the replay's verdict on contended keys.
+    # Kept lines: static checks, and the replay's decision on contended keys.
     lines_kept = (live.join(replay_lines, ["request_id", "line_no"], "left")
                   .withColumn("kept", F.when(F.col("contended"), F.coalesce("_r_kept", F.lit(False)))
                               .otherwise(F.lit(True))))
