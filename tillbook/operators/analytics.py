@@ -212,3 +212,21 @@ def product_demand_forecast(t: Tables, as_of: datetime, history_weeks: int = 8,
             .join(history, ["shop_id", "product_id", "weekday"], "left")
             .select("shop_id", "product_id", "forecast_date",
                     F.coalesce("mean_units", F.lit(0.0)).alias("forecast_units")))
+
+
+# Forecast of 2026-06-30 12:00 with 8 history weeks and a 14-day horizon.
+DEMAND_FORECAST_SQL = """
+WITH h AS (SELECT o.shop_id, l.product_id, o.created_at::DATE AS d, l.quantity
+           FROM order_line l JOIN shop_order o ON o.id = l.order_id
+           WHERE o.status IS NOT NULL AND l.quantity > 0
+             AND o.created_at >= TIMESTAMP '2026-05-05 00:00:00'
+             AND o.created_at < TIMESTAMP '2026-06-30 00:00:00'),
+m AS (SELECT shop_id, product_id, dayofweek(d) AS wd, sum(quantity) / 8.0 AS mean
+      FROM h GROUP BY ALL),
+p AS (SELECT DISTINCT shop_id, product_id FROM h),
+days AS (SELECT (DATE '2026-06-30' + to_days(i::INTEGER))::DATE AS fd FROM range(1, 15) t(i))
+SELECT p.shop_id, p.product_id, days.fd AS forecast_date,
+       coalesce(m.mean, 0.0)::DOUBLE AS forecast_units
+FROM p CROSS JOIN days
+LEFT JOIN m ON m.shop_id = p.shop_id AND m.product_id = p.product_id AND m.wd = dayofweek(days.fd)
+"""
