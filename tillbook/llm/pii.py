@@ -17,19 +17,20 @@ from tillbook.session import materialize
 
 _MALE = "Mr|Herr|Herrn|Monsieur|Señor|Sr|господин"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Señorita|Sra|госпожа"
-_TITLED = r"(?<=(?<!\p{{L}})(?:{0})\.? )"
+# The look ahead comes first: it is cheap, and most places fail it.
+_TITLED = r"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{0})\.? )"
 _NAME = r"\p{Lu}[\p{Ll}\p{M}]+(?:-\p{Lu}[\p{Ll}\p{M}]+)?"
 
 # What is found, in the order in which it is replaced.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-    "card": r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|(?<=\+\d{1,3}[ .-]?)\d{2,4}[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
-    "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
+    "card": r"(?=\d)(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
+    "phone": r"(?=[+(\d])(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|(?<=\+\d{1,3}[ .-]?)\d{2,4}[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
+    "ssn": r"(?=\d)(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "given_m": _TITLED.format(_MALE) + _NAME + rf"(?= {_NAME})",
     "given_f": _TITLED.format(_FEMALE) + _NAME + rf"(?= {_NAME})",
-    "surname": rf"(?<=(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? (?:\p{{Lu}}[\p{{L}}\p{{M}}-]{{1,30}} )?){_NAME}(?! {_NAME})",
+    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? (?:\p{{Lu}}[\p{{L}}\p{{M}}-]{{1,30}} )?){_NAME}(?! {_NAME})",
 }
 # Every text with something to replace has one of these.
 HINT = rf"[0-9@]|(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}"

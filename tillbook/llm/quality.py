@@ -31,11 +31,11 @@ MOST_REPEATED_PERCENT = 20
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FEATURES = ("x0", "x1", "x2", "x3", "x4")
 # Share of a group whose spread is made smallest, steps towards it, and the squared distance
-# beyond which a document is an outlier (chi-squared with five degrees of freedom has
-# 99.9999 % of its mass below 35; the rest allows for tails that are not normal).
+# beyond which a document is an outlier. Sound texts have long tails: one repeated line in a
+# group without any is far from normal, but no junk. Twenty standard deviations spare them.
 CORE_SHARE = 0.75
 CORE_STEPS = 4
-MOST_DISTANCE = 60.0
+MOST_DISTANCE = 400.0
 # Weight, in documents, of the whole collection's spread within each group's.
 PRIOR_DOCS = 200
 # Smallest standard deviation of each feature, so that a constant one does not divide by zero.
