@@ -22,7 +22,7 @@ NOT_ALPHANUMERIC = np.array([b < 0x80 and not chr(b).isalnum() for b in range(25
 
 LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], dtype=np.uint8)
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
