@@ -59,15 +59,16 @@ def training_mix(docs: DataFrame, schedule: DataFrame, sizes: DataFrame | None =
         sizes = docs.groupBy("source").agg(F.sum(size_col).alias("source_size"))
     targets = source_targets(sizes, schedule)
     order = F.xxhash64(F.col(id_col))
-    placed = docs.withColumns({"mix_order": order, "mix_part": F.shiftrightunsigned(order, 64 - _HASH_BITS)})
+    # The join and the running sums below share these keys, so documents are shuffled once.
+    placed = docs.withColumns({"mix_order": order, "mix_part": F.shiftrightunsigned(order, 64 - _HASH_BITS),
+                               "mix_source": _line_key(F.col("source"))})
     # Words before each part of a source's line; parts keep a large source from one task.
-    line = Window.partitionBy("source").orderBy("mix_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (placed.groupBy("source", "mix_part").agg(F.sum(size_col).alias("words"))
+    line = Window.partitionBy("mix_source").orderBy("mix_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (placed.groupBy("mix_source", "mix_part").agg(F.sum(size_col).alias("words"))
              .withColumn("words_before", F.coalesce(F.sum("words").over(line), F.lit(0))).drop("words")
-             .join(targets.withColumnRenamed("source", "target_source"), F.col("source").eqNullSafe(F.col("target_source")))
-             .drop("target_source").withColumnsRenamed({"source": "part_source", "mix_part": "part"}))
-    joined = placed.join(parts, F.col("source").eqNullSafe(F.col("part_source")) & (F.col("mix_part") == F.col("part")))
-    within = Window.partitionBy("source", "mix_part").orderBy("mix_order", id_col, size_col)
+             .join(targets.withColumn("mix_source", _line_key(F.col("source"))).drop("source"), "mix_source"))
+    joined = placed.join(parts, ["mix_source", "mix_part"])
+    within = Window.partitionBy("mix_source", "mix_part").orderBy("mix_order", id_col, size_col)
     size = F.col(size_col)
     middle = F.col("words_before") + F.sum(size).over(within.rowsBetween(Window.unboundedPreceding, 0)) - size / 2
     epochs = F.transform(F.sequence(F.lit(0), F.lit(MOST_EPOCHS - 1)), lambda e: e * F.col("source_size") + F.col("middle"))
@@ -75,10 +76,15 @@ def training_mix(docs: DataFrame, schedule: DataFrame, sizes: DataFrame | None =
     return (joined.withColumn("middle", middle).withColumn("places", taken)
             .withColumn("positions", F.transform("places", lambda place: _time(place / F.col("target"))))
             .withColumn("copies", F.size("places").cast("long")).withColumn("taken", F.col("copies") * size)
-            .drop("mix_order", "mix_part", "part_source", "part", "words_before", "middle", "places",
+            .drop("mix_order", "mix_part", "mix_source", "words_before", "middle", "places",
                   "start_weight", "end_weight"))
 
 
+def _line_key(source: Column) -> Column:
+    """A source as a key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+
+
 def _time(share: Column) -> Column:
     """When a source with a straight-line weight has used up this share of its demand."""
     start, end = F.col("start_weight"), F.col("end_weight")
