@@ -32,14 +32,14 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 FEATURES = ("x0", "x1", "x2", "x3", "x4")
 # Share of a group whose spread is made smallest, steps towards it, and the squared distance
 # beyond which a document is an outlier. Sound texts have long tails: one repeated line in a
-# group without any is far from normal, but no junk. Twenty standard deviations spare them.
-CORE_SHARE = 0.75
+# group without any is far from normal, but no junk. Ten standard deviations spare them.
+CORE_SHARE = 0.5
 CORE_STEPS = 4
-MOST_DISTANCE = 400.0
+MOST_DISTANCE = 100.0
 # Weight, in documents, of the whole collection's spread within each group's.
 PRIOR_DOCS = 200
 # Smallest standard deviation of each feature, so that a constant one does not divide by zero.
-LEAST_SPREAD = (0.5, 0.1, 0.04, 0.1, 0.1)
+LEAST_SPREAD = (0.5, 0.1, 0.05, 0.2, 0.2)
 
 _SYMBOL_BYTE = np.isin(np.arange(256), [ord(c) for c in SYMBOLS])
 
@@ -114,7 +114,7 @@ def judge(statistics: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -
     """Add base_failed, distance and kept to the statistics; every row stays.
 
     Documents that pass the basic rules are compared with their language and source: each
-    group's centre and spread are those of the three quarters of its documents that lie closest
+    group's centre and spread are those of the half of its documents that lie closest
     together (minimum covariance determinant, by repeated concentration steps), and a squared
     Mahalanobis distance above ``MOST_DISTANCE`` rejects. Null languages and sources form
     groups of their own; in small groups the spread of the whole collection prevails.
