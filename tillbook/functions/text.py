@@ -77,6 +77,11 @@ def is_blank_id(col: Column | str) -> Column:
     return c.isNull() | (c == F.lit(0))
 
 
+def empty_to_null(col: str) -> Column:
+    """NULL for empty text; any other text stays, "0" included."""
+    return F.nullif(F.col(col), F.lit(""))
+
+
 def blank_to_null(col: Column | str) -> Column:
     """NULL for NULL, empty text or numeric zero; the value otherwise."""
     c = F.col(col) if isinstance(col, str) else col

@@ -24,6 +24,7 @@ from tillbook.operators import (
     reports,
     stock,
 )
+from tillbook.operators.changes import ChangeSet
 from tillbook.plans import replay
 from tillbook.schemas import STORED_TABLES
 from tillbook.session import checkpoint_location
@@ -420,17 +421,30 @@ def deduct_each_lot(spark: SparkSession, location: str) -> DataFrame:
 
 def checkout_warehouse(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
-    return checkout.checkout_warehouse(t, _log(t), REPORT_CLOCK).result
+    return _published(spark, location, checkout.checkout_warehouse(t, _log(t), REPORT_CLOCK))
 
 
 def checkout_shop(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
-    return checkout.checkout_shop(t, _log(t), REPORT_CLOCK).result
+    return _published(spark, location, checkout.checkout_shop(t, _log(t), REPORT_CLOCK))
 
 
 def stock_out(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
-    return checkout.stock_out(t, _log(t), REPORT_CLOCK).result
+    return _published(spark, location, checkout.stock_out(t, _log(t), REPORT_CLOCK))
+
+
+def _published(spark: SparkSession, location: str, changes: ChangeSet) -> DataFrame:
+    """Publish everything a batch changed as one version; return the batch's report.
+
+    Orders, lines, stock, logs and rejects appear together or not at all; new rows are
+    added to the tables at ``location`` without rewriting those.
+    """
+    appended = {**changes.appended, "rejects": changes.rejects}
+    changed = {name: df for name, df in changes.changed.items() if name not in appended}
+    base = {name: [f"{location.rstrip('/')}/{name}.parquet"] for name in STORED_TABLES if name not in changed}
+    publish.write_tables(spark, _scratch(spark, "published"), changed, base, appended)
+    return changes.result
 
 
 # Sinks -------------------------------------------------------------------------------------

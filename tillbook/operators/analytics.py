@@ -119,20 +119,22 @@ FROM shop_order o LEFT JOIN (SELECT order_id, count(*) AS n, sum(total_price) AS
 
 
 def approx_top_products(t: Tables, k: int = 20) -> DataFrame:
-    """Products with the most units sold (positive quantities, any status).
+    """Heavy hitters: products with more than a k-th of all units sold (positive quantities,
+    any status), so fewer than k of them.
 
-    The product dimension is bounded, so per-product sums with map-side partial
-    aggregation cost one small shuffle and give exact units, well inside the allowed error;
-    the top-k is a TakeOrderedAndProject over the per-product sums.
+    Per-product sums are added up before the shuffle and give exact units; the total is
+    one row.
     """
-    return (t.order_line.filter(F.col("quantity") > 0)
-            .groupBy("product_id").agg(F.sum("quantity").cast("long").alias("est_units"))
-            .orderBy(F.col("est_units").desc(), F.col("product_id")).limit(k))
+    sold = t.order_line.filter(F.col("quantity") > 0)
+    total = sold.agg(F.sum("quantity").alias("total"))
+    return (sold.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("est_units"))
+            .crossJoin(F.broadcast(total)).filter(F.col("est_units") * k > F.col("total")).drop("total"))
 
 
 TOP_PRODUCTS_ALL_LINES_SQL = """
 SELECT product_id, sum(quantity)::BIGINT AS est_units FROM order_line WHERE quantity > 0
-GROUP BY product_id ORDER BY est_units DESC, product_id LIMIT 20
+GROUP BY product_id
+HAVING sum(quantity) * 20 > (SELECT sum(quantity) FROM order_line WHERE quantity > 0)
 """
 
 
@@ -160,10 +162,11 @@ def request_latency_report(t: Tables, late_seconds: int = 3600) -> DataFrame:
                    .groupBy("request_id", "kind", "sent_at", "received_at")
                    .agg(F.count(F.lit(1)).alias("copies")))
     delay = F.timestamp_diff("SECOND", F.col("sent_at"), F.col("received_at"))
-    return (per_request.withColumn("delay", delay)
+    late = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("received_at")) > late_seconds * 1_000_000
+    return (per_request.withColumn("delay", delay).withColumn("late", late)
             .groupBy("kind", F.to_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
-                 F.sum(F.when(F.col("delay") > late_seconds, 1).otherwise(0)).cast("long")
+                 F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("long")
                  .alias("late_requests"),
                  F.max("delay").cast("long").alias("max_delay_seconds"),
                  F.sum(F.when(F.col("copies") > 1, 1).otherwise(0)).cast("long")
@@ -172,11 +175,11 @@ def request_latency_report(t: Tables, late_seconds: int = 3600) -> DataFrame:
 
 REQUEST_LATENCY_SQL = """
 WITH r AS (SELECT request_id, kind, sent_at, received_at, count(*) AS copies,
-                  (epoch_us(received_at) - epoch_us(sent_at)) // 1000000 AS delay
+                  epoch_us(received_at) - epoch_us(sent_at) AS delay
            FROM api_request GROUP BY request_id, kind, sent_at, received_at)
 SELECT kind, received_at::DATE AS day, count(*)::BIGINT AS requests,
-       count(*) FILTER (WHERE delay > 3600)::BIGINT AS late_requests,
-       max(delay)::BIGINT AS max_delay_seconds,
+       count(*) FILTER (WHERE delay > 3600000000)::BIGINT AS late_requests,
+       (max(delay) // 1000000)::BIGINT AS max_delay_seconds,
        count(*) FILTER (WHERE copies > 1)::BIGINT AS redelivered
 FROM r GROUP BY 1, 2
 """

@@ -225,10 +225,12 @@ def _warehouse_header_reason() -> Column:
 def _screened_lines(t: Tables, log: RequestLog, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     """(requests with header reason, lines with static_ok and snapshot stock)."""
     reqs = log.kind("checkout").withColumn("header_reason", _warehouse_header_reason())
-    lines = checkout_lines(log).join(
+    own_expiry = log.items("checkout").select("request_id", "line_no", F.col("expiry_date").alias("item_expiry"))
+    lines = checkout_lines(log).join(own_expiry, ["request_id", "line_no"]).join(
         reqs.select("request_id", "header_reason", "total"), "request_id")
     lines = lines.join(warehouse_stock(t, as_of), WH_KEY, "left")
-    static_ok = (F.col("_lot").isNotNull() & F.col("price").isNotNull() & (F.col("price") > 0))
+    static_ok = (F.col("_lot").isNotNull() & F.col("price").isNotNull() & (F.col("price") > 0)
+                 & (F.col("item_expiry").isNull() | (F.col("item_expiry").cast("timestamp_ntz") >= F.lit(as_of))))
     lines = (lines.withColumn("static_ok", F.coalesce(static_ok, F.lit(False)))
              .withColumn("avail0", F.coalesce("avail0", F.lit(0)))
              .withColumn("pos0", F.coalesce("pos0", F.lit(0))))
@@ -236,7 +238,10 @@ def _screened_lines(t: Tables, log: RequestLog, as_of: datetime) -> tuple[DataFr
 
 
 def screen_order_items(t: Tables, log: RequestLog, as_of: datetime) -> DataFrame:
-    """Lenient screening of each checkout against the unchanged lot snapshot."""
+    """Lenient screening of each checkout against the unchanged lot snapshot.
+
+    A request without items has one row, with line_no NULL.
+    """
     reqs, lines = _screened_lines(t, log, as_of)
     lines = lines.withColumn(
         "line_ok", F.col("static_ok")
@@ -246,9 +251,9 @@ def screen_order_items(t: Tables, log: RequestLog, as_of: datetime) -> DataFrame
                         F.when(F.coalesce(F.col("_any"), F.lit(0)) == 0, F.lit("no_valid_items")))
     per_req = reqs.join(any_ok, "request_id", "left").select(
         "request_id", reason.alias("request_reason"))
-    return (lines.select("request_id", "line_no", "line_ok").join(per_req, "request_id")
+    return (per_req.join(lines.select("request_id", "line_no", "line_ok"), "request_id", "left")
             .select("request_id", "line_no",
-                    (F.col("line_ok") & F.col("request_reason").isNull()).alias("kept"),
+                    (F.coalesce("line_ok", F.lit(False)) & F.col("request_reason").isNull()).alias("kept"),
                     "request_reason"))
 
 
@@ -782,16 +787,17 @@ hr AS (SELECT request_id,
        FROM r),
 ln AS (SELECT l.request_id, l.line_no,
               st.product_id IS NOT NULL AND coalesce(l.price > 0, FALSE)
-              AND NOT coalesce(l.quantity > st.avail0, FALSE) AS ok
+              AND NOT coalesce(l.quantity > st.avail0, FALSE)
+              AND coalesce(l.expiry_date >= DATE '2026-07-01', TRUE) AS ok
        FROM l LEFT JOIN st ON st.product_id = l.product_id AND st.shop_id = l.shop_id
                           AND st.warehouse_id = l.warehouse_id),
 rr AS (SELECT hr.request_id,
               coalesce(hr.reason, CASE WHEN NOT coalesce(bool_or(ln.ok), FALSE)
                                        THEN 'no_valid_items' END) AS request_reason
        FROM hr LEFT JOIN ln ON ln.request_id = hr.request_id GROUP BY hr.request_id, hr.reason)
-SELECT ln.request_id, ln.line_no::INTEGER AS line_no, ln.ok AND rr.request_reason IS NULL AS kept,
-       rr.request_reason
-FROM ln JOIN rr ON rr.request_id = ln.request_id
+SELECT rr.request_id, ln.line_no::INTEGER AS line_no,
+       coalesce(ln.ok, FALSE) AND rr.request_reason IS NULL AS kept, rr.request_reason
+FROM rr LEFT JOIN ln ON rr.request_id = ln.request_id
 """
 
 VALIDATE_STAFF_ORDERS_SQL = """

@@ -15,7 +15,7 @@ from tillbook.functions.region import (
     SOUTH_PROVINCES,
     classify_region,
 )
-from tillbook.functions.text import blank_to_null, is_blank, is_blank_id
+from tillbook.functions.text import blank_to_null, empty_to_null, is_blank, is_blank_id
 from tillbook.functions.values import STAFF_ROLE
 from tillbook.operators.changes import (
     ChangeSet,
@@ -36,9 +36,9 @@ DEFAULT_SHOP_STATUS = "active"
 CODE_TRIES = 5
 CODE_LOW = 10_000_000_000
 CODE_SPAN = 90_000_000_000 // CODE_TRIES
-# Multiplier and offset of the affine permutation that spreads ranks over a try's range;
+# Multiplier and offset of the affine permutation that spreads request ids over a try's range;
 # the multiplier shares no factor with CODE_SPAN (2^10 * 3^2 * 5^9).
-CODE_MULTIPLIER = 7919 * 104729
+CODE_MULTIPLIER = 7919 * 7927
 CODE_OFFSET = 1_234_567_891
 
 
@@ -174,22 +174,22 @@ def load_customers(t: Tables, log: RequestLog) -> ChangeSet:
 def assign_product_codes(t: Tables, requests: DataFrame) -> DataFrame:
     """(request_id, code, reason): an unused 11-digit code per request, or 'no_code'.
 
-    Candidate i of the request ranked r (1-based, in request order) lies in the i-th of
-    five disjoint ranges and is an affine permutation of r there, so two requests of one
-    batch never share a candidate and only stored codes can be taken. Each request's
-    five candidates are anti-joined with the stored codes and the first free one is kept.
+    Candidate i of a request lies in the i-th of five disjoint ranges and is an affine
+    permutation of its request_id there. Two requests never share a candidate, in one batch
+    or in different ones (as long as their ids are less than a range apart), so codes last as
+    long as ids do, and every job gives a request the same code. Each request's five
+    candidates are anti-joined with the stored codes and the first free one is kept.
     """
-    ranked = new_ids(requests.select("request_id", "received_at"), t.spark.range(0)
-                     .select(F.lit(0).cast("long").alias("id")), "id", "_seq")
+    asked = requests.select("request_id")
     tries = F.sequence(F.lit(0), F.lit(CODE_TRIES - 1))
-    cands = ranked.select("request_id", F.explode(tries).alias("_try"), "_seq")
-    spread = F.pmod(F.col("_seq") * F.lit(CODE_MULTIPLIER) + F.lit(CODE_OFFSET),
+    cands = asked.select("request_id", F.explode(tries).alias("_try"))
+    spread = F.pmod(F.pmod("request_id", F.lit(CODE_SPAN)) * F.lit(CODE_MULTIPLIER) + F.lit(CODE_OFFSET),
                     F.lit(CODE_SPAN))
     cands = cands.withColumn(
         "code", (F.lit(CODE_LOW) + F.col("_try") * F.lit(CODE_SPAN) + spread).cast("string"))
     free = cands.join(t.product.select("code").distinct(), "code", "left_anti")
     first_free = free.groupBy("request_id").agg(F.min_by("code", "_try").alias("code"))
-    return (ranked.select("request_id").join(first_free, "request_id", "left")
+    return (asked.join(first_free, "request_id", "left")
             .select("request_id", "code",
                     F.when(F.col("code").isNull(), F.lit("no_code")).alias("reason")))
 
@@ -207,9 +207,9 @@ def load_products(t: Tables, log: RequestLog) -> ChangeSet:
     ok = new_ids(ok, t.product_image, "id", "image_id")
     products = _as_table(ok.select(
         F.col("product_id").alias("id"), "code", "name",
-        blank_to_null("description").alias("description"), "price",
+        empty_to_null("description").alias("description"), "price",
         blank_to_null("sale_price").cast(MONEY).alias("sale_price"),
-        blank_to_null("weight").cast(WEIGHT).alias("weight"), blank_to_null("unit").alias("unit"),
+        blank_to_null("weight").cast(WEIGHT).alias("weight"), empty_to_null("unit").alias("unit"),
         F.col("user_id").alias("created_by"), F.col("user_id").alias("updated_by"),
         F.col("received_at").alias("created_at")), "product")
     images = _as_table(ok.select(F.col("image_id").alias("id"), F.lit(None).alias("name"),
@@ -238,9 +238,9 @@ def update_products(t: Tables, log: RequestLog) -> ChangeSet:
         (F.col("_prod").isNull(), "unknown_product")]))
     checked = checked.select(
         "request_id", "received_at", "product_id", "reason", "name", "price",
-        blank_to_null("description").alias("description"),
+        empty_to_null("description").alias("description"),
         blank_to_null("sale_price").cast(MONEY).alias("sale_price"),
-        blank_to_null("weight").cast(WEIGHT).alias("weight"), blank_to_null("unit").alias("unit"),
+        blank_to_null("weight").cast(WEIGHT).alias("weight"), empty_to_null("unit").alias("unit"),
         F.col("user_id").alias("updated_by"))
     values = ["name", "price", "description", "sale_price", "weight", "unit", "updated_by"]
     winners = last_wins(checked.filter(F.col("reason").isNull()), ["product_id"], values)
@@ -588,7 +588,7 @@ SELECT request_id, id AS product_id, reason IS NULL AS accepted, reason FROM (
 _CODE_CANDIDATES_SQL = """
 cand AS (SELECT r.request_id, t.i AS try,
                 (""" + str(CODE_LOW) + """ + t.i * """ + str(CODE_SPAN) + """
-                 + (r.seq * """ + str(CODE_MULTIPLIER) + """ + """ + str(CODE_OFFSET) + """)
+                 + ((r.request_id % """ + str(CODE_SPAN) + """) * """ + str(CODE_MULTIPLIER) + """ + """ + str(CODE_OFFSET) + """)
                    % """ + str(CODE_SPAN) + """)::VARCHAR AS code
          FROM ranked r, range(""" + str(CODE_TRIES) + """) t(i)),
 free AS (SELECT request_id, arg_min(code, try) AS code FROM cand
@@ -596,8 +596,7 @@ free AS (SELECT request_id, arg_min(code, try) AS code FROM cand
          GROUP BY request_id)"""
 
 ASSIGN_PRODUCT_CODES_SQL = """
-WITH ranked AS (SELECT request_id, row_number() OVER (ORDER BY received_at, request_id) AS seq
-                FROM (""" + duckdb_kind_sql("product_new") + """)),
+WITH ranked AS (SELECT request_id FROM (""" + duckdb_kind_sql("product_new") + """)),
 """ + _CODE_CANDIDATES_SQL + """
 SELECT r.request_id, f.code, CASE WHEN f.code IS NULL THEN 'no_code' END AS reason
 FROM ranked r LEFT JOIN free f ON f.request_id = r.request_id
@@ -607,8 +606,7 @@ LOAD_PRODUCTS_SQL = """
 WITH req AS (""" + duckdb_kind_sql("product_new") + """),
 c AS (SELECT *, CASE WHEN name IS NULL OR name = '' OR coalesce(price, 0) = 0
                           OR image IS NULL OR image = '' THEN 'missing_field' END AS r0 FROM req),
-ranked AS (SELECT request_id, row_number() OVER (ORDER BY received_at, request_id) AS seq
-           FROM c WHERE r0 IS NULL),
+ranked AS (SELECT request_id FROM c WHERE r0 IS NULL),
 """ + _CODE_CANDIDATES_SQL + """,
 d AS (SELECT c.*, coalesce(c.r0, CASE WHEN f.code IS NULL THEN 'no_code' END) AS reason
       FROM c LEFT JOIN free f ON f.request_id = c.request_id)

@@ -25,8 +25,8 @@ INT, MONEY_T, WEIGHT_T, NUM, DATE, STR, ITEMS, INT_LIST = (
     "int", "money", "weight", "num", "date", "str", "items", "int_list")
 
 ITEM_FIELDS = {"product_id": INT, "product_code": STR, "product_name": STR, "quantity": INT,
-               "price": MONEY_T}
-STAFF_ITEM_FIELDS = {**ITEM_FIELDS, "expiry_date": DATE, "category_id": INT}
+               "price": MONEY_T, "expiry_date": DATE}
+STAFF_ITEM_FIELDS = {**ITEM_FIELDS, "category_id": INT}
 RECEIPT_FIELDS = {"product_id": INT, "image_id": INT, "category_id": INT, "warehouse_id": INT,
                   "quantity": INT, "expiry_date": DATE}
 SHOP_FIELDS = {"name": STR, "province": STR, "district": STR, "ward": STR,
@@ -106,9 +106,9 @@ def _typed(raw: Column, kind: str) -> Column:
     if kind == INT:
         return value.try_cast("bigint")
     if kind == MONEY_T:
-        return value.try_cast("decimal(38,6)").cast(MONEY)
+        return value.try_cast("decimal(38,6)").try_cast(MONEY)
     if kind == WEIGHT_T:
-        return value.try_cast("decimal(38,6)").cast(WEIGHT)
+        return value.try_cast("decimal(38,6)").try_cast(WEIGHT)
     if kind == NUM:
         return value.try_cast("decimal(38,6)")
     if kind == DATE:
@@ -164,6 +164,9 @@ def _checks_and_values(kind: str, raw: Column) -> tuple[Column, list[tuple[str,
             check, typed = _int_list(rc)
         else:
             check, typed = _type_ok(rc, ftype), _typed(rc, ftype)
+        if ftype in (ITEMS, INT_LIST):
+            # A value that is no list reads as NULL, like a missing one; only the latter is fine.
+            check = check & (rc.isNotNull() | F.get_json_object("body", f"$.{name}").isNull())
         ok = ok & F.coalesce(check, F.lit(False))
         typed_cols.append((name, typed))
     return ok, typed_cols
