@@ -51,7 +51,8 @@ def training_mix(docs: DataFrame, schedule: DataFrame, sizes: DataFrame | None =
     in training (0 to 1), by inverting the source's cumulative demand, which is the integral
     of its weight. Documents of no words are placed, but take nothing; a source whose words
     are all taken out has no positions. Null is a source like any other. Repeated rows are
-    documents of their own. Columns named like the added ones are replaced.
+    documents of their own. Columns named like the added ones are replaced;
+    names that begin with ``mix_`` are reserved.
     """
     added = ("source_size", "target", "copies", "taken", "positions")
     docs = docs.drop(*added)
@@ -65,19 +66,20 @@ def training_mix(docs: DataFrame, schedule: DataFrame, sizes: DataFrame | None =
     # Words before each part of a source's line; parts keep a large source from one task.
     line = Window.partitionBy("mix_source").orderBy("mix_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (placed.groupBy("mix_source", "mix_part").agg(F.sum(size_col).alias("words"))
-             .withColumn("words_before", F.coalesce(F.sum("words").over(line), F.lit(0))).drop("words")
-             .join(targets.withColumn("mix_source", _line_key(F.col("source"))).drop("source"), "mix_source"))
+             .withColumn("mix_before", F.coalesce(F.sum("words").over(line), F.lit(0))).drop("words")
+             .join(targets.withColumn("mix_source", _line_key(F.col("source"))).drop("source")
+                   .withColumnsRenamed({"start_weight": "mix_start", "end_weight": "mix_end"}), "mix_source"))
     joined = placed.join(parts, ["mix_source", "mix_part"])
     within = Window.partitionBy("mix_source", "mix_part").orderBy("mix_order", id_col, size_col)
     size = F.col(size_col)
-    middle = F.col("words_before") + F.sum(size).over(within.rowsBetween(Window.unboundedPreceding, 0)) - size / 2
-    epochs = F.transform(F.sequence(F.lit(0), F.lit(MOST_EPOCHS - 1)), lambda e: e * F.col("source_size") + F.col("middle"))
+    middle = F.col("mix_before") + F.sum(size).over(within.rowsBetween(Window.unboundedPreceding, 0)) - size / 2
+    epochs = F.transform(F.sequence(F.lit(0), F.lit(MOST_EPOCHS - 1)), lambda e: e * F.col("source_size") + F.col("mix_middle"))
     taken = F.filter(epochs, lambda place: place < F.col("target"))
-    return (joined.withColumn("middle", middle).withColumn("places", taken)
-            .withColumn("positions", F.transform("places", lambda place: _time(place / F.col("target"))))
-            .withColumn("copies", F.size("places").cast("long")).withColumn("taken", F.col("copies") * size)
-            .drop("mix_order", "mix_part", "mix_source", "words_before", "middle", "places",
-                  "start_weight", "end_weight"))
+    return (joined.withColumn("mix_middle", middle).withColumn("mix_places", taken)
+            .withColumn("positions", F.transform("mix_places", lambda place: _time(place / F.col("target"))))
+            .withColumn("copies", F.size("mix_places").cast("long")).withColumn("taken", F.col("copies") * size)
+            .drop("mix_order", "mix_part", "mix_source", "mix_before", "mix_middle", "mix_places",
+                  "mix_start", "mix_end"))
 
 
 def _line_key(source: Column) -> Column:
@@ -87,7 +89,7 @@ def _line_key(source: Column) -> Column:
 
 def _time(share: Column) -> Column:
     """When a source with a straight-line weight has used up this share of its demand."""
-    start, end = F.col("start_weight"), F.col("end_weight")
+    start, end = F.col("mix_start"), F.col("mix_end")
     # Solves start * t + (end - start) * t * t / 2 = share * (start + end) / 2 for t.
     return share * (start + end) / (start + F.sqrt(start * start + (end - start) * (start + end) * share))
 

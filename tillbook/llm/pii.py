@@ -136,28 +136,29 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """``docs`` with stand-ins in the texts and the number of replacements in n_replaced.
 
     The other columns and all rows stay; null and empty texts stay as they are. Texts that
-    hold nothing to replace are passed on unchanged and are not shuffled.
+    hold nothing to replace are passed on unchanged and are not shuffled. A column that is
+    already named n_replaced is replaced; names that begin with ``pii_`` are reserved.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"]
     originals = materialize(find_originals(docs, text_col))
     stand_ins = originals.join(assign_stand_ins(originals, key), ["kind", "value"])
     maps = materialize(stand_ins.groupBy("text_key").agg(F.map_from_entries(F.collect_list(
-        F.struct(F.concat_ws(":", "kind", "value"), "stand_in"))).alias("stand_ins")).withColumnRenamed("text_key", "map_key"))
+        F.struct(F.concat_ws(":", "kind", "value"), "stand_in"))).alias("pii_stand_ins")).withColumnRenamed("text_key", "pii_map_key"))
     hinted = F.coalesce(F.col(text_col).rlike(HINT), F.lit(False))
-    touched = docs.where(hinted).select(*kept, F.xxhash64(text_col).alias("key_of_text")).join(
-        maps, F.col("key_of_text") == F.col("map_key"), "left")
+    touched = docs.where(hinted).select(*kept, F.xxhash64(text_col).alias("pii_text_key")).join(
+        maps, F.col("pii_text_key") == F.col("pii_map_key"), "left")
     changed = touched.withColumn("n_replaced", F.lit(0).cast("long"))
     for kind, pattern in PATTERNS.items():
-        found = F.when(F.col("stand_ins").isNotNull(), F.regexp_extract_all(text_col, F.lit(pattern), F.lit(0)))
-        changed = changed.withColumn("found", found).withColumns({
-            text_col: F.when(F.size("found") > 0, _replaced(F.col(text_col), kind, pattern)).otherwise(F.col(text_col)),
-            "n_replaced": F.col("n_replaced") + F.greatest(F.coalesce(F.size("found"), F.lit(0)), F.lit(0))})
+        found = F.when(F.col("pii_stand_ins").isNotNull(), F.regexp_extract_all(text_col, F.lit(pattern), F.lit(0)))
+        changed = changed.withColumn("pii_found", found).withColumns({
+            text_col: F.when(F.size("pii_found") > 0, _replaced(F.col(text_col), kind, pattern)).otherwise(F.col(text_col)),
+            "n_replaced": F.col("n_replaced") + F.greatest(F.coalesce(F.size("pii_found"), F.lit(0)), F.lit(0))})
     changed = changed.select(*kept, "n_replaced")
     return docs.where(~hinted).select(*kept, F.lit(0).cast("long").alias("n_replaced")).unionByName(changed)
 
 
 def _replaced(text: Column, kind: str, pattern: str) -> Column:
     """The text with each match exchanged; stand-ins of earlier kinds are no originals and stay."""
-    pairs = F.zip_with(F.split(text, pattern, -1), F.col("found"), lambda gap, value: F.concat(gap, F.coalesce(
-        F.try_element_at(F.col("stand_ins"), F.concat(F.lit(kind + ":"), value)), value, F.lit(""))))
+    pairs = F.zip_with(F.split(text, pattern, -1), F.col("pii_found"), lambda gap, value: F.concat(gap, F.coalesce(
+        F.try_element_at(F.col("pii_stand_ins"), F.concat(F.lit(kind + ":"), value)), value, F.lit(""))))
     return F.array_join(pairs, "")
