@@ -33,14 +33,17 @@ def build_session(app_name: str = "tillbook", master: str | None = None,
 def checkpoint_location(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``, else the context's checkpoint dir, else a
-    ``_checkpoints`` folder under ``spark.sql.warehouse.dir`` (the shared warehouse, never
-    a machine-local temporary folder).
+    Read from ``spark.checkpoint.dir``, else the context's checkpoint dir. A session on one
+    machine may leave both unset and gets a ``_checkpoints`` folder in its warehouse; on a
+    cluster that could be a different disk for every executor, so the setting is required.
     """
     location = spark.conf.get("spark.checkpoint.dir", None)
     if not location:
         location = spark.sparkContext.getCheckpointDir()
     if not location:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         location = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return location.rstrip("/")
 
