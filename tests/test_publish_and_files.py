@@ -67,6 +67,19 @@ def test_ingest_images_by_signature_and_size(spark, scratch_dir):
     assert rows["a.JPG"]["url"] != rows["b.png"]["url"]
 
 
+def test_uploaded_files(spark, sf0001):
+    from tillbook import jobs
+    rows = {int(r["path"].split("/")[0]): r for r in jobs.ingest_images(spark, sf0001).collect()}
+    uploads = spark.read.parquet(f"{sf0001}/upload_file.parquet").collect()
+    assert len(rows) == len(uploads)
+    for upload in uploads:
+        content = bytes(upload["content"])
+        image = content.startswith((b"\xff\xd8\xff", b"\x89PNG\r\n\x1a\n"))
+        assert rows[upload["id"]]["accepted"] == (image and len(content) <= MAX_IMAGE_BYTES)
+    urls = [r["url"] for r in rows.values() if r["accepted"]]
+    assert len(set(urls)) == len(urls) > 0
+
+
 def test_quarantine_lists_every_bad_row(spark, odd):
     from tillbook.sources.tables import read_tables
     _, health, quarantine = read_tables(spark, odd)

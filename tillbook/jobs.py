@@ -28,7 +28,7 @@ from tillbook.operators.changes import ChangeSet
 from tillbook.plans import replay
 from tillbook.schemas import STORED_TABLES
 from tillbook.session import checkpoint_location
-from tillbook.sources import publish
+from tillbook.sources import images, publish
 from tillbook.sources import requests as requests_io
 from tillbook.sources import tables as tables_io
 from tillbook.streaming import checkout as checkout_stream
@@ -471,6 +471,14 @@ def write_tables(spark: SparkSession, location: str) -> DataFrame:
     return out
 
 
+def ingest_images(spark: SparkSession, location: str) -> DataFrame:
+    """Check every uploaded file; its path is the upload's id and the name it was sent under."""
+    uploads = spark.read.parquet(f"{location.rstrip('/')}/upload_file.parquet")
+    return images.check_images(uploads.select(
+        F.concat_ws("/", "id", "file_name").alias("path"),
+        F.octet_length("content").cast("long").alias("length"), "content"))
+
+
 def export_json(spark: SparkSession, location: str) -> DataFrame:
     """Export the catalogue (nested image lists) as JSON and read it back."""
     catalog_df = catalog.product_catalog(_tables(spark, location))

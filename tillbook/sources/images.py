@@ -1,7 +1,7 @@
 """Image uploads: keep JPEG and PNG files up to 5 MiB and name them uniquely under uploads/.
 
-Files are read with Spark's ``binaryFile`` source, so a folder of any size is spread over
-the cluster. The type comes from the leading bytes (a renamed file does not pass), the
+Files come from a table, or from a folder through Spark's ``binaryFile`` source, so any number
+of them is spread over the cluster. The type comes from the leading bytes (a renamed file does not pass), the
 size limit is pushed down as a filter on ``length``, and the new name is a content-and-path
 hash that keeps the original extension.
 """
@@ -20,14 +20,17 @@ UPLOAD_PREFIX = "uploads/"
 
 
 def ingest_images(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """A manifest of accepted and refused files.
+    """Check the files of a folder; see ``check_images``."""
+    return check_images(spark.read.format("binaryFile")
+                        .option("recursiveFileLookup", str(recursive).lower()).load(folder))
+
+
+def check_images(files: DataFrame) -> DataFrame:
+    """A manifest of accepted and refused files, from rows (path, length, content).
 
     Columns: path, length, kind ('jpeg', 'png' or NULL), accepted, reason ('too_large',
     'not_image'), url (uploads/<hash>.<ext> for accepted files).
     """
-    files = (spark.read.format("binaryFile")
-             .option("recursiveFileLookup", str(recursive).lower())
-             .load(folder))
     ext = F.regexp_extract("path", r"\.([^./]+)$", 1)
     # Oversized files are listed without reading their content (the length filter is
     # pushed into the file source and ``content`` is pruned).
@@ -39,8 +42,7 @@ def ingest_images(spark: SparkSession, folder: str, recursive: bool = True) -> D
     head = F.hex(F.substring("content", 1, 8))
     kind = (F.when(head.startswith(PNG_MAGIC), F.lit("png"))
             .when(head.startswith(JPEG_MAGIC), F.lit("jpeg")))
-    digest = F.substring(F.sha2(F.concat(F.col("path").cast("binary"), F.col("content")), 256),
-                         1, 24)
+    digest = F.sha2(F.concat(F.col("path").cast("binary"), F.col("content")), 256)
     url = F.concat(F.lit(UPLOAD_PREFIX), digest,
                    F.when(ext != "", F.concat(F.lit("."), ext)).otherwise(F.lit("")))
     checked = small.select("path", "length", kind.alias("kind"), url.alias("_url"))
