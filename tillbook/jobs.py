@@ -21,7 +21,9 @@ from tillbook.operators import (
     masterdata,
     movements,
     orders,
+    references,
     reports,
+    sales_analysis,
     stock,
 )
 from tillbook.operators.changes import ChangeSet
@@ -269,6 +271,25 @@ def product_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
     return analytics.product_demand_forecast(_tables(spark, location), REPORT_CLOCK)
 
 
+def customer_retention(spark: SparkSession, location: str) -> DataFrame:
+    return sales_analysis.customer_retention(_tables(spark, location))
+
+
+def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    return sales_analysis.products_bought_together(_tables(spark, location))
+
+
+def expected_waste(spark: SparkSession, location: str) -> DataFrame:
+    return sales_analysis.expected_waste(_tables(spark, location), REPORT_CLOCK)
+
+
+def sales_mart(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the wide sales table, which replaces that of the last run; return its rows."""
+    mart = sales_analysis.sales_mart(_tables(spark, location))
+    root = f"{checkpoint_location(spark)}/sales_mart"
+    return sales_analysis.publish_sales_mart(spark, mart, root).select(*mart.columns)
+
+
 # Sources -----------------------------------------------------------------------------------
 
 def read_tables(spark: SparkSession, location: str) -> DataFrame:
@@ -282,6 +303,10 @@ def table_quarantine(spark: SparkSession, location: str) -> DataFrame:
     return quarantine
 
 
+def dangling_references(spark: SparkSession, location: str) -> DataFrame:
+    return references.dangling_references(_tables(spark, location))
+
+
 def read_requests(spark: SparkSession, location: str) -> DataFrame:
     return requests_io.read_requests(_tables(spark, location)).summary()
 

@@ -38,7 +38,8 @@ def _sql_list(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
-_REGION_SQL_EXPR = (
+# Region of a province name p without prefix.
+REGION_OF_P_SQL = (
     "CASE WHEN p IN ({n}) THEN 'bac' WHEN p IN ({c}) THEN 'trung' "
     "WHEN p IN ({s}) THEN 'nam' ELSE 'khac' END"
 ).format(n=_sql_list(NORTH_PROVINCES), c=_sql_list(CENTRAL_PROVINCES),
@@ -47,7 +48,7 @@ _REGION_SQL_EXPR = (
 REGIONAL_REVENUE_SQL = """
 WITH s AS (SELECT id, regexp_replace(regexp_replace(province, '^(Tỉnh|Thành phố|TP)\\s*', '', 'i'),
                                      '^\\s+|\\s+$', '', 'g') AS p FROM shop)
-SELECT """ + _REGION_SQL_EXPR + """ AS region, date_trunc('month', o.created_at)::DATE AS month,
+SELECT """ + REGION_OF_P_SQL + """ AS region, date_trunc('month', o.created_at)::DATE AS month,
        o.payment_method, count(*)::BIGINT AS orders,
        sum(o.total_price + o.tax)::DECIMAL(28,2) AS revenue
 FROM shop_order o JOIN s ON s.id = o.shop_id

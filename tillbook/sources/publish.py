@@ -2,22 +2,23 @@
 
 Layout under a root folder::
 
-    root/v000001/<table>.parquet      tables written by that version
+    root/data/<run>/<table>.parquet   tables written by one run
     root/v000001/_manifest/           table -> path for *every* table of the version
 
 A version is written completely (each changed table, then the manifest) before it exists
 for readers: readers take the highest version whose manifest has Spark's ``_SUCCESS``
 marker, and unchanged tables are inherited by path, never copied. A failed batch leaves
-at most an unfinished folder that no reader sees. The folder listing uses the Hadoop
+at most files that no reader sees; the next one takes a new folder and a new number. Of two
+runs that publish the same number at once, the later one fails and can be repeated. The folder listing uses the Hadoop
 FileSystem of the session, so the same code runs on HDFS, object stores or local disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.schemas import TABLE_SCHEMAS
 from tillbook.sources.tables import Tables, read_table
@@ -38,18 +39,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def published_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose manifest is complete, ascending."""
+def _begun_versions(spark: SparkSession, root: str) -> list[int]:
+    """All version numbers taken under ``root``, finished or not, ascending."""
     if not _exists(spark, root):
         return []
     fs, p = _fs(spark, root)
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            if _exists(spark, f"{root.rstrip('/')}/{name}/{MANIFEST}/_SUCCESS"):
-                out.append(int(name[1:]))
-    return sorted(out)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return sorted(int(name[1:]) for name in names if name.startswith("v") and name[1:].isdigit())
+
+
+def published_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions under ``root`` whose manifest is complete, ascending."""
+    return [version for version in _begun_versions(spark, root)
+            if _exists(spark, f"{root.rstrip('/')}/v{version:06d}/{MANIFEST}/_SUCCESS")]
 
 
 def read_manifest(spark: SparkSession, root: str, version: int) -> dict[str, list[str]]:
@@ -73,34 +75,32 @@ def committed_batch(spark: SparkSession, root: str) -> int | None:
 def write_tables(spark: SparkSession, root: str, changed: Mapping[str, DataFrame],
                  base: Mapping[str, list[str]] | None = None,
                  appended: Mapping[str, DataFrame] | None = None,
-                 batch_id: int | None = None) -> int:
+                 batch_id: int | None = None,
+                 partition_by: Mapping[str, Sequence[str]] | None = None) -> int:
     """Publish the next version under ``root``; return its number.
 
     ``changed`` tables replace their previous paths; ``appended`` tables add one more path
     to the table (new rows only, nothing rewritten). ``base`` gives the paths of tables the
     batch did not touch (by default the latest version's manifest). Every table is written
-    before the manifest, so the version appears all together or not at all; files left by
-    an attempt that failed before its manifest are overwritten by the retry.
+    before the manifest, so the version appears all together or not at all. A table in
+    ``partition_by`` gets one folder per value of the columns named there.
     """
     versions = published_versions(spark, root)
-    version = (versions[-1] + 1) if versions else 1
+    version = max(_begun_versions(spark, root), default=0) + 1
     paths = {k: list(v) for k, v in (base.items() if base is not None else (
         read_manifest(spark, root, versions[-1]).items() if versions else []))}
     paths.pop(BATCH_MARK, None)
-    folder = f"{root.rstrip('/')}/v{version:06d}"
-    for name, df in changed.items():
-        path = f"{folder}/{name}.parquet"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = [path]
-    for name, df in (appended or {}).items():
+    folder = f"{root.rstrip('/')}/data/{uuid.uuid4().hex}"
+    appended = appended or {}
+    for name, df in {**changed, **appended}.items():
         path = f"{folder}/{name}.parquet"
-        df.write.mode("overwrite").parquet(path)
-        paths.setdefault(name, []).append(path)
+        df.write.mode("errorifexists").partitionBy(*(partition_by or {}).get(name, ())).parquet(path)
+        paths[name] = [*paths.get(name, []), path] if name in appended else [path]
     rows = sorted((name, p) for name, ps in paths.items() for p in ps)
     if batch_id is not None:
         rows.append((BATCH_MARK, str(batch_id)))
     manifest = spark.createDataFrame(rows, "table string, path string")
-    manifest.coalesce(1).write.mode("overwrite").json(f"{folder}/{MANIFEST}")
+    manifest.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/v{version:06d}/{MANIFEST}")
     return version
 
 
@@ -137,8 +137,3 @@ def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write any result as JSON lines, nested lists and structs included."""
     df.write.mode(mode).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
     return path
-
-
-def to_json_documents(df: DataFrame) -> DataFrame:
-    """One JSON text per row (for message queues or APIs), nested fields kept."""
-    return df.select(F.to_json(F.struct(*df.columns)).alias("document"))
