@@ -167,6 +167,27 @@ def test_search_ignores_case_and_accents_and_keeps_wildcards(spark):
         assert df.filter(matches_search(term, "n")).count() == want, term
 
 
+def test_names_of_any_script_match_themselves(spark):
+    names = ["Андрей", "한국", "Ώρα", "Zoë", "ไทยกั", "हिन्दी", "東京", "Đặng"]
+    for name in names:
+        df = spark.createDataFrame([(f"x {name} y",), ("other",)], "name string")
+        assert df.filter(matches_search(name, "name")).count() == 1, name
+
+
+def test_added_stock_stamps_the_lot(spark):
+    stored = lot(5, 3) | {"image_id": 1}
+    receipt = {"product_id": 1, "image_id": 1, "category_id": 1, "warehouse_id": 1, "quantity": 2}
+    other = receipt | {"category_id": 2}
+    images = [{"id": 1, "url": "uploads/a.png", "product_id": 1, "created_at": T0}]
+    for kind, op, single in [("stock_receipt", movements.receive_stock, 1), ("restock", movements.restock_upsert, None)]:
+        t = tables(spark, **BASE | {"stock_lot": [stored], "product_image": images,
+                                    "api_request": requests(kind, [receipt, receipt, other])})
+        lots = {r["category_id"]: r for r in op(t, read_requests(t)).changed["stock_lot"].collect()}
+        assert (lots[1]["id"], lots[1]["quantity"]) == (5, 7)
+        assert (lots[1]["updated_by"], lots[1]["updated_at"]) == (1, T0 + timedelta(minutes=1))
+        assert (lots[2]["quantity"], lots[2]["updated_by"], lots[2]["updated_at"]) == (2, single, None)
+
+
 def test_sequence_codes(spark):
     orders = [{"id": i, "code": "x", "customer_id": 1, "shop_id": 3, "total_price": Decimal(0),
                "tax": Decimal(0), "payment_method": "tiền mặt", "created_by": 1, "created_at": T0}

@@ -37,13 +37,3 @@ def ordered_rank(df: DataFrame, order_cols: Sequence[Column | str], bucket: Colu
 
 def hour_bucket(ts: str = "received_at") -> Column:
     return F.date_trunc("hour", F.col(ts))
-
-
-def next_ids(df: DataFrame, existing: DataFrame, id_col: str, order_cols: Sequence[Column | str],
-             bucket: Column, new_col: str) -> DataFrame:
-    """New ids = max existing id (0 when none) + rank of the row in ``order_cols`` order."""
-    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_base"))
-    ranked = ordered_rank(df, order_cols, bucket, rank_col="_rank")
-    return (ranked.crossJoin(F.broadcast(base))
-            .withColumn(new_col, F.col("_base") + F.col("_rank"))
-            .drop("_base", "_rank"))

@@ -8,6 +8,7 @@ expressions, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -15,30 +16,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _without_marks(value: str) -> str:
+    """Drop combining marks; what then still decomposes (Korean syllables) is put together."""
+    kept = (c for c in unicodedata.normalize("NFD", value) if not unicodedata.category(c).startswith("M"))
+    return unicodedata.normalize("NFC", "".join(kept))
+
+
 @lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str]:
-    """(source, target) strings for ``translate``: precomposed Latin letters to their base.
-
-    Built from a rule rather than listed: every code point in the Latin-1 Supplement,
-    Latin Extended-A/B and Latin Extended Additional blocks whose NFD form is one base
-    character followed only by combining marks.
-    """
-    src, dst = [], []
-    ranges = [(0x00C0, 0x024F), (0x1E00, 0x1EFF)]
-    for low, high in ranges:
-        for cp in range(low, high + 1):
-            ch = chr(cp)
-            nfd = unicodedata.normalize("NFD", ch)
-            if len(nfd) > 1 and all(unicodedata.combining(c) for c in nfd[1:]):
-                src.append(ch)
-                dst.append(nfd[0])
-    return "".join(src), "".join(dst)
+    """(source, target) strings for ``translate``: every letter of any script that is one
+    other letter without its marks. Built from that rule rather than listed."""
+    pairs = [(ch, _without_marks(ch)) for ch in map(chr, range(0xC0, sys.maxunicode + 1))
+             if unicodedata.decomposition(ch)]
+    changed = [(ch, base) for ch, base in pairs if len(base) == 1 and base != ch]
+    return "".join(ch for ch, _ in changed), "".join(base for _, base in changed)
 
 
 def fold_text_py(value: str) -> str:
     """Python twin of :func:`fold_text`, used for parameters known on the driver."""
-    decomposed = unicodedata.normalize("NFD", value.lower())
-    return "".join(c for c in decomposed if not unicodedata.combining(c))
+    return _without_marks(value.lower())
 
 
 def fold_text(col: Column | str) -> Column:

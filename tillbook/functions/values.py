@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.schemas import MONEY, MONEY_SUM
+from tillbook.schemas import MONEY_SUM
 
 # Order statuses, as stored (NFC).
 PROCESSING = "đang xử lý"
@@ -50,7 +50,3 @@ def money_sum(col: Column) -> Column:
 
 def money_sum0(col: Column) -> Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY_SUM)
-
-
-def to_money(col: Column) -> Column:
-    return col.cast(MONEY)

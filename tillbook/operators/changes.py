@@ -3,7 +3,7 @@
 A one-row write of the back office becomes a bulk operator: a table of requests in, new
 versions of the changed tables plus a per-request result and a ``rejects`` table out.
 Requests are applied in (received_at, request_id) order; "the last accepted request wins"
-is a ``max_by`` over that order, "the first one wins" a rank within its key.
+is a ``max_by`` over that order, "the first one wins" a minimum of it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.ids import hour_bucket, ordered_rank
@@ -62,9 +62,16 @@ def last_wins(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Data
 
 
 def first_of_key(df: DataFrame, keys: Sequence[str], flag: str = "is_first") -> DataFrame:
-    """Mark the earliest row of each key in request order."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in ORDER_COLS])
-    return df.withColumn(flag, F.row_number().over(w) == 1)
+    """Mark the earliest row of each key in request order; a key occurs once in a request.
+
+    The earliest request of a key is a minimum that tasks take before the shuffle, and the
+    join back is on key and request, so a key that most requests share burdens no task.
+    Rows with a NULL key are never first.
+    """
+    first = (df.groupBy(*keys).agg(F.min(order_key()).alias("_first"))
+             .select(*keys, F.col("_first.request_id").alias("request_id"), F.lit(True).alias(flag)))
+    return (df.join(first, [*keys, "request_id"], "left")
+            .withColumn(flag, F.coalesce(flag, F.lit(False))))
 
 
 def new_ids(df: DataFrame, existing: DataFrame, id_col: str, out_col: str,
@@ -83,14 +90,6 @@ def new_ids(df: DataFrame, existing: DataFrame, id_col: str, out_col: str,
             .drop("_base", "_rank"))
 
 
-def with_ids_where(df: DataFrame, cond: Column, existing: DataFrame, id_col: str,
-                   out_col: str) -> DataFrame:
-    """``new_ids`` for the rows meeting ``cond``; other rows get NULL."""
-    chosen = df.filter(cond)
-    rest = df.filter(~cond | cond.isNull()).withColumn(out_col, F.lit(None).cast("long"))
-    return new_ids(chosen, existing, id_col, out_col).unionByName(rest)
-
-
 def apply_updates(table: DataFrame, updates: DataFrame, key: str, values: Sequence[str],
                   table_key: str = "id") -> DataFrame:
     """Overwrite ``values`` of the rows whose key has an update; other rows are unchanged."""

@@ -48,14 +48,6 @@ def checkpoint_location(spark: SparkSession) -> str:
     return location.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make the context's RDD checkpoint dir agree with ``spark.checkpoint.dir``."""
-    location = checkpoint_location(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(location)
-    return location
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and continue from that copy.
 

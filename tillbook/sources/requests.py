@@ -261,11 +261,6 @@ def read_requests(t: Tables) -> RequestLog:
     return RequestLog(t.api_request)
 
 
-def processing_order() -> list[Column]:
-    """Requests are applied in (received_at, request_id) order."""
-    return [F.col("received_at"), F.col("request_id")]
-
-
 # DuckDB reading of the same log, used as reference SQL for the request operators -----------
 
 def _duck_field(name: str, ftype: str, doc: str = "j") -> tuple[str, str]:

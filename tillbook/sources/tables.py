@@ -159,17 +159,18 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[s
                     num_partitions: int = 64, source_name: str | None = None) -> DataFrame:
     """One table from a live database over JDBC, split into ``num_partitions`` id ranges.
 
-    The id bounds come from one small aggregate query; each task then reads its own id
-    range, so the table is never pulled through a single connection. Columns are cast to
-    the declared types. ``source_name`` is the table's name in the database, if different.
+    Link tables without an id of their own are split by their first column. The bounds come
+    from one small aggregate query; each task then reads its own range, so the table is never
+    pulled through a single connection. Columns are cast to the declared types. ``source_name`` is the table's name in the database, if different.
     """
     schema = TABLE_SCHEMAS[name]
     db_table = source_name or name
-    bounds = (spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {db_table}) b",
+    split = "id" if "id" in schema.names else schema.names[0]
+    bounds = (spark.read.jdbc(url, f"(SELECT MIN({split}) AS lo, MAX({split}) AS hi FROM {db_table}) b",
                               properties=properties).first())
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], schema)
-    df = spark.read.jdbc(url, db_table, column="id", lowerBound=int(bounds["lo"]),
+    df = spark.read.jdbc(url, db_table, column=split, lowerBound=int(bounds["lo"]),
                          upperBound=int(bounds["hi"]) + 1, numPartitions=num_partitions,
                          properties=properties)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
