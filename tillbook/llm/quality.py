@@ -126,7 +126,9 @@ def judge(statistics: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -
     models = _models(sound)
     for _ in range(CORE_STEPS):
         measured = sound.join(models, "group_key").withColumn("distance", _distance())
-        radius = measured.groupBy("group_key").agg(F.percentile_approx("distance", F.lit(CORE_SHARE), F.lit(2000)).alias("radius"))
+        # Stored, so that its measured size lets the join leave the documents where they are.
+        radius = materialize(measured.groupBy("group_key").agg(
+            F.percentile_approx("distance", F.lit(CORE_SHARE), F.lit(2000)).alias("radius")))
         models = _models(measured.join(radius, "group_key").where("distance <= radius").select("group_key", *FEATURES))
     judged = scored.join(models, "group_key", "left").withColumn(
         "distance", F.when(~F.col("base_failed"), _distance()))
