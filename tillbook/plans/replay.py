@@ -97,8 +97,8 @@ def replay_request_log(spark: SparkSession, location: str, as_of: datetime,
             accepted = (F.col("accepted") if "accepted" in result.columns
                         else F.lit(True))
             summaries.append(result.agg(
-                F.count(F.lit(1)).alias("requests"),
-                F.coalesce(F.sum(accepted.cast("int")), F.lit(0)).cast("long").alias("accepted"))
+                F.count_distinct("request_id").alias("requests"),
+                F.count_distinct(F.when(accepted, F.col("request_id"))).alias("accepted"))
                 .select(F.lit(kind).alias("kind"), "requests", "accepted"))
             if cs.rejects is not None:
                 rejects.append(cs.rejects.select(F.lit(kind).alias("kind"), "request_id",
