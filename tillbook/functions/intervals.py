@@ -6,7 +6,8 @@ end in FEFO order cover [0, supply), lines laid end to end in arrival order cove
 building blocks here avoid giving one task a whole key:
 
 * ``running_total`` numbers prefix sums per (key, coarse bucket) and adds the totals of
-  earlier buckets, which come from a small per-bucket table.
+  earlier buckets, which come from a small per-bucket table; ``earlier_totals`` does the same
+  for several values at once.
 * ``overlap_join`` cuts each key's number line into bins sized so that a bin holds a
   bounded number of intervals, replicates an interval into the bins it spans (contiguous
   intervals cross each bin edge at most once, so this is linear), and equi-joins on
@@ -42,6 +43,25 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], v
     return out.withColumn(lo, (F.col(hi) - F.col(value)).cast("long")).drop("_bkt", "_off")
 
 
+def earlier_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                   values: dict[str, Column]) -> DataFrame:
+    """Add one column per name in ``values``: its sum over the key's rows earlier in ``order``.
+
+    Rows that are equal in ``order`` don't count for each other. ``bucket`` must not decrease
+    along ``order`` within a key; keys must not be null.
+    """
+    parts = df.withColumn("_bkt", bucket).withColumns({f"_v_{name}": value for name, value in values.items()})
+    sums = parts.groupBy(*keys, "_bkt").agg(*[F.sum(f"_v_{name}").alias(name) for name in values])
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*keys, "_bkt", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_o_{name}") for name in values])
+    upto = Window.partitionBy(*keys, "_bkt").orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    equal = Window.partitionBy(*keys, "_bkt", *order)
+    return (parts.join(offsets, [*keys, "_bkt"])
+            .withColumns({name: (F.col(f"_o_{name}") + F.sum(f"_v_{name}").over(upto) - F.sum(f"_v_{name}").over(equal)).cast("long")
+                          for name in values})
+            .drop("_bkt", *[f"_{kind}_{name}" for name in values for kind in "vo"]))
+
+
 def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                  left_cols: Sequence[str], right_cols: Sequence[str]) -> DataFrame:
     """Pairs of [lo, hi) intervals of ``left`` and ``right`` that overlap within a key.

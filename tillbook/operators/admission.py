@@ -2,8 +2,8 @@
 
 Checkout and write-off requests must behave as if run one at a time: an accepted request
 reduces the stock that later requests see. Spark does everything that does not depend on
-that order; only requests touching a *contended* stock key (one whose batch demand could
-exceed what it holds) reach these functions, grouped by the unit that ties them together
+that order, and decides most requests for *contended* stock keys (whose batch demand could
+exceed what they hold) by bounds; only the rest reaches these functions, grouped by the unit that ties them together
 (a warehouse, a shop, or a product in a warehouse). Each function walks its group in
 request order carrying a few running totals per stock key; the stock snapshot figures
 arrive precomputed on every row.
@@ -22,7 +22,7 @@ import pandas as pd
 
 WAREHOUSE_REPLAY_SCHEMA = ("request_id long, line_no int, kept boolean, accepted boolean, "
                            "reason string")
-SHOP_REPLAY_SCHEMA = "request_id long, reason string, bad_line_no int"
+SHOP_REPLAY_SCHEMA = "request_id long, uncovered_line_no int"
 WRITEOFF_REPLAY_SCHEMA = "request_id long, accepted boolean"
 
 
@@ -113,17 +113,18 @@ def replay_warehouse_checkout(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Da
 
 def replay_shop_checkout(batches: Iterator[pd.DataFrame], policy: str = "each_lot"
                          ) -> Iterator[pd.DataFrame]:
-    """Every line of shop checkouts touching a contended key, sorted by (shop_id,
-    received_at, request_id, line_no) within the partition.
+    """Contended lines of shop checkouts, sorted by (shop_id, received_at, request_id, line_no)
+    within the partition.
 
-    Columns: request_id, shop_id, line_no, static_fail ('bad_line', 'expired',
-    'insufficient' or NULL), contended, product_id, expiry_class (the item's expiry when it
+    Columns: request_id, shop_id, line_no, doomed (the order is refused for another reason and
+    takes nothing), product_id, expiry_class (the item's expiry when it
     selects lots outside the unexpired set, else NULL), quantity, sum_u/n_u (units and lot
     count of the unexpired lots of the product in the shop), sum_e/n_e (the same for lots
     with the item's expiry), pos_e (positive units of those). 'each_lot': an accepted line
     takes its full quantity from every matching lot, so a later check of the same lots sees
     ``sum - n * taken``. 'fefo': it takes its quantity once, from the dated lots first (up
-    to their positive units) and the rest from the unexpired lots.
+    to their positive units) and the rest from the unexpired lots. Returns the first line of
+    each order that its stock did not cover, NULL if all are covered.
     """
     taken_u: dict[tuple, float] = {}
     taken_e: dict[tuple, float] = {}
@@ -131,22 +132,17 @@ def replay_shop_checkout(batches: Iterator[pd.DataFrame], policy: str = "each_lo
         out = []
         for request_id, lines in _requests(chunk):
             rows = list(lines.itertuples(index=False))
-            reason, bad_line = None, None
+            uncovered = None
             for r in rows:
-                if isinstance(r.static_fail, str):
-                    reason, bad_line = r.static_fail, int(r.line_no)
-                    break
-                if not r.contended:
-                    continue
                 ku = (r.shop_id, r.product_id)
                 n_u, n_e = (float(r.n_u), float(r.n_e)) if policy == "each_lot" else (1.0, 1.0)
                 avail = float(r.sum_u) - n_u * taken_u.get(ku, 0.0)
                 if r.expiry_class is not None and not pd.isna(r.expiry_class):
                     avail += float(r.sum_e) - n_e * taken_e.get((*ku, r.expiry_class), 0.0)
                 if float(r.quantity) > avail:
-                    reason, bad_line = "insufficient", int(r.line_no)
+                    uncovered = int(r.line_no)
                     break
-            if reason is None:
+            if uncovered is None and not rows[0].doomed:
                 for r in rows:
                     ku = (r.shop_id, r.product_id)
                     q = float(r.quantity)
@@ -163,8 +159,8 @@ def replay_shop_checkout(batches: Iterator[pd.DataFrame], policy: str = "each_lo
                             from_e = min(q, max(float(r.pos_e) - taken_e.get(ke, 0.0), 0.0))
                             taken_e[ke] = taken_e.get(ke, 0.0) + from_e
                         taken_u[ku] = taken_u.get(ku, 0.0) + q - from_e
-            out.append((request_id, reason, bad_line))
-        yield pd.DataFrame(out, columns=["request_id", "reason", "bad_line_no"])
+            out.append((request_id, uncovered))
+        yield pd.DataFrame(out, columns=["request_id", "uncovered_line_no"]).astype({"uncovered_line_no": "Int32"})
 
 
 def replay_writeoff(batches: Iterator[pd.DataFrame], policy: str = "each_lot"

@@ -7,10 +7,12 @@ dong, numbers orders per shop and subtracts each line's full quantity from every
 lot, so lots can go negative. The write-off does the same over-deduction per warehouse.
 
 Batches must equal running the requests one at a time. Stock-independent checks are
-columns; a stock key is *contended* when the batch's demand could exceed what it holds,
-and only requests touching contended keys are replayed in order, per warehouse, shop or
-(product, warehouse), by :mod:`tillbook.operators.admission`. Everything else, including
-the lot-level FEFO allocation (an interval-overlap join), is plain Spark.
+columns; a stock key is *contended* when the batch's demand could exceed what it holds.
+Checkouts touching contended keys are decided by bounds on what earlier ones take
+(:mod:`tillbook.operators.settling`). Only what these leave open, and contended write-offs, are
+replayed in order, per warehouse, shop or (product, warehouse), by
+:mod:`tillbook.operators.admission`. Everything else, including the lot-level FEFO allocation
+(an interval-overlap join), is plain Spark.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from tillbook.functions.ids import hour_bucket, ordered_rank
 from tillbook.functions.intervals import overlap_join, running_total
 from tillbook.functions.text import is_blank, is_blank_id
 from tillbook.functions.values import PAYMENT_METHODS, PROCESSING, TAX_RATE
-from tillbook.operators import admission
+from tillbook.operators import admission, settling
 from tillbook.operators.changes import ChangeSet, first_failing, new_ids, rejects_of
 from tillbook.schemas import MONEY, TABLE_SCHEMAS
 from tillbook.session import materialize
@@ -257,6 +259,17 @@ def screen_order_items(t: Tables, log: RequestLog, as_of: datetime) -> DataFrame
                     "request_reason"))
 
 
+def _admitted_warehouse_lines(hot: DataFrame) -> DataFrame:
+    """The decision on each contended line and its order: by bounds, and by replay for the rest."""
+    state = settling.settle_warehouse_orders(hot)
+    decision = ["request_id", "line_no", "kept", "accepted", "reason"]
+    replayed = (settling.open_warehouse_orders(state).select(*hot.columns)
+                .repartition("shop_id", "warehouse_id")
+                .sortWithinPartitions("shop_id", "warehouse_id", *LINE_ORDER)
+                .mapInPandas(admission.replay_warehouse_checkout, admission.WAREHOUSE_REPLAY_SCHEMA))
+    return state.filter("settled").select(*decision).unionByName(replayed)
+
+
 def checkout_warehouse(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet:
     """Whole warehouse checkout, equal to running the requests one at a time."""
     reqs, lines = _screened_lines(t, log, as_of)
@@ -271,16 +284,12 @@ def checkout_warehouse(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet
     live = (live.join(contended_keys, WH_KEY, "left")
             .withColumn("contended", F.coalesce("contended", F.lit(False))))
     per_req = live.groupBy("request_id").agg(
-        F.sum((~F.col("contended")).cast("int")).alias("n_free"),
-        F.max(F.col("contended").cast("int")).alias("_has_contended"))
+        F.sum((~F.col("contended")).cast("int")).alias("n_free"))
     live = live.join(per_req, "request_id")
-    replay_in = live.filter(F.col("_has_contended") == 1).filter(F.col("contended")).select(
+    hot = live.filter(F.col("contended")).select(
         "request_id", "received_at", "shop_id", "warehouse_id", "line_no", "product_id",
         "quantity", "n_free", "pos0", (F.col("avail0") - F.col("pos0")).alias("neg0"))
-    replayed = materialize(
-        replay_in.repartition("shop_id", "warehouse_id")
-        .sortWithinPartitions("shop_id", "warehouse_id", *LINE_ORDER)
-        .mapInPandas(admission.replay_warehouse_checkout, admission.WAREHOUSE_REPLAY_SCHEMA))
+    replayed = materialize(_admitted_warehouse_lines(hot))
     replay_lines = replayed.select("request_id", "line_no", F.col("kept").alias("_r_kept"))
     replay_orders = replayed.groupBy("request_id").agg(
         F.first("accepted").alias("_r_accepted"), F.first("reason").alias("_r_reason"))
@@ -417,6 +426,22 @@ def validate_staff_orders(t: Tables, log: RequestLog, as_of: datetime) -> DataFr
                     .alias("bad_line_no")))
 
 
+def _replayed_shop_orders(hot: DataFrame, policy: str) -> DataFrame:
+    """Run contended shop orders in their order; the first uncovered line of each that is refused."""
+    return (hot.repartition("shop_id").sortWithinPartitions("shop_id", *LINE_ORDER)
+            .mapInPandas(functools.partial(admission.replay_shop_checkout, policy=policy),
+                         admission.SHOP_REPLAY_SCHEMA))
+
+
+def _uncovered_each_lot(hot: DataFrame) -> DataFrame:
+    """The same by bounds, with a replay of only those orders that the bounds leave open."""
+    state = settling.settle_shop_orders(hot)
+    replayed = _replayed_shop_orders(settling.open_shop_orders(state), "each_lot").select(
+        "request_id", F.col("uncovered_line_no").isNull().alias("_fits"))
+    decided = state.join(replayed, "request_id", "left").withColumn("accepted", F.coalesce("accepted", "_fits"))
+    return settling.first_uncovered_lines(materialize(decided.drop("_fits")))
+
+
 def checkout_shop(t: Tables, log: RequestLog, as_of: datetime,
                   policy: str = "each_lot") -> ChangeSet:
     """Whole shop checkout, equal to running the requests one at a time.
@@ -455,25 +480,17 @@ def checkout_shop(t: Tables, log: RequestLog, as_of: datetime,
         "contended", F.lit(True))
     lines = (lines.join(contended_keys, ["product_id", "shop_id"], "left")
              .withColumn("contended", F.coalesce("contended", F.lit(False))))
-    touched = (lines.filter(F.col("contended") & (F.col("_s").isNull()
-                                                 | (F.col("line_no") < F.col("_s.line_no"))))
-               .select("request_id").distinct())
-    replay_in = lines.join(touched, "request_id", "left_semi").select(
-        "request_id", "received_at", "shop_id", "line_no", "static_fail", "contended",
+    can_matter = F.col("contended") & (F.col("_s").isNull() | (F.col("line_no") < F.col("_s.line_no")))
+    hot = lines.filter(can_matter).select(
+        "request_id", "received_at", "shop_id", "line_no", F.col("_s").isNotNull().alias("doomed"),
         "product_id", "expiry_class", "quantity", "sum_u", "n_u", "sum_e", "n_e", "pos_e")
-    replayed = (replay_in.repartition("shop_id")
-                .sortWithinPartitions("shop_id", *LINE_ORDER)
-                .mapInPandas(functools.partial(admission.replay_shop_checkout, policy=policy),
-                             admission.SHOP_REPLAY_SCHEMA))
-    decided = (reqs.join(first_static, "request_id", "left")
-               .join(replayed.withColumnRenamed("reason", "_r_reason")
-                     .withColumn("_replayed", F.lit(True)), "request_id", "left"))
-    reason = F.coalesce(F.col("header_reason"),
-                        F.when(F.col("_replayed").isNotNull(), F.col("_r_reason"))
-                        .otherwise(F.col("_s.static_fail")))
-    decided = decided.withColumn("reason", reason).withColumn(
-        "bad_line_no", F.when(F.col("header_reason").isNull(),
-                              F.coalesce("bad_line_no", F.col("_s.line_no"))).cast("int"))
+    uncovered = _uncovered_each_lot(hot) if policy == "each_lot" else _replayed_shop_orders(hot, policy)
+    decided = (reqs.join(first_static, "request_id", "left").join(uncovered, "request_id", "left"))
+    short = F.col("uncovered_line_no").isNotNull()
+    decided = decided.withColumns({
+        "reason": F.coalesce("header_reason", F.when(short, F.lit("insufficient")).otherwise(F.col("_s.static_fail"))),
+        "bad_line_no": F.when(F.col("header_reason").isNull(),
+                              F.coalesce("uncovered_line_no", F.col("_s.line_no"))).cast("int")})
     decided = materialize(decided)
     accepted = decided.filter(F.col("reason").isNull())
     acc_lines = price_lines(lines.join(accepted.select("request_id"), "request_id", "left_semi"))
