@@ -261,13 +261,17 @@ def screen_order_items(t: Tables, log: RequestLog, as_of: datetime) -> DataFrame
 
 def _admitted_warehouse_lines(hot: DataFrame) -> DataFrame:
     """The decision on each contended line and its order: by bounds, and by replay for the rest."""
-    state = settling.settle_warehouse_orders(hot)
-    decision = ["request_id", "line_no", "kept", "accepted", "reason"]
-    replayed = (settling.open_warehouse_orders(state).select(*hot.columns)
-                .repartition("shop_id", "warehouse_id")
+    def replayed(lines: DataFrame) -> DataFrame:
+        return (lines.repartition("shop_id", "warehouse_id")
                 .sortWithinPartitions("shop_id", "warehouse_id", *LINE_ORDER)
                 .mapInPandas(admission.replay_warehouse_checkout, admission.WAREHOUSE_REPLAY_SCHEMA))
-    return state.filter("settled").select(*decision).unionByName(replayed)
+
+    hot = materialize(hot)
+    if hot.count() <= settling.FEW_LINES:
+        return replayed(hot)
+    state = settling.settle_warehouse_orders(hot)
+    decided = state.filter("settled").select("request_id", "line_no", "kept", "accepted", "reason")
+    return decided.unionByName(replayed(settling.open_warehouse_orders(state).select(*hot.columns)))
 
 
 def checkout_warehouse(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet:
@@ -484,7 +488,9 @@ def checkout_shop(t: Tables, log: RequestLog, as_of: datetime,
     hot = lines.filter(can_matter).select(
         "request_id", "received_at", "shop_id", "line_no", F.col("_s").isNotNull().alias("doomed"),
         "product_id", "expiry_class", "quantity", "sum_u", "n_u", "sum_e", "n_e", "pos_e")
-    uncovered = _uncovered_each_lot(hot) if policy == "each_lot" else _replayed_shop_orders(hot, policy)
+    hot = materialize(hot)
+    by_bounds = policy == "each_lot" and hot.count() > settling.FEW_LINES
+    uncovered = _uncovered_each_lot(hot) if by_bounds else _replayed_shop_orders(hot, policy)
     decided = (reqs.join(first_static, "request_id", "left").join(uncovered, "request_id", "left"))
     short = F.col("uncovered_line_no").isNotNull()
     decided = decided.withColumns({

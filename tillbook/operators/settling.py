@@ -5,13 +5,15 @@ clear without knowing that in full: a request that fits even if every earlier on
 is accepted, and one that doesn't fit even if no undecided earlier one is accepted is refused.
 Every decision narrows the bounds for later requests, so the same step decides more when it is
 repeated. It consists of running totals per stock key, which split hot keys by hour; no task
-walks through a whole shop. What a few steps leave open goes to
-:mod:`tillbook.operators.admission`, with the stock that the decided requests have taken already
-subtracted.
+walks through a whole shop. Once few lines are open, a replay in order is quicker than another
+step: they go to :mod:`tillbook.operators.admission`, with the stock that the decided requests have
+taken already subtracted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +22,27 @@ from tillbook.functions.intervals import earlier_totals
 from tillbook.session import materialize
 
 ORDER = ["received_at", "request_id"]
-# Further steps decide ever fewer requests; the ordered replay takes over after these.
-MOST_STEPS = 4
+# So many lines take a single task seconds to replay. Both ways give the same decisions.
+FEW_LINES = 50_000
+# Two steps have to decide this share of the open lines to be worth another two.
+LEAST_PROGRESS = 0.05
 _SHOP_KEY = ["shop_id", "product_id"]
 _WAREHOUSE_KEY = ["shop_id", "warehouse_id", "product_id"]
 
 
+def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, is_open: str) -> DataFrame:
+    """Apply the step, storing each result, until few lines are open or hardly any get decided."""
+    state = materialize(state)
+    count = state.where(is_open).count()
+    while count > FEW_LINES:
+        # What one step accepts lets the next one refuse, so progress shows after two.
+        state = materialize(step(materialize(step(state))))
+        before, count = count, state.where(is_open).count()
+        if before - count < LEAST_PROGRESS * before:
+            break
+    return state
+
+
 def _units(condition: Column) -> Column:
     """The line's positive quantity where the condition holds, else 0."""
     return F.when(condition & (F.col("quantity") > 0), F.col("quantity")).otherwise(0).cast("long")
@@ -53,16 +70,15 @@ def settle_shop_orders(lines: DataFrame) -> DataFrame:
     figures sum_u, n_u, sum_e and n_e, and ``doomed`` for requests refused for another reason.
     """
     order = Window.partitionBy("request_id")
-    state = lines.withColumn("accepted", F.when(F.col("doomed"), F.lit(False)))
-    for _ in range(MOST_STEPS):
+
+    def step(state: DataFrame) -> DataFrame:
         bounded = _shop_stock(state, {"least": F.coalesce("accepted", F.lit(True)), "most": F.coalesce("accepted", F.lit(False))})
         refused = F.max(F.col("quantity") > F.col("most")).over(order)
         fits = F.min(F.col("quantity") <= F.col("least")).over(order)
-        state = materialize(bounded.withColumn("accepted", F.coalesce(
-            "accepted", F.when(refused, F.lit(False)).when(fits, F.lit(True)))).select(*state.columns))
-        if state.where("accepted is null").isEmpty():
-            break
-    return state
+        return bounded.withColumn("accepted", F.coalesce(
+            "accepted", F.when(refused, F.lit(False)).when(fits, F.lit(True)))).select(*state.columns)
+
+    return _repeat(step, lines.withColumn("accepted", F.when(F.col("doomed"), F.lit(False))), "accepted is null")
 
 
 def open_shop_orders(state: DataFrame) -> DataFrame:
@@ -90,10 +106,10 @@ def settle_warehouse_orders(lines: DataFrame) -> DataFrame:
     """
     added = {"settled": F.lit(False), "accepted": F.lit(None).cast("boolean"), "kept": F.lit(False),
              "reason": F.lit(None).cast("string"), "least": F.lit(0).cast("long"), "most": _units(F.lit(True))}
-    state = lines.withColumns(added)
     order, product = Window.partitionBy("request_id"), Window.partitionBy("request_id", "product_id")
     quantity, available = F.col("quantity"), F.col("pos0") + F.col("neg0")
-    for _ in range(MOST_STEPS):
+
+    def step(state: DataFrame) -> DataFrame:
         bounded = earlier_totals(state, _WAREHOUSE_KEY, ORDER, hour_bucket(), {"low": F.col("least"), "high": F.col("most")})
         bounded = bounded.withColumns({
             "stays": F.coalesce(quantity <= available - F.col("high"), F.lit(True)),
@@ -110,14 +126,13 @@ def settle_warehouse_orders(lines: DataFrame) -> DataFrame:
             "accepted": F.when(empty | short, F.lit(False)).when(filled & covered, F.lit(True)),
             "clear": F.min(F.col("stays") | F.col("skipped")).over(order)})
         sold = F.coalesce("accepted", F.lit(False))
-        state = materialize(bounded.withColumns({
+        return bounded.withColumns({
             "settled": F.col("accepted").isNotNull() & (~sold | F.col("clear")),
             "kept": sold & F.col("stays"),
             "least": _units(sold & F.col("stays")),
-            "most": _units(F.coalesce("accepted", F.lit(True)) & ~F.col("skipped"))}).select(*state.columns))
-        if state.where("not settled").isEmpty():
-            break
-    return state
+            "most": _units(F.coalesce("accepted", F.lit(True)) & ~F.col("skipped"))}).select(*state.columns)
+
+    return _repeat(step, lines.withColumns(added), "not settled")
 
 
 def open_warehouse_orders(state: DataFrame) -> DataFrame:
