@@ -73,6 +73,15 @@ def test_shop_checkout_equals_serial_run(spark, location, policy):
     assert new_lots == lots.quantities()
 
 
+def test_short_codes_leave_price_and_category_out(spark, sf0001):
+    t = Tables.read(spark, sf0001)
+    cs = checkout.checkout_shop(t, read_requests(t), AS_OF, code_style="short")
+    codes = [r["code"] for r in cs.result.where("accepted").collect()]
+    assert codes and all(len(code) == 6 and code.startswith("ORD") for code in codes)
+    lines = cs.appended["order_line"]
+    assert lines.count() and lines.where("price is not null or category_id is not null or total_price is null").isEmpty()
+
+
 @pytest.mark.parametrize("policy", ["each_lot", "fefo"])
 def test_write_off_equals_serial_run(spark, location, policy):
     t = Tables.read(spark, location)

@@ -447,15 +447,19 @@ def _uncovered_each_lot(hot: DataFrame) -> DataFrame:
 
 
 def checkout_shop(t: Tables, log: RequestLog, as_of: datetime,
-                  policy: str = "each_lot") -> ChangeSet:
+                  policy: str = "each_lot", code_style: str = "sequence") -> ChangeSet:
     """Whole shop checkout, equal to running the requests one at a time.
 
     ``policy`` 'each_lot' (the back office's behaviour) takes each line's full quantity
     from every matching lot; 'fefo' takes it once, first from the lots carrying the line's
     own expiry date, then first-expiring from the unexpired lots, and conserves stock.
+    ``code_style`` 'sequence' numbers orders per shop; 'short' gives them short random codes
+    and stores their lines without price and category.
     """
     if policy not in ("each_lot", "fefo"):
         raise ValueError(f"unknown policy {policy!r}")
+    if code_style not in ("sequence", "short"):
+        raise ValueError(f"unknown code style {code_style!r}")
     reqs, lines = _staff_lines(t, log, as_of)
     reqs = materialize(reqs.drop("items", "body"))
     lines = materialize(lines)
@@ -506,7 +510,8 @@ def checkout_shop(t: Tables, log: RequestLog, as_of: datetime,
     tax = tax_of(sub, "whole")
     orders = orders.withColumn("tax_out", tax).withColumn("total_out", (sub + tax).cast(MONEY))
     orders = new_ids(orders, t.shop_order, "id", "order_id")
-    orders = sequence_codes(t, orders)
+    orders = (sequence_codes(t, orders) if code_style == "sequence"
+              else orders.withColumn("code", short_code(F.col("request_id"))))
     new_orders = _as_table(orders.select(
         F.col("order_id").alias("id"), "code", "customer_id", "shop_id",
         F.col("total_out").alias("total_price"), F.col("tax_out").alias("tax"), "payment_method",
@@ -515,10 +520,11 @@ def checkout_shop(t: Tables, log: RequestLog, as_of: datetime,
     acc_lines = acc_lines.join(orders.select("request_id", "order_id"), "request_id")
     acc_lines = new_ids(snapshot_products(t, acc_lines, "request"), t.order_line, "id", "line_id",
                         order=("received_at", "request_id", "line_no"))
+    details = ["price", "category_id"] if code_style == "sequence" else []
     new_lines = _as_table(acc_lines.select(
         F.col("line_id").alias("id"), "order_id", "product_id",
         F.col("snap_code").alias("product_code"), F.col("snap_name").alias("product_name"),
-        "quantity", "price", F.col("line_total").alias("total_price"), "category_id",
+        "quantity", *details, F.col("line_total").alias("total_price"),
         F.col("user_id").alias("created_by"), F.col("received_at").alias("created_at")),
         "order_line")
     lots = (deduct_shop_rule(t, acc_lines, as_of) if policy == "each_lot"
