@@ -1,22 +1,18 @@
-"""Main text of web pages by inferred site wrappers.
+"""Main text of web pages, told from the fixed text of their site.
 
-A page is read as a stream of text slots, each named by the tags around it. Streams of the same
-host are aligned one after the other: a run that repeats becomes a repeated group, what only
-some pages have becomes optional. The result, a regular expression without alternatives, is
-the host's wrapper. It tells which part of the site's pages carries the article, and every page
-is then read by the wrapper of its host.
+A page is read as a stream of text blocks, each named by the tags around it. What many pages of
+a host have in common, the same text at the same tag path, is part of the site's template; what
+differs is the content. A page's text is the content of its article.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from difflib import SequenceMatcher
-from html import unescape
+from collections.abc import Collection, Iterator
 from functools import lru_cache
+from hashlib import blake2b
+from html import unescape
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +43,7 @@ ARTICLE = re.compile(r"(?:^|>)(?:article|main)(?:\.[^>]*)?(?=>|$)|\.[^>]*\b(?:ar
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<end>/)?(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACES = re.compile(r"\s+")
-_MOST_PERIOD = 6
+_TITLES = frozenset("h1 h2 h3 h4 h5 h6 dt th caption".split())
 
 
 def text_slots(html: str) -> list[tuple[str, str, int]]:
@@ -102,151 +98,84 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
     return slots
 
 
-# A wrapper's parts: the tag paths of a group that may repeat, whether pages can lack it, and
-# the characters of text and of links that the site's pages have there.
-@dataclass
-class Part:
-    group: tuple[str, ...]
-    optional: bool
-    chars: int
-    links: int
-
-
-def page_wrapper(slots: list[tuple[str, str, int]]) -> list[Part]:
-    """The wrapper of a single page: its slots, with adjacent repetitions folded."""
-    return _fold([Part((path,), False, len(text), links) for path, text, links in slots])
-
-
-def _fold(parts: list[Part]) -> list[Part]:
-    for period in range(1, _MOST_PERIOD + 1):
-        out: list[Part] = []
-        for part in parts:
-            out.append(part)
-            tail, before = out[-period:], out[-2 * period:-period]
-            if len(before) == period and all(a.group == b.group for a, b in zip(before, tail)):
-                for a, b in zip(before, tail):
-                    a.chars, a.links, a.optional = a.chars + b.chars, a.links + b.links, a.optional and b.optional
-                del out[-period:]
-        parts = out
-    return parts
-
-
-def align(wrapper: list[Part], other: list[Part]) -> list[Part]:
-    """The wrapper that fits all pages of both; what one of them lacks becomes optional."""
-    out: list[Part] = []
-    matcher = SequenceMatcher(None, [p.group for p in wrapper], [p.group for p in other], autojunk=False)
-    for step, a, b, c, d in matcher.get_opcodes():
-        if step == "equal":
-            out += [Part(x.group, x.optional or y.optional, x.chars + y.chars, x.links + y.links)
-                    for x, y in zip(wrapper[a:b], other[c:d])]
-        else:
-            out += [Part(p.group, True, p.chars, p.links) for p in (*wrapper[a:b], *other[c:d])]
-    return _fold(out)
-
-
-def article_paths(wrapper: list[Part]) -> frozenset[str]:
-    """Tag paths of the slots that hold the article.
-
-    Navigation, notices, comments and the like are told by tag or class. Of the rest, the
-    text marked as article or main counts; where a site marks none, the smallest container with
-    at least half of its unlinked text.
-    """
-    paths: dict[str, int] = {}
-    for part in wrapper:
-        for path in part.group:
-            if not is_furniture(path) and 2 * part.links <= part.chars:
-                paths[path] = paths.get(path, 0) + part.chars - part.links
-    marked: dict[str, int] = {}
-    for path, chars in paths.items():
-        if region := ARTICLE.search(path):
-            marked[path[:region.end()]] = marked.get(path[:region.end()], 0) + chars
-    if marked:
-        best = max(sorted(marked), key=marked.get)
-        return frozenset(p for p in paths if p == best or p.startswith(best + ">"))
-    held: dict[str, int] = {}
-    for path, chars in paths.items():
-        steps = path.split(">")
-        for depth in range(len(steps)):
-            above = ">".join(steps[:depth])
-            held[above] = held.get(above, 0) + chars
-    total = held.get("", 0)
-    best = max((p for p in held if 2 * held[p] >= total), key=lambda p: (p.count(">") + (p != ""), p), default="")
-    return frozenset(p for p in paths if not best or p == best or p.startswith(best + ">"))
-
-
 @lru_cache(maxsize=100_000)
-def is_furniture(path: str) -> bool:
-    """Whether a slot lies in a menu, footer, form, notice or the like.
+def furniture(path: str) -> tuple[str, ...]:
+    """The elements around a block that look like a menu, footer, form, notice or the like.
 
     A header inside an article belongs to it, since it holds the heading.
     """
-    inside = False
-    for step in path.split(">"):
+    found, inside, steps = [], False, path.split(">")
+    for depth, step in enumerate(steps, 1):
         tag, _, names = step.partition(".")
         if tag in FURNITURE_TAGS and not (tag == "header" and inside) or names and FURNITURE_NAMES.search(names):
-            return True
+            found.append(">".join(steps[:depth]))
         inside = inside or tag in ("article", "main")
-    return False
+    return tuple(found)
 
 
-def main_text(slots: list[tuple[str, str, int]], article: frozenset[str]) -> str:
-    """The article's blocks, joined by line ends.
+def article_slots(slots: list[tuple[str, str, int]]) -> list[tuple[str, str, int]]:
+    """The blocks of the page's article.
 
-    A page with nothing where its site keeps the article is read by a wrapper of its own.
+    Navigation, notices, comments and the like are told by tag or class. Of the rest, all that is
+    marked as article or main counts. Where nothing is marked, every block counts that is not
+    Navigation, notices, comments and the like are told by tag or class. Of the rest, what is
+    marked as article or main counts, or everything where nothing is marked, without blocks that
+    are mostly links.
     """
-    blocks = [text for path, text, _ in slots if path in article]
-    if not blocks and slots:
-        own = article_paths(page_wrapper(slots))
-        blocks = [text for path, text, _ in slots if path in own]
-    return "\n".join(blocks)
-
-
-_PARTS = "array<struct<group: array<string>, optional: boolean, chars: long, links: long>>"
+    rest = [s for s in slots if not furniture(s[0]) and 2 * s[2] <= len(s[1])]
+    return [s for s in rest if ARTICLE.search(s[0])] or rest
 
 
-def _as_rows(wrapper: Iterable[Part]) -> list[dict]:
-    return [{"group": list(p.group), "optional": p.optional, "chars": p.chars, "links": p.links} for p in wrapper]
+def block_key(path: str, text: str) -> int:
+    """A 64-bit hash of a text and its place."""
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def _as_parts(rows: Iterable[dict]) -> list[Part]:
-    return [Part(tuple(r["group"]), bool(r["optional"]), int(r["chars"]), int(r["links"])) for r in rows]
+def main_text(slots: list[tuple[str, str, int]], fixed: Collection[int] = ()) -> str:
+    """The article's blocks without the site's fixed text, joined by line ends.
 
-
-def infer_wrappers(pages: DataFrame, host_col: str = "host", html_col: str = "html") -> DataFrame:
-    """One row (host, parts) per host: the wrapper that fits all of its pages.
-
-    Each task aligns the pages it reads into one wrapper per host, and these partial wrappers
-    are aligned after that, so a host's pages never meet in one task. Alignment keeps no
-    page text; a wrapper is as long as the site's template.
+    A fixed title stays if content follows it. Where fixed text is over half of the article, the
+    site's pages are copies of each other, and all of it stays.
     """
-    chosen = pages.select(F.col(host_col).alias("host"), F.col(html_col).alias("html"))
+    article = article_slots(slots)
+    if fixed:
+        content: list[tuple[str, str, int]] = []
+        follows = False
+        for slot in reversed(article):
+            is_fixed = block_key(*slot[:2]) in fixed
+            if not is_fixed or follows and slot[0].rpartition(">")[2].partition(".")[0] in _TITLES:
+                content.append(slot)
+            follows = not is_fixed
+        if 2 * sum(len(text) for _, text, _ in content) >= sum(len(text) for _, text, _ in article):
+            article = content[::-1]
+    return "\n".join(text for _, text, _ in article)
+
+
+def fixed_texts(pages: DataFrame, host_col: str = "host", html_col: str = "html") -> DataFrame:
+    """One row (host_key, fixed) per host with fixed text: the keys of its blocks.
+
+    Fixed is what all pages of the host, or at least three pages and half of them, have at the
+    same tag path. Pages with the same longest block are copies and count as one.
+    """
+    chosen = pages.select(F.xxhash64(host_col).alias("host_key"), F.col(html_col).alias("html"))
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str, list[Part]] = {}
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "html"):
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                own = page_wrapper(text_slots(html or ""))
-                wrappers[host] = align(wrappers[host], own) if host in wrappers else own
-            if len(wrappers) > 10_000:
-                yield _wrapper_batch(wrappers)
-                wrappers = {}
-        yield _wrapper_batch(wrappers)
-
-    def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper: list[Part] = []
-        for number, parts in enumerate(sorted((_as_parts(p) for p in rows["parts"]), key=repr)):
-            wrapper = align(wrapper, parts) if number else parts
-        return pd.DataFrame({"host": [key[-1]], "parts": [_as_rows(wrapper)]})
-
-    schema = f"host string, parts {_PARTS}"
-    some = chosen.mapInArrow(partial, schema).withColumn("share", F.pmod(F.xxhash64("parts"), F.lit(32)))
-    return some.groupBy("share", "host").applyInPandas(merge, schema).groupBy("host").applyInPandas(merge, schema)
-
-
-def _wrapper_batch(wrappers: dict[str, list[Part]]) -> pa.RecordBatch:
-    part = pa.struct([("group", pa.list_(pa.string())), ("optional", pa.bool_()), ("chars", pa.int64()), ("links", pa.int64())])
-    return pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()),
-                                       pa.array([_as_rows(w) for w in wrappers.values()], pa.list_(part))], ["host", "parts"])
+            hosts, keys, copies = [], [], []
+            for host, html in zip(batch.column("host_key").to_pylist(), batch.column("html").to_pylist()):
+                if article := article_slots(text_slots(html or "")):
+                    own = {block_key(path, text) for path, text, _ in article}
+                    longest = max(article, key=lambda s: (len(s[1]), s[1]))
+                    hosts += [host] * len(own)
+                    keys += own
+                    copies += [block_key("", longest[1])] * len(own)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (hosts, keys, copies)], ["host_key", "block", "copy"])
+
+    seen = materialize(chosen.mapInArrow(blocks, "host_key long, block long, copy long").distinct())
+    sizes = seen.select("host_key", "copy").distinct().groupBy("host_key").agg(F.count("*").alias("pages"))
+    shared = seen.groupBy("host_key", "block").agg(F.count("*").alias("having")).where("having >= 2")
+    return (shared.join(sizes, "host_key").where("having >= least(pages, greatest(3, pages / 2))")
+            .groupBy("host_key").agg(F.collect_list("block").alias("fixed")))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -254,22 +183,23 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     Character references are decoded, white space within a block becomes one space, blocks are
     joined by one line end. Null and empty pages, and pages of furniture alone, have an empty
-    text. Pages without a host (null or relative url) share one wrapper.
+    text. Pages without a host (null or relative url) count as one site.
     """
     hosted = pages.select(F.col(id_col).alias(id_col), F.col(url_col).alias("url"),
                           F.col(html_col).alias("html"), url_host(F.col(url_col)).alias("host"))
-    wrappers = materialize(infer_wrappers(hosted))
-    joined = hosted.join(wrappers, "host", "left").select(id_col, "url", "html", "host", "parts")
+    fixed = materialize(fixed_texts(hosted))
+    joined = hosted.withColumn("host_key", F.xxhash64("host")).join(fixed, "host_key", "left").select(
+        id_col, "url", "html", "host_key", "fixed")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, frozenset[str]] = {}
+        known: dict[int, frozenset[int]] = {}
         for batch in chunks(batches, "html"):
             texts = []
-            for row, host in enumerate(batch.column("host").to_pylist()):
+            for row, host in enumerate(batch.column("host_key").to_pylist()):
                 if host not in known:
                     if len(known) > 10_000:
                         known.clear()
-                    known[host] = article_paths(_as_parts(batch.column("parts")[row].as_py() or []))
+                    known[host] = frozenset(batch.column("fixed")[row].as_py() or ())
                 texts.append(main_text(text_slots(batch.column("html")[row].as_py() or ""), known[host]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
