@@ -8,6 +8,7 @@ differs is the content. A page's text is the content of its article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -34,6 +35,8 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
                            "h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 
 FURNITURE_TAGS = frozenset("nav header footer aside form button menu dialog".split())
+# Elements that are never furniture, whatever their class says about the page.
+FRAMES = frozenset("html body main article".split())
 FURNITURE_NAMES = re.compile(
     r"(?:^|[-_. ])(?:nav|navigation|navbar|menu|breadcrumbs?|sidebar|header|footer|banner|ads?|advert|advertisement|"
     r"promo|sponsor(?:ed)?|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|sharing|social|"
@@ -43,6 +46,7 @@ ARTICLE = re.compile(r"(?:^|>)(?:article|main)(?:\.[^>]*)?(?=>|$)|\.[^>]*\b(?:ar
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<end>/)?(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACES = re.compile(r"\s+")
+_DISCUSSION = re.compile(r"(?:^|[-_. ])(?:comments?|replies|reply|discussion)(?:$|[-_. ])", re.I)
 _TITLES = frozenset("h1 h2 h3 h4 h5 h6 dt th caption".split())
 
 
@@ -107,12 +111,38 @@ def furniture(path: str) -> tuple[str, ...]:
     found, inside, steps = [], False, path.split(">")
     for depth, step in enumerate(steps, 1):
         tag, _, names = step.partition(".")
-        if tag in FURNITURE_TAGS and not (tag == "header" and inside) or names and FURNITURE_NAMES.search(names):
+        if tag in FRAMES:
+            inside = inside or tag in ("article", "main")
+        elif tag in FURNITURE_TAGS and not (tag == "header" and inside) or names and FURNITURE_NAMES.search(names):
             found.append(">".join(steps[:depth]))
-        inside = inside or tag in ("article", "main")
     return tuple(found)
 
 
+def _frames(slots: list[tuple[str, str, int]]) -> set[str]:
+    """Elements that look like furniture by name, but hold the article or most of the page's text.
+
+    Text right inside such an element does not count, nor does a discussion beside other text.
+    """
+    total, clean, clean_article = 0, 0, False
+    held: Counter[str] = Counter()
+    articles: Counter[str] = Counter()
+    for path, text, links in slots:
+        own, around = max(len(text) - links, 0), furniture(path)
+        total += own
+        if not around:
+            clean += own
+            clean_article = clean_article or bool(ARTICLE.search(path))
+        for element in around:
+            if path != element:
+                held[element] += own
+                if ARTICLE.search(path, len(element)):
+                    articles[element] += own
+    if clean_article:
+        return set()
+    return {element for element, chars in held.items()
+            if (2 * chars > total or articles[element]) and not (clean and _DISCUSSION.search(element.rpartition(">")[2]))}
+
+
 def article_slots(slots: list[tuple[str, str, int]]) -> list[tuple[str, str, int]]:
     """The blocks of the page's article.
 
@@ -122,7 +152,8 @@ def article_slots(slots: list[tuple[str, str, int]]) -> list[tuple[str, str, int
     marked as article or main counts, or everything where nothing is marked, without blocks that
     are mostly links.
     """
-    rest = [s for s in slots if not furniture(s[0]) and 2 * s[2] <= len(s[1])]
+    frames = _frames(slots)
+    rest = [s for s in slots if all(element in frames for element in furniture(s[0])) and 2 * s[2] <= len(s[1])]
     return [s for s in rest if ARTICLE.search(s[0])] or rest
 
 
