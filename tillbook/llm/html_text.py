@@ -48,6 +48,7 @@ _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'(
 _SPACES = re.compile(r"\s+")
 _DISCUSSION = re.compile(r"(?:^|[-_. ])(?:comments?|replies|reply|discussion)(?:$|[-_. ])", re.I)
 _TITLES = frozenset("h1 h2 h3 h4 h5 h6 dt th caption".split())
+_LISTS = re.compile(r"(?:>(?:ul|ol|li|dl|dt|dd|table|thead|tbody|tr|td|th|p|h[1-6])(?:\.[^>]*)?)+$")
 
 
 def text_slots(html: str) -> list[tuple[str, str, int]]:
@@ -148,13 +149,14 @@ def article_slots(slots: list[tuple[str, str, int]]) -> list[tuple[str, str, int
 
     Navigation, notices, comments and the like are told by tag or class. Of the rest, all that is
     marked as article or main counts. Where nothing is marked, every block counts that is not
-    Navigation, notices, comments and the like are told by tag or class. Of the rest, what is
-    marked as article or main counts, or everything where nothing is marked, without blocks that
-    are mostly links.
+    mostly links, and so do lists of links that stand among such blocks.
     """
     frames = _frames(slots)
-    rest = [s for s in slots if all(element in frames for element in furniture(s[0])) and 2 * s[2] <= len(s[1])]
-    return [s for s in rest if ARTICLE.search(s[0])] or rest
+    rest = [s for s in slots if all(element in frames for element in furniture(s[0]))]
+    if marked := [s for s in rest if ARTICLE.search(s[0])]:
+        return marked
+    places = {_LISTS.sub("", path) for path, text, links in rest if 2 * links <= len(text)}
+    return [s for s in rest if 2 * s[2] <= len(s[1]) or _LISTS.sub("", s[0]) in places]
 
 
 def block_key(path: str, text: str) -> int:
