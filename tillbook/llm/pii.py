@@ -17,9 +17,13 @@ from tillbook.session import materialize
 
 _MALE = "Mr|Herr|Herrn|Monsieur|Señor|Sr|господин"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Señorita|Sra|госпожа"
-# The look ahead comes first: it is cheap, and most places fail it.
-_TITLED = r"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{0})\.? )"
-_NAME = r"\p{Lu}[\p{Ll}\p{M}]+(?:-\p{Lu}[\p{Ll}\p{M}]+)?"
+# A capitalised word. The look ahead comes first: it is cheap, and most places fail it.
+_WORD = r"(?=\p{Lu})(?<![\p{L}\p{M}\p{N}])\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]++"
+# All names after a title: any number of given names and initials, then the surname.
+_DEGREE = r"(?:(?:Dr|Prof)\.? |\p{Lu}\. )*+"
+_NAMES = rf"{_DEGREE}{_WORD}(?:(?:-| {_DEGREE})(?!(?:{_MALE}|{_FEMALE})\b){_WORD})*+"
+TITLED_NAMES = {kind: rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{titles})\.? ){_NAMES}" for kind, titles in (("given_m", _MALE), ("given_f", _FEMALE))}
+NAME_KINDS = ("surname", "given_f", "given_m")
 
 # What is found, in the order in which it is replaced.
 PATTERNS = {
@@ -28,9 +32,9 @@ PATTERNS = {
     "card": r"(?=\d)(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
     "phone": r"(?=[+(\d])(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|(?<=\+\d{1,3}[ .-]?)\d{2,4}[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
     "ssn": r"(?=\d)(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "given_m": _TITLED.format(_MALE) + _NAME + rf"(?= {_NAME})",
-    "given_f": _TITLED.format(_FEMALE) + _NAME + rf"(?= {_NAME})",
-    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? (?:\p{{Lu}}[\p{{L}}\p{{M}}-]{{1,30}} )?){_NAME}(?! {_NAME})",
+    "local_phone": r"(?=\d)(?<![\d+.,/-])(?<!(?<!\d)\d{1,3} (?=\d{3} \d{3}(?!\d)))(?:(?:1[ .-])?\d{3}([.-])\d{3}\1\d{4}"
+                   r"|[2-9]\d{2} \d{3} \d{4}|[2-9]\d{2}-\d{4}|8[ -]\d{3}[ -]\d{3}[ -]\d{2}[ -]\d{2}"
+                   r"|0\d([ .-]?)\d{2}(?:\2\d{2}){3}|0\d{2,4}[ /-]\d{3,8}(?:[ -]\d{2,5}){0,2})(?![\d/-]|[.,]\d)",
 }
 # Every text with something to replace has one of these.
 HINT = rf"[0-9@]|(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}"
@@ -43,9 +47,9 @@ _ENDINGS = {"latin": {"given_m": "rin ron dan mil bert las", "given_f": "lia rin
 _MOST_DRAWS = 60
 
 
-def stand_in(kind: Column, value: Column, draw: Column, key: str) -> Column:
-    """The ``draw``-th stand-in for an original: a function of the secret key and the original."""
-    seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, draw.cast("string")), 256)
+def stand_in(kind: Column, value: Column, draw: int, key: str) -> Column:
+    """The ``draw``-th stand-in for an original: a function of the secret key and the original. Names are in lower case."""
+    seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, F.lit(str(draw))), 256)
     cases = {
         "email": F.concat(_same_format(F.substring_index(value, "@", 1), seed), F.lit("@"), _letters(_domain_seed(value, key)), F.lit(".example")),
         "ip": F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string")), "."),
@@ -53,7 +57,8 @@ def stand_in(kind: Column, value: Column, draw: Column, key: str) -> Column:
         "phone": F.concat(F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-]))?", 0),
                           _same_format(F.regexp_replace(value, r"^\+\d{1,3}(?=[ .(-])", ""), seed)),
         "ssn": _same_format(value, seed),
-        **{kind_: _name(value, seed, kind_) for kind_ in ("given_m", "given_f", "surname")},
+        "local_phone": F.concat(F.regexp_extract(value, "^0?", 0), _same_format(F.regexp_replace(value, "^0", ""), seed)),
+        **{kind_: _name(value, seed, kind_, 3) for kind_ in NAME_KINDS},
     }
     return reduce(lambda rest, case: F.when(kind == case[0], case[1]).otherwise(rest), cases.items(), F.lit(None).cast("string"))
 
@@ -93,8 +98,8 @@ def _card(value: Column, seed: Column) -> Column:
     return F.concat_ws("", *[x for i in range(4) for x in ([between] if i else []) + [F.substring(plain, 4 * i + 1, 4)]])
 
 
-def _name(value: Column, seed: Column, kind: str) -> Column:
-    made = {script: F.initcap(F.concat(*[_pick(_SYLLABLES[script], seed, i) for i in range(3)], _pick(_ENDINGS[script][kind], seed, 3)))
+def _name(value: Column, seed: Column, kind: str, syllables: int) -> Column:
+    made = {script: F.concat(*[_pick(_SYLLABLES[script], seed, i) for i in range(syllables)], _pick(_ENDINGS[script][kind], seed, syllables))
             for script in _SYLLABLES}
     return F.when(value.rlike(r"\p{IsCyrillic}"), made["cyrillic"]).otherwise(made["latin"])
 
@@ -102,7 +107,8 @@ def _name(value: Column, seed: Column, kind: str) -> Column:
 def find_originals(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """One row (text_key, kind, value) per distinct original of each distinct text."""
     texts = docs.where(F.col(text_col).rlike(HINT)).select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    found = F.flatten(F.array(*[_found(kind, pattern) for kind, pattern in PATTERNS.items()]))
+    found = F.flatten(F.array(*[_found(kind, pattern) for kind, pattern in PATTERNS.items()],
+                              *[_found_names(given, pattern) for given, pattern in TITLED_NAMES.items()]))
     return texts.select("text_key", F.explode(F.array_distinct(found)).alias("f")).select("text_key", "f.*").distinct()
 
 
@@ -111,6 +117,19 @@ def _found(kind: str, pattern: str) -> Column:
     return F.transform(values, lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("value")))
 
 
+def _found_names(given: str, pattern: str) -> Column:
+    """The words of all names after a title, in lower case; the last name is the surname."""
+    def words(name: Column, kind: Column) -> Column:
+        return F.transform(F.filter(F.regexp_extract_all(name, F.lit(_WORD), F.lit(0)), lambda word: ~word.isin("Dr", "Prof")),
+                           lambda word: F.struct(kind.alias("kind"), F.lower(word).alias("value")))
+
+    def split(run: Column) -> Column:
+        names = F.split(run, " ")
+        return F.flatten(F.transform(names, lambda name, i: words(name, F.when(i == F.size(names) - 1, "surname").otherwise(given))))
+
+    return F.flatten(F.transform(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), split))
+
+
 def assign_stand_ins(originals: DataFrame, key: str) -> DataFrame:
     """One row (kind, value, stand_in) per original; stand-ins differ from each other and from all originals.
 
@@ -121,7 +140,7 @@ def assign_stand_ins(originals: DataFrame, key: str) -> DataFrame:
     names = pending.select("kind", F.col("value").alias("stand_in"))
     settled = None
     for draw in range(_MOST_DRAWS):
-        drawn = pending.withColumn("stand_in", stand_in(F.col("kind"), F.col("value"), F.lit(draw), key))
+        drawn = pending.withColumn("stand_in", stand_in(F.col("kind"), F.col("value"), draw, key))
         taken = names if settled is None else names.unionByName(settled.select("kind", "stand_in"))
         won = materialize(drawn.groupBy("kind", "stand_in").agg(F.min("value").alias("value"))
                           .join(taken, ["kind", "stand_in"], "left_anti").select("kind", "value", "stand_in"))
@@ -153,6 +172,11 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         changed = changed.withColumn("pii_found", found).withColumns({
             text_col: F.when(F.size("pii_found") > 0, _replaced(F.col(text_col), kind, pattern)).otherwise(F.col(text_col)),
             "n_replaced": F.col("n_replaced") + F.greatest(F.coalesce(F.size("pii_found"), F.lit(0)), F.lit(0))})
+    named = F.exists(F.map_keys("pii_stand_ins"), lambda k: F.substring_index(k, ":", 1).isin(*NAME_KINDS))
+    changed = changed.withColumn("pii_found", F.when(named, F.regexp_extract_all(text_col, F.lit(_WORD), F.lit(0)))).withColumns({
+        text_col: F.when(F.size("pii_found") > 0, _renamed(F.col(text_col))).otherwise(F.col(text_col)),
+        "n_replaced": F.col("n_replaced") + F.greatest(F.coalesce(F.size(F.filter(
+            "pii_found", lambda word: _name_for(word).isNotNull())), F.lit(0)), F.lit(0))})
     changed = changed.select(*kept, "n_replaced")
     return docs.where(~hinted).select(*kept, F.lit(0).cast("long").alias("n_replaced")).unionByName(changed)
 
@@ -162,3 +186,15 @@ def _replaced(text: Column, kind: str, pattern: str) -> Column:
     pairs = F.zip_with(F.split(text, pattern, -1), F.col("pii_found"), lambda gap, value: F.concat(gap, F.coalesce(
         F.try_element_at(F.col("pii_stand_ins"), F.concat(F.lit(kind + ":"), value)), value, F.lit(""))))
     return F.array_join(pairs, "")
+
+
+def _name_for(word: Column) -> Column:
+    """The stand-in for a word that is a name in its document, in the word's case; else null."""
+    made = F.coalesce(*[F.try_element_at(F.col("pii_stand_ins"), F.concat(F.lit(kind + ":"), F.lower(word))) for kind in NAME_KINDS])
+    return F.when(word == F.upper(word), F.upper(made)).otherwise(F.initcap(made))
+
+
+def _renamed(text: Column) -> Column:
+    """The text with every mention of its names exchanged, with a title or without."""
+    return F.array_join(F.zip_with(F.split(text, _WORD, -1), F.col("pii_found"), lambda gap, word: F.concat(
+        gap, F.coalesce(_name_for(word), word, F.lit("")))), "")
