@@ -9,6 +9,7 @@ stand-in equals an original of the collection.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,21 +45,27 @@ _SYLLABLES = {"latin": "ba be bo da de do fa fe ga go ha he ka ko la le lo ma me
               "cyrillic": "ба бе бо ва ве го да де до за зо ка ко ла ле ло ма ме мо на не но па пе ра ре ро са се та те то фа ха"}
 _ENDINGS = {"latin": {"given_m": "rin ron dan mil bert las", "given_f": "lia rina nela dora mira sana", "surname": "ner mann sen tier les dal"},
             "cyrillic": {"given_m": "рин дан мил слав тон лас", "given_f": "лия рина нела дора мира сана", "surname": "нко рук дзе лян вич чук"}}
-_MOST_DRAWS = 60
+# After so many draws stand-ins get longer, by a syllable or a digit.
+_DRAWS_PER_LENGTH = 3
 
 
 def stand_in(kind: Column, value: Column, draw: int, key: str) -> Column:
-    """The ``draw``-th stand-in for an original: a function of the secret key and the original. Names are in lower case."""
+    """The ``draw``-th stand-in for an original: a function of the secret key and the original.
+
+    Later draws are longer, so their number has no bound. Names are in lower case.
+    """
+    longer = draw // _DRAWS_PER_LENGTH
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, F.lit(str(draw))), 256)
+    more = [F.pmod(F.xxhash64(seed, F.lit(f"more {i}")), F.lit(10)).cast("string") for i in range(longer)]
     cases = {
-        "email": F.concat(_same_format(F.substring_index(value, "@", 1), seed), F.lit("@"), _letters(_domain_seed(value, key)), F.lit(".example")),
-        "ip": F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string")), "."),
-        "card": _card(value, seed),
+        "email": F.concat(_same_format(F.substring_index(value, "@", 1), seed), *more, F.lit("@"), _letters(_domain_seed(value, key)), F.lit(".example")),
+        "ip": F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.substring(seed, 4 * i + 1, 4)) for i in range(6)]) if longer else F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string")), "."),
+        "card": F.concat(_card(value, seed), *more),
         "phone": F.concat(F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-]))?", 0),
-                          _same_format(F.regexp_replace(value, r"^\+\d{1,3}(?=[ .(-])", ""), seed)),
-        "ssn": _same_format(value, seed),
-        "local_phone": F.concat(F.regexp_extract(value, "^0?", 0), _same_format(F.regexp_replace(value, "^0", ""), seed)),
-        **{kind_: _name(value, seed, kind_, 3) for kind_ in NAME_KINDS},
+                          _same_format(F.regexp_replace(value, r"^\+\d{1,3}(?=[ .(-])", ""), seed), *more),
+        "ssn": F.concat(_same_format(value, seed), *more),
+        "local_phone": F.concat(F.regexp_extract(value, "^0?", 0), _same_format(F.regexp_replace(value, "^0", ""), seed), *more),
+        **{kind_: _name(value, seed, kind_, 3 + longer) for kind_ in NAME_KINDS},
     }
     return reduce(lambda rest, case: F.when(kind == case[0], case[1]).otherwise(rest), cases.items(), F.lit(None).cast("string"))
 
@@ -134,12 +141,13 @@ def assign_stand_ins(originals: DataFrame, key: str) -> DataFrame:
     """One row (kind, value, stand_in) per original; stand-ins differ from each other and from all originals.
 
     Everyone draws; of those that drew the same, the first original keeps it, and the others
-    draw again, until none is left.
+    draw again, until none is left. As stand-ins grow with the draws, there are enough for
+    any number of originals.
     """
     pending = materialize(originals.select("kind", "value").distinct())
     names = pending.select("kind", F.col("value").alias("stand_in"))
     settled = None
-    for draw in range(_MOST_DRAWS):
+    for draw in count():
         drawn = pending.withColumn("stand_in", stand_in(F.col("kind"), F.col("value"), draw, key))
         taken = names if settled is None else names.unionByName(settled.select("kind", "stand_in"))
         won = materialize(drawn.groupBy("kind", "stand_in").agg(F.min("value").alias("value"))
@@ -148,7 +156,6 @@ def assign_stand_ins(originals: DataFrame, key: str) -> DataFrame:
         pending = materialize(pending.join(won, ["kind", "value"], "left_anti"))
         if pending.isEmpty():
             return settled
-    raise RuntimeError("a format has fewer values than the collection has originals")
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
