@@ -1,7 +1,7 @@
 """Secret scans: fixed patterns, and a character network over every other long token.
 
 The patterns find assigned passwords and keys, access key ids and hexadecimal keys. Their
-findings in a bounded sample of documents are the labelled examples for a small convolutional
+findings in all documents are the labelled examples for a small convolutional
 network, which reads each candidate token with the text around it and adds what looks alike.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.segments import chunks, segments, text_bytes, wider
+from tillbook.session import materialize
 
 ASSIGNED = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
@@ -27,8 +29,7 @@ ASSIGNED_HINT = r"(?i)passw|secret|token|api_?key"
 # Kinds in the order in which findings at the same place are listed.
 KINDS = ("assign", "access", "hex", "learned")
 
-# The network is fitted on the findings and other tokens of about so many documents.
-TRAINING_DOCS = 40_000
+# The network is fitted on at most so many findings and as many other tokens.
 TRAINING_TOKENS = 6_000
 BEFORE, LENGTH = 20, 64
 LEAST_RECALL = 0.98
@@ -135,30 +136,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def train_network(docs: DataFrame, text_col: str = "text") -> TokenNetwork | None:
-    """Fit a network on the pattern findings in about ``TRAINING_DOCS`` documents.
+    """Fit a network on the pattern findings of all documents.
 
-    Documents are chosen by a hash of their text, so reruns agree. A third of the tokens is
+    Of many examples, ``TRAINING_TOKENS`` are chosen by a hash, so reruns agree. A third of the tokens is
     held back to calibrate the scores and to set the threshold: the highest that keeps
     ``LEAST_RECALL`` of the held-back findings. None if there are under 20 findings or other
     tokens; a scan then adds nothing to the patterns.
     """
     texts = docs.select(F.col(text_col).alias("text"))
-    share = TRAINING_DOCS / max(docs.count(), 1)
-    sample = texts.where((F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)) < share)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: tuple[set[bytes], set[bytes]] = (set(), set())
         for batch in chunks(batches, "text"):
-            rows = []
             for text in batch.column("text").filter(pa.array(worth_reading(batch.column("text")))).to_pylist():
                 found = pattern_findings(text)
-                rows += [(_value_start(text, start, kind), 1) for start, _, kind in found]
-                rows += [(token_view(text, start), 0) for start, _ in other_tokens(text, found)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([v for v, _ in rows], pa.binary()), pa.array([y for _, y in rows], pa.int32())], ["view", "label"])
-
-    distinct = sample.mapInArrow(examples, "view binary, label int").distinct()
-    each = [distinct.where(F.col("label") == y).orderBy(F.xxhash64("view"), "view").limit(TRAINING_TOKENS).toPandas()
-            for y in (0, 1)]
+                kept[1].update(_value_start(text, start, kind) for start, _, kind in found)
+                kept[0].update(token_view(text, start) for start, _ in other_tokens(text, found))
+            for views in kept:
+                if len(views) > 2 * TRAINING_TOKENS:
+                    views.intersection_update(sorted(views, key=_rank)[:TRAINING_TOKENS])
+        rows = [(_rank(view), view, label) for label, views in enumerate(kept) for view in sorted(views, key=_rank)[:TRAINING_TOKENS]]
+        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
+            (pa.binary(), pa.binary(), pa.int32()))], ["rank", "view", "label"])
+
+    distinct = materialize(texts.mapInArrow(examples, "rank binary, view binary, label int").distinct())
+    each = [distinct.where(F.col("label") == y).orderBy("rank").limit(TRAINING_TOKENS).toPandas() for y in (0, 1)]
     if min(map(len, each)) < 20:
         return None
     views = np.frombuffer(b"".join(bytes(v) for part in each for v in part["view"]), np.uint8).reshape(-1, LENGTH)
@@ -170,6 +172,10 @@ def train_network(docs: DataFrame, text_col: str = "text") -> TokenNetwork | Non
     return network
 
 
+def _rank(view: bytes) -> bytes:
+    return blake2b(view, digest_size=16).digest()
+
+
 def _value_start(text: str, start: int, kind: str) -> bytes:
     """A finding as a candidate looks: an assignment is seen from its value on."""
     return token_view(text, ASSIGNED.match(text, start).start(2) if kind == "assign" else start)
