@@ -32,6 +32,8 @@ KINDS = ("assign", "access", "hex", "learned")
 # The network is fitted on at most so many findings and as many other tokens.
 TRAINING_TOKENS = 6_000
 BEFORE, LENGTH = 20, 64
+# Views of a long token are so far apart, and the last one shows so much of what follows.
+STEP, AFTER = 22, 12
 LEAST_RECALL = 0.98
 
 _TOKEN_BYTE = np.array([not TOKEN.match(chr(b) * 16) for b in range(256)])
@@ -49,13 +51,31 @@ def pattern_findings(text: str) -> list[tuple[int, int, str]]:
 
 
 def other_tokens(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Long tokens that no pattern has touched."""
-    return [m.span() for m in TOKEN.finditer(text)
-            if not any(start < m.end() and m.start() < end for start, end, _ in found)]
+    """Long tokens, and long parts of tokens, that no pattern covers."""
+    out, spans, first = [], sorted((start, end) for start, end, _ in found), 0
+    for token in TOKEN.finditer(text):
+        at = token.start()
+        while first < len(spans) and spans[first][1] <= at:
+            first += 1
+        for start, end in spans[first:]:
+            if start >= token.end():
+                break
+            if start - at >= _SHORTEST_RUN:
+                out.append((at, start))
+            at = max(at, end)
+        if token.end() - at >= _SHORTEST_RUN:
+            out.append((at, token.end()))
+    return out
+
+
+def token_views(text: str, start: int, end: int) -> list[bytes]:
+    """Overlapping views that show a whole token and the text on both sides of it."""
+    last = max(start + 1, end + AFTER - (LENGTH - BEFORE) + STEP)
+    return [token_view(text, at) for at in range(start, last, STEP)]
 
 
 def token_view(text: str, start: int) -> bytes:
-    """A token's first characters and those before it, one byte each, 0 where there is no text."""
+    """The characters from a place on and those before it, one byte each, 0 where there is no text."""
     view = text[max(0, start - BEFORE):start - BEFORE + LENGTH].encode("ascii", "replace")
     return view.rjust(min(LENGTH, len(view) + max(0, BEFORE - start)), b"\0").ljust(LENGTH, b"\0")
 
@@ -151,7 +171,7 @@ def train_network(docs: DataFrame, text_col: str = "text") -> TokenNetwork | Non
             for text in batch.column("text").filter(pa.array(worth_reading(batch.column("text")))).to_pylist():
                 found = pattern_findings(text)
                 kept[1].update(_value_start(text, start, kind) for start, _, kind in found)
-                kept[0].update(token_view(text, start) for start, _ in other_tokens(text, found))
+                kept[0].update(view for span in other_tokens(text, found) for view in token_views(text, *span))
             for views in kept:
                 if len(views) > 2 * TRAINING_TOKENS:
                     views.intersection_update(sorted(views, key=_rank)[:TRAINING_TOKENS])
@@ -199,16 +219,19 @@ FINDINGS = "findings array<struct<start: int, end: int, kind: string>>"
 def findings(texts: pa.Array, network: TokenNetwork | None) -> list[list[tuple[int, int, str]]]:
     """All findings of each text, by start and then kind; patterns always win over the network."""
     out: list[list[tuple[int, int, str]]] = [[] for _ in range(len(texts))]
-    asked, views = [], []
+    asked, views, owners = [], [], []
     for row in np.flatnonzero(worth_reading(texts)).tolist():
         text = texts[row].as_py()
         out[row] = pattern_findings(text)
         for start, end in other_tokens(text, out[row]) if network else []:
             asked.append((row, start, end))
-            views.append(token_view(text, start))
+            for view in token_views(text, start, end):
+                views.append(view)
+                owners.append(len(asked) - 1)
     if asked:
-        sure = network.probability(np.frombuffer(b"".join(views), np.uint8).reshape(-1, LENGTH)) >= network.threshold
-        for (row, start, end), yes in zip(asked, sure):
+        best = np.zeros(len(asked))
+        np.maximum.at(best, owners, network.probability(np.frombuffer(b"".join(views), np.uint8).reshape(-1, LENGTH)))
+        for (row, start, end), yes in zip(asked, best >= network.threshold):
             if yes:
                 out[row].append((start, end, "learned"))
                 out[row].sort(key=lambda f: (f[0], KINDS.index(f[2])))
