@@ -99,6 +99,7 @@ class TokenNetwork:
     out: np.ndarray
     scale: np.ndarray  # slope and offset that turn outputs into calibrated log odds
     threshold: float
+    precision: float = float("nan")  # of the held-back examples at the threshold
 
     WIDTH = 5
 
@@ -210,7 +211,9 @@ def _calibrate(network: TokenNetwork, views: np.ndarray, labels: np.ndarray) ->
         p = _sigmoid(inputs @ network.scale)
         bend = (inputs * (p * (1 - p))[:, None]).T @ inputs + 1e-3 * np.eye(2)
         network.scale = network.scale - np.linalg.solve(bend, inputs.T @ (p - target) + 1e-3 * (network.scale - [1, 0]))
-    network.threshold = max(0.5, float(np.quantile(network.probability(views[labels == 1]), 1 - LEAST_RECALL)))
+    sure = network.probability(views)
+    network.threshold = float(np.quantile(sure[labels == 1], 1 - LEAST_RECALL, method="lower"))
+    network.precision = float(labels[sure >= network.threshold].mean())
 
 
 FINDINGS = "findings array<struct<start: int, end: int, kind: string>>"
