@@ -5,18 +5,23 @@ Every job has the signature ``job(spark, location) -> DataFrame``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import (
     decontamination,
     html_text,
+    importance,
     language_id,
     mixing,
     pii,
     quality,
     secrets,
     simhash,
+    token_alignment,
+    token_prefixes,
     toxicity,
     url_filter,
 )
@@ -28,6 +33,12 @@ SHINGLE_WORDS, MOST_BITS = 3, 3
 # The secret that stand-ins for personal data depend on; deployments set their own.
 STAND_IN_KEY_CONF = "spark.tillbook.standInKey"
 
+# Vocabulary files, in the folder that this variable names on the driver.
+TOKENIZER_FOLDER = "TOKENIZER_DIR"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
+# Longest text, in tokens, that a training sequence has room for.
+TOKEN_LIMIT = 1024
+
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
@@ -127,3 +138,30 @@ def secret_findings(spark: SparkSession, location: str) -> DataFrame:
     fixed = F.filter("findings", lambda f: f["kind"] != "learned")
     return found.select("doc_id", number("assign"), number("access"), number("hex"),
                         F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
+
+
+def benchmark_like_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Draw a tenth of the documents, those with benchmark-like words more often."""
+    drawn = importance.resample(_table(spark, location, "documents"), _table(spark, location, "benchmark"), percent=10)
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def _tokenizer_file(name: str) -> bytes:
+    with open(os.path.join(os.environ[TOKENIZER_FOLDER], name), "rb") as file:
+        return file.read()
+
+
+def tokenizer_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common their pairs are."""
+    found = token_alignment.align_tokens(
+        _table(spark, location, "documents"), _tokenizer_file(BYTE_TOKENIZER).decode(), _tokenizer_file(PIECE_TOKENIZER))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select(F.col("id").alias("doc_id"), F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"),
+                        F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def token_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Tokens of each document, and how many of its characters fit into a training sequence."""
+    counted = token_prefixes.count_prefixes(_table(spark, location, "documents"), _tokenizer_file(BYTE_TOKENIZER).decode())
+    return counted.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+                          token_prefixes.characters_within(F.col("token_steps"), TOKEN_LIMIT).alias("fitting_chars"))
