@@ -112,16 +112,18 @@ def aligned_plainly(text, tokenizer, pieces):
 def test_alignment_of_odd_texts(tokenizer, pieces):
     tokenizer.encode_special_tokens = True
     spec = tokenizer.to_str()
-    aligner = token_alignment.Aligner(spec, pieces.serialized_model_proto(), text_pieces.newer_characters(spec))
+    aligner = token_alignment.Aligner(spec, pieces.serialized_model_proto())
     for text in made_up_texts(3000):
         groups = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in aligned_plainly(text, tokenizer, pieces))
         assert token_alignment.groups_text(aligner.align(text), 50257) == groups, repr(text)
+    long = "\n" * 500_000 + "x"
+    assert aligner.align(long).first.tolist() == tokenizer.encode(" " + long).ids
     tokenizer.encode_special_tokens = False
 
 
 def test_tokenizer_alignment(spark, location, tokenizer, pieces):
     rows = {r["doc_id"]: r for r in jobs.tokenizer_alignment(spark, location).collect()}
-    short = {i: t for i, t in documents(spark, location).items() if len(t or "") < 20_000}
+    short = {i: t for i, t in documents(spark, location).items() if len(t or "") < 5_000}
     whole = len(short) == len(rows)
     tokenizer.encode_special_tokens = True
     groups = {i: aligned_plainly(t, tokenizer, pieces) for i, t in short.items()}

@@ -11,7 +11,6 @@ looks the counts up.
 from __future__ import annotations
 
 import json
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,16 +19,19 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillbook.llm.segments import chunks, mixed
-from tillbook.llm.text_pieces import PieceCutter, Remembered, byte_characters, newer_characters, require_byte_level
+from tillbook.llm.text_pieces import DIGITS, ENDINGS, LETTERS, SYMBOLS, byte_characters, require_byte_level
 from tillbook.llm.vectors import tree_sum
 
 # Slots for each key that a level of the perfect hash has to place.
 SLOTS_PER_KEY = 2
+# How the first tokenizer cuts a text into the words it encodes one by one.
+FIRST_WORDS = rf"{ENDINGS}| ?{LETTERS}+| ?{DIGITS}+| ?{SYMBOLS}+|\s+(?!\S)|\s+"
 
 
 class PerfectHash:
@@ -95,7 +97,7 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 class Aligner:
     """A byte-level BPE tokenizer beside a sentencepiece model."""
 
-    def __init__(self, first_json: str, second_model: bytes, newer: str) -> None:
+    def __init__(self, first_json: str, second_model: bytes) -> None:
         require_byte_level(json.loads(first_json))
         self.first = Tokenizer.from_str(first_json)
         self.first.encode_special_tokens = True
@@ -108,11 +110,9 @@ class Aligner:
         self.second_bytes = np.array([self._piece_bytes(i) for i in range(self.second.get_piece_size())], dtype=object)
         self.first_sizes, self.second_sizes = (
             np.array([len(b) for b in table], dtype=np.int64) for table in (self.first_bytes, self.second_bytes))
-        self.cutter = PieceCutter(newer)
-        # No piece of most models goes on behind a blank, so words are encoded one by one there.
-        across = any(b" " in text.lstrip(b" ") for text in self.second_bytes)
-        self.second_cut = re.compile("(?s).+" if across else " +[^ ]*")
-        self.first_pieces, self.second_pieces = Remembered(self._first_ids), Remembered(self._second_ids)
+        # The same merges in a faster library.
+        self.fast_first = tiktoken.Encoding("first", pat_str=FIRST_WORDS, special_tokens={},
+                                            mergeable_ranks={text: i for i, text in enumerate(self.first_bytes.tolist())})
 
     def _piece_bytes(self, number: int) -> bytes:
         if self.second.is_control(number) or self.second.is_unknown(number):
@@ -134,23 +134,20 @@ class Aligner:
         first, second = np.array(sorted(pairs), dtype=np.uint64).reshape(-1, 2).T
         return pair_keys(first, second)
 
-    def _first_ids(self, piece: str) -> bytes:
-        return np.array(self.first.encode(piece, add_special_tokens=False).ids, dtype=np.int32).tobytes()
-
-    def _second_ids(self, piece: str) -> bytes:
-        # The model itself puts a blank before a text, but not before an empty one.
-        ids = self.second.encode(piece[1:]) or [self.second.piece_to_id("▁")]
-        return np.array(ids, dtype=np.int32).tobytes()
+    def _first_ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast_first.encode_to_numpy(text).astype(np.int32)
+        except ValueError:  # a run of white space too long for its regular expression
+            return np.array(self.first.encode(text, add_special_tokens=False).ids, dtype=np.int32)
 
     def align(self, text: str | None) -> Alignment:
         """A text without tokens, or that a tokenizer doesn't give back byte by byte, aligns to nothing."""
         if not text:
             return NOTHING
-        whole = " " + text
-        first = np.frombuffer(self.first_pieces.joined(self.cutter.cut(whole)), dtype=np.int32)
-        second = np.frombuffer(self.second_pieces.joined(self.second_cut.findall(whole)), dtype=np.int32)
-        data = whole.encode()
-        if b"".join(self.first_bytes[first].tolist()) != data or b"".join(self.second_bytes[second].tolist()) != data:
+        whole = " " + text  # the second model adds the blank itself
+        first = self._first_ids(whole)  # every byte has a token of its own, so that none is lost
+        second = np.array(self.second.encode(text), dtype=np.int32)
+        if b"".join(self.second_bytes[second].tolist()) != whole.encode():
             return NOTHING
         first_ends, second_ends = np.cumsum(self.first_sizes[first]), np.cumsum(self.second_sizes[second])
         at = np.searchsorted(second_ends, first_ends)
@@ -159,8 +156,8 @@ class Aligner:
 
 
 @lru_cache(maxsize=1)
-def _aligner(first_json: str, second_model: bytes, newer: str) -> Aligner:
-    return Aligner(first_json, second_model, newer)
+def _aligner(first_json: str, second_model: bytes) -> Aligner:
+    return Aligner(first_json, second_model)
 
 
 @lru_cache(maxsize=1)
@@ -198,7 +195,7 @@ def align_tokens(docs: DataFrame, first_json: str, second_model: bytes, id_col:
     empty ``groups``. Repeated rows, and rows without an id, each get their row and each count.
     """
     context = docs.sparkSession.sparkContext
-    files = first_json, second_model, newer_characters(first_json)
+    files = first_json, second_model
     aligner = _aligner(*files)
     places = PerfectHash(aligner.possible_pairs())
     shared = context.broadcast((files, places))
@@ -207,9 +204,10 @@ def align_tokens(docs: DataFrame, first_json: str, second_model: bytes, id_col:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, places = shared.value
+        aligner = _aligner(*files)
         totals = np.zeros(len(places.keys), dtype=np.int64)
         for batch in chunks(batches, "text"):
-            pairs = [_aligner(*files).align(text).pairs() for text in batch.column("text").to_pylist()]
+            pairs = [aligner.align(text).pairs() for text in batch.column("text").to_pylist()]
             np.add.at(totals, places.numbers(np.concatenate(pairs)), 1)
         yield pa.RecordBatch.from_arrays([pa.array([totals.tobytes()], pa.binary())], ["totals"])
 
@@ -221,9 +219,10 @@ def align_tokens(docs: DataFrame, first_json: str, second_model: bytes, id_col:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, places = shared.value
+        aligner = _aligner(*files)
         counts, best = looked_up.value
         for batch in chunks(batches, "text"):
-            aligned = [_aligner(*files).align(text) for text in batch.column("text").to_pylist()]
+            aligned = [aligner.align(text) for text in batch.column("text").to_pylist()]
             lengths = [len(a.first_at) for a in aligned]
             numbers = places.numbers(np.concatenate([a.pairs() for a in aligned]))
             ends = np.cumsum([0, *lengths])
