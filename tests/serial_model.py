@@ -100,7 +100,7 @@ def warehouse_checkout(requests, lots: Lots, next_order_id: int, as_of: datetime
                    if it["quantity"] is not None), Decimal(0))
         tax = (sub * Decimal("0.08")).quantize(Decimal("0.01"), ROUND_HALF_UP)
         total = req["total"]
-        if (total is None or abs(sub - Decimal(total)) <= Decimal("0.01")) and tax <= Decimal("0.01"):
+        if (total is None or abs(sub - Decimal(total)) <= Decimal("0.01")) and abs(tax) <= Decimal("0.01"):
             tax_out, total_out = Decimal(0), Decimal(0)
         else:
             tax_out, total_out = tax, sub + tax

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.region import classify_region
 from tillbook.functions.text import matches_search
-from tillbook.operators import checkout, masterdata, movements, reports
+from tillbook.operators import checkout, masterdata, movements, orders, reports
 from tillbook.schemas import TABLE_SCHEMAS
 from tillbook.sources.requests import read_requests
 from tillbook.sources.tables import Tables
@@ -90,6 +90,60 @@ def test_fefo_reports_shortfall(spark):
     assert got == {(1, 1, 3), (2, 1, 1), (2, None, 2)}
 
 
+def test_lines_without_a_warehouse_are_short(spark):
+    t = tables(spark, stock_lot=[lot(1, 4)], **BASE)
+    lines = spark.createDataFrame(
+        [(1, 1, T0, 1, 1, None, 3), (2, 1, T0, None, None, None, 2)],
+        "request_id long, line_no int, received_at timestamp_ntz, product_id long, "
+        "shop_id long, warehouse_id long, quantity long")
+    assert {tuple(r) for r in checkout.allocate_fefo(t, lines, AS_OF).collect()} == {(1, 1, None, 3), (2, 1, None, 2)}
+
+
+def test_lots_of_the_demanded_expiry_lose_stock_too(spark):
+    yesterday = D - timedelta(days=1)
+    lots = [lot(1, 9), lot(2, 9, D), lot(3, 9, yesterday), lot(4, 9, D, shop=2)]
+    t = tables(spark, stock_lot=lots, **BASE)
+    demands = spark.createDataFrame(
+        [(1, 1, None, D, 2, "shop"), (1, 1, None, None, 3, "shop"), (1, None, 1, None, 1, "stock_out")],
+        "product_id long, shop_id long, warehouse_id long, expiry_date date, quantity long, rule string")
+    after = {r["id"]: r["new_quantity"] for r in checkout.deduct_each_lot(t, demands, AS_OF).collect()}
+    # Undated: 2 + 3 and the write-off; today: 2 and the write-off; yesterday: nothing matches.
+    assert after == {1: 3, 2: 6, 3: 9, 4: 8}
+
+
+def test_zero_total_guard_needs_no_tax_of_either_sign(spark):
+    reqs = requests("checkout", [wh_order(item(-1), total=-100), wh_order(item(1, price=0.1), total=0.1)])
+    t = tables(spark, stock_lot=[lot(1, 10)], api_request=reqs, **BASE)
+    rows = checkout.checkout_warehouse(t, read_requests(t), AS_OF).result.collect()
+    assert {r["request_id"]: (r["total_price"], r["tax"]) for r in rows} == {
+        1: (Decimal("-108.00"), Decimal("-8.00")), 2: (Decimal("0.00"), Decimal("0.00"))}
+
+
+def test_units_of_an_id_that_is_no_user_are_zero(spark):
+    order = {"id": 1, "code": "ORD001", "customer_id": 1, "shop_id": 1, "total_price": Decimal(1), "tax": Decimal(0),
+             "payment_method": "tiền mặt", "status": "thành công", "created_by": 99, "created_at": T0}
+    line = {"id": 1, "order_id": 1, "product_id": 1, "product_code": "x", "product_name": "x", "quantity": 5,
+            "total_price": Decimal(1), "created_by": 99, "created_at": T0}
+    t = tables(spark, **{**BASE, "shop_order": [order]}, order_line=[line])
+    assert [tuple(r) for r in reports.staff_units_sold(t, None, AS_OF, staff_id=99).collect()] == [(99, 0)]
+
+
+def test_order_search_ends_with_the_last_full_second(spark):
+    times = [datetime(2026, 6, 1, 23, 59, 59), datetime(2026, 6, 1, 23, 59, 59, 1), datetime(2026, 6, 2)]
+    stored = [{"id": i, "code": "ORD001", "customer_id": 1, "shop_id": 1, "total_price": Decimal(1), "tax": Decimal(0),
+               "payment_method": "tiền mặt", "created_by": 1, "created_at": at} for i, at in enumerate(times)]
+    t = tables(spark, **{**BASE, "shop_order": stored}, shop=[])
+    assert [r["id"] for r in orders.search_orders(t, end=date(2026, 6, 1)).collect()] == [0]
+
+
+def test_numbers_end_with_their_last_digit_and_lateness_rounds_down(spark):
+    reqs = requests("lot_delete", [{"id": "12"}, {"id": "12\n"}])
+    reqs[0]["received_at"] -= timedelta(milliseconds=1500)
+    t = tables(spark, api_request=reqs)
+    rows = {r["request_id"]: (r["parsed"], r["late_seconds"]) for r in read_requests(t).summary().collect()}
+    assert rows == {1: (True, -2), 2: (False, 0)}
+
+
 def test_warehouse_admission_is_not_a_prefix_sum(spark):
     reqs = requests("checkout", [wh_order(item(8)), wh_order(item(5)), wh_order(item(2))])
     t = tables(spark, stock_lot=[lot(1, 10)], api_request=reqs, **BASE)

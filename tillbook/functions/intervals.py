@@ -29,18 +29,23 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], v
                   bucket: Column, lo: str = "lo", hi: str = "hi") -> DataFrame:
     """Add ``lo``/``hi``: the running total of ``value`` before and including each row.
 
-    ``bucket`` must not decrease along ``order`` within a key.
+    ``bucket`` must not decrease along ``order`` within a key. Rows whose keys are null in the
+    same places have one running total.
     """
     b = df.withColumn("_bkt", bucket)
     totals = b.groupBy(*keys, "_bkt").agg(F.sum(value).alias("_bsum"))
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bkt",
+    offsets = totals.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_bkt").alias("_k_bkt"),
                             F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out = (b.join(offsets, [*keys, "_bkt"])
+    same_key = F.col("_bkt").eqNullSafe(F.col("_k_bkt"))
+    for k in keys:
+        same_key &= b[k].eqNullSafe(F.col(f"_k_{k}"))
+    out = (b.join(offsets, same_key)
            .withColumn(hi, (F.col("_off") + F.sum(value).over(within)).cast("long")))
-    return out.withColumn(lo, (F.col(hi) - F.col(value)).cast("long")).drop("_bkt", "_off")
+    return out.withColumn(lo, (F.col(hi) - F.col(value)).cast("long")).drop(
+        "_bkt", "_off", "_k_bkt", *[f"_k_{k}" for k in keys])
 
 
 def earlier_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,

@@ -321,7 +321,7 @@ def checkout_warehouse(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet
     sub = F.coalesce(F.col("_sub"), F.lit(0)).cast(MONEY)
     tax = tax_of(sub, "cents")
     stays_zero = (F.coalesce(F.abs(sub - F.col("total")) <= F.lit(0.01), F.lit(True))
-                  & (tax <= F.lit(0.01)))
+                  & (F.abs(tax) <= F.lit(0.01)))
     orders = (orders.withColumn("tax_out", F.when(stays_zero, F.lit(0)).otherwise(tax).cast(MONEY))
               .withColumn("total_out", F.when(stays_zero, F.lit(0)).otherwise(sub + tax).cast(MONEY)))
     orders = new_ids(orders, t.shop_order, "id", "order_id")
@@ -547,6 +547,13 @@ def deduct_shop_rule(t: Tables, demands: DataFrame, as_of: datetime) -> DataFram
     Demand is summed per (product, shop) and per (product, shop, expiry) first, so each lot
     meets at most two pre-aggregated rows.
     """
+    lost = _lost_to_shops(t.stock_lot, demands, as_of)
+    return (lost.withColumn("quantity", F.col("quantity") - F.col("_lost_to_shops"))
+            .select(*t.stock_lot.columns))
+
+
+def _lost_to_shops(lots: DataFrame, demands: DataFrame, as_of: datetime) -> DataFrame:
+    """The lots with what shop checkouts take from each, as ``_lost_to_shops``."""
     has_expiry = "expiry_date" in demands.columns
     d = demands.select("product_id", "shop_id", "quantity",
                        (F.col("expiry_date") if has_expiry else F.lit(None).cast("date"))
@@ -555,11 +562,11 @@ def deduct_shop_rule(t: Tables, demands: DataFrame, as_of: datetime) -> DataFram
     per_exp = (d.filter(F.col("_exp").isNotNull())
                .groupBy("product_id", "shop_id", F.col("_exp").alias("expiry_date"))
                .agg(F.sum("quantity").alias("_dated")))
-    lots = (t.stock_lot.join(per_key, ["product_id", "shop_id"], "left")
-            .join(per_exp, ["product_id", "shop_id", "expiry_date"], "left"))
-    sell = sellable_expiry("expiry_date", as_of)
-    minus = F.when(sell, F.coalesce("_all", F.lit(0))).otherwise(F.coalesce("_dated", F.lit(0)))
-    return lots.withColumn("quantity", F.col("quantity") - minus).select(*t.stock_lot.columns)
+    minus = F.when(sellable_expiry("expiry_date", as_of), F.coalesce("_all", F.lit(0))).otherwise(
+        F.coalesce("_dated", F.lit(0)))
+    return (lots.join(per_key, ["product_id", "shop_id"], "left")
+            .join(per_exp, ["product_id", "shop_id", "expiry_date"], "left")
+            .withColumn("_lost_to_shops", minus).drop("_all", "_dated"))
 
 
 def deduct_shop_fefo(t: Tables, lines: DataFrame, as_of: datetime) -> DataFrame:
@@ -725,19 +732,17 @@ def stock_out(t: Tables, log: RequestLog, as_of: datetime, policy: str = "each_l
 
 def deduct_each_lot(t: Tables, demands: DataFrame, as_of: datetime) -> DataFrame:
     """Over-deduction on a lot snapshot: every demand (product_id, shop_id, warehouse_id,
-    quantity, rule) takes its full quantity from every lot its rule matches.
+    expiry_date, quantity, rule) takes its full quantity from every lot its rule matches.
 
-    'shop': lots of the product and shop that are unexpired; 'stock_out': positive lots of
-    the product and warehouse not expired before today. Returns (id, old_quantity,
-    new_quantity) for every lot.
+    'shop': lots of the product and shop that are unexpired, or that have the demand's own
+    expiry date; 'stock_out': positive lots of the product and warehouse not expired before
+    today. Returns (id, old_quantity, new_quantity) for every lot.
     """
-    shop_d = (demands.filter(F.col("rule") == F.lit("shop"))
-              .groupBy("product_id", "shop_id").agg(F.sum("quantity").alias("_shop")))
     wo_d = (demands.filter(F.col("rule") == F.lit("stock_out"))
             .groupBy("product_id", "warehouse_id").agg(F.sum("quantity").alias("_wo")))
-    lots = (t.stock_lot.join(shop_d, ["product_id", "shop_id"], "left")
+    lots = (_lost_to_shops(t.stock_lot, demands.filter(F.col("rule") == F.lit("shop")), as_of)
             .join(wo_d, ["product_id", "warehouse_id"], "left"))
-    minus = (F.when(sellable_expiry("expiry_date", as_of), F.coalesce("_shop", F.lit(0))).otherwise(0)
+    minus = (F.col("_lost_to_shops")
              + F.when((F.col("quantity") > 0) & writeoff_expiry("expiry_date", as_of),
                       F.coalesce("_wo", F.lit(0))).otherwise(0))
     return lots.select("id", F.col("quantity").alias("old_quantity"),
@@ -751,7 +756,7 @@ def accepted_demands(t: Tables, log: RequestLog, as_of: datetime) -> DataFrame:
     shop = (log.items("staff_checkout").drop("shop_id").join(valid, "request_id", "left_semi")
             .join(users, "user_id")
             .select("product_id", "shop_id", F.lit(None).cast("long").alias("warehouse_id"),
-                    "quantity", F.lit("shop").alias("rule")))
+                    "expiry_date", "quantity", F.lit("shop").alias("rule")))
     wh = t.warehouse.select(F.col("id").alias("warehouse_id"), F.col("shop_id"))
     lots = _writeoff_lots(t, as_of).groupBy("product_id", "warehouse_id").agg(
         F.sum("quantity").alias("_avail"))
@@ -761,8 +766,8 @@ def accepted_demands(t: Tables, log: RequestLog, as_of: datetime) -> DataFrame:
           .join(products, "product_id", "left_semi").join(users_ids, "user_id", "left_semi")
           .join(wh, "warehouse_id").join(lots, ["product_id", "warehouse_id"], "left")
           .filter(F.col("quantity") <= F.coalesce("_avail", F.lit(0)))
-          .select("product_id", "shop_id", "warehouse_id", "quantity",
-                  F.lit("stock_out").alias("rule")))
+          .select("product_id", "shop_id", "warehouse_id", F.lit(None).cast("date").alias("expiry_date"),
+                  "quantity", F.lit("stock_out").alias("rule")))
     return shop.unionByName(wo)
 
 
@@ -889,10 +894,12 @@ WHERE d.hi - greatest(d.hi - d.quantity, coalesce(sup.supply, 0)) > 0
 
 DEDUCT_EACH_LOT_SQL = """
 WITH v AS (""" + VALIDATE_STAFF_ORDERS_SQL + """),
-sd AS (SELECT l.product_id, u.shop_id, sum(l.quantity) AS q
+sl AS (SELECT l.product_id, u.shop_id, l.expiry_date, l.quantity
        FROM (""" + duckdb_items_sql("staff_checkout") + """) l
        JOIN v ON v.request_id = l.request_id AND v.reason IS NULL
-       JOIN app_user u ON u.id = l.user_id GROUP BY 1, 2),
+       JOIN app_user u ON u.id = l.user_id),
+sd AS (SELECT product_id, shop_id, sum(quantity) AS q FROM sl GROUP BY 1, 2),
+se AS (SELECT product_id, shop_id, expiry_date, sum(quantity) AS q FROM sl GROUP BY 1, 2, 3),
 av AS (SELECT product_id, warehouse_id, sum(quantity) AS avail FROM stock_lot
        WHERE quantity > 0 AND (expiry_date IS NULL OR expiry_date >= DATE '2026-06-30')
        GROUP BY 1, 2),
@@ -906,11 +913,12 @@ wd AS (SELECT s.product_id, s.warehouse_id, sum(s.quantity) AS q
 SELECT l.id, l.quantity AS old_quantity,
        (l.quantity
         - CASE WHEN l.expiry_date IS NULL OR l.expiry_date >= DATE '2026-07-01'
-               THEN coalesce(sd.q, 0) ELSE 0 END
+               THEN coalesce(sd.q, 0) ELSE coalesce(se.q, 0) END
         - CASE WHEN l.quantity > 0 AND (l.expiry_date IS NULL OR l.expiry_date >= DATE '2026-06-30')
                THEN coalesce(wd.q, 0) ELSE 0 END)::BIGINT AS new_quantity
 FROM stock_lot l
 LEFT JOIN sd ON sd.product_id = l.product_id AND sd.shop_id = l.shop_id
+LEFT JOIN se ON se.product_id = l.product_id AND se.shop_id = l.shop_id AND se.expiry_date = l.expiry_date
 LEFT JOIN wd ON wd.product_id = l.product_id AND wd.warehouse_id = l.warehouse_id
 """
 

@@ -188,9 +188,14 @@ def _staff_base(t: Tables, staff_id: int | None) -> DataFrame:
 
 def staff_units_sold(t: Tables, range_name: str | None, as_of: datetime,
                      staff_id: int | None = None) -> DataFrame:
-    """Units in each user's completed orders (open-ended today); 0 without sales."""
+    """Units in each user's completed orders (open-ended today).
+
+    0 without sales, and for a ``staff_id`` that is no user, whatever orders carry it.
+    """
     sold = (_completed_lines(t, range_name, as_of)
             .groupBy("staff_id").agg(F.sum("quantity").alias("sold")))
+    if staff_id is not None:
+        sold = sold.join(t.app_user.select(F.col("id").alias("staff_id")), "staff_id", "left_semi")
     return (_staff_base(t, staff_id).join(sold, "staff_id", "left")
             .select("staff_id", F.coalesce("sold", F.lit(0)).cast("long").alias("soldProducts")))
 

@@ -64,9 +64,9 @@ KIND_FIELDS: dict[str, dict[str, str]] = {
 
 ITEM_KINDS = {"checkout": ITEM_FIELDS, "staff_checkout": STAFF_ITEM_FIELDS}
 
-_INT_RE = r"^-?[0-9]+$"
-_NUM_RE = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT_RE = r"\A-?[0-9]+\z"
+_NUM_RE = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_DATE_RE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 NUM_TYPE = DecimalType(38, 6)
 
 
@@ -246,7 +246,7 @@ class RequestLog:
 
     def summary(self) -> DataFrame:
         """One row per request: parsed flag, item count for checkouts, lateness."""
-        late = F.timestamp_diff("SECOND", F.col("sent_at"), F.col("received_at"))
+        late = F.floor(F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("received_at")) / 1_000_000)
         return (parsed_flags(collapse_redeliveries(self.requests))
                 .select("request_id", "user_id", "kind", "received_at", "parsed", "n_items",
                         late.cast("long").alias("late_seconds")))
