@@ -21,6 +21,7 @@ from tillbook.operators import (
     masterdata,
     movements,
     orders,
+    pricing,
     references,
     reports,
     sales_analysis,
@@ -247,6 +248,15 @@ def regional_revenue(spark: SparkSession, location: str) -> DataFrame:
     return analytics.regional_revenue(_tables(spark, location))
 
 
+def sales_cube(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.sales_cube(_tables(spark, location))
+
+
+def price_at_sale(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return pricing.price_at_sale(t, _log(t))
+
+
 def customer_purchase_summary(spark: SparkSession, location: str) -> DataFrame:
     return analytics.customer_purchase_summary(_tables(spark, location))
 

@@ -57,6 +57,47 @@ GROUP BY ALL
 """
 
 
+CUBE_DIMENSIONS = ["region", "shop_id", "month", "payment_method"]
+
+
+def sales_cube(t: Tables) -> DataFrame:
+    """Completed orders, their customers and revenue, split by every choice of four dimensions.
+
+    ``level`` names the dimensions of a row, ``all`` for the grand total; the others are NULL.
+    Orders are scanned once and summed per customer first, so that only these sums are copied
+    for the sixteen levels. Orders of unknown shops have a NULL region.
+    """
+    per_customer = (t.shop_order.filter(completed())
+                    .groupBy("shop_id", F.trunc("created_at", "month").cast("date").alias("month"),
+                             "payment_method", "customer_id")
+                    .agg(F.count(F.lit(1)).alias("orders"), F.sum(revenue_amount("reported")).alias("revenue")))
+    regions = t.shop.select(F.col("id").alias("shop_id"), classify_region("province").alias("region"))
+    split_by = [F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS]
+    levels = per_customer.join(regions, "shop_id", "left").cube(*CUBE_DIMENSIONS).agg(
+        F.concat_ws(",", *split_by).alias("level"), F.sum("orders").cast("long").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"), money_sum(F.col("revenue")).alias("revenue"))
+    return levels.select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"),
+                         *CUBE_DIMENSIONS, "orders", "customers", "revenue")
+
+
+SALES_CUBE_SQL = """
+WITH s AS (SELECT id, regexp_replace(regexp_replace(province, '^(Tỉnh|Thành phố|TP)\\s*', '', 'i'),
+                                     '^\\s+|\\s+$', '', 'g') AS p FROM shop),
+r AS (SELECT id, """ + REGION_OF_P_SQL + """ AS region FROM s),
+o AS (SELECT r.region, o.shop_id, date_trunc('month', o.created_at)::DATE AS month, o.payment_method,
+             o.customer_id, o.total_price + o.tax AS amount
+      FROM shop_order o LEFT JOIN r ON r.id = o.shop_id WHERE o.status = 'thành công')
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(region) = 0 THEN 'region' END,
+                                 CASE WHEN grouping(shop_id) = 0 THEN 'shop_id' END,
+                                 CASE WHEN grouping(month) = 0 THEN 'month' END,
+                                 CASE WHEN grouping(payment_method) = 0 THEN 'payment_method' END), ''), 'all') AS level,
+       region, shop_id, month, payment_method, count(*)::BIGINT AS orders,
+       count(DISTINCT customer_id)::BIGINT AS customers, sum(amount)::DECIMAL(28,2) AS revenue
+FROM o GROUP BY CUBE (region, shop_id, month, payment_method)
+HAVING count(*) > 0
+"""
+
+
 def customer_purchase_summary(t: Tables) -> DataFrame:
     """Per customer: completed orders, spend (tax not added again), first/last, products."""
     orders = t.shop_order.filter(completed()).select(

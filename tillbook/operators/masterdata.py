@@ -227,19 +227,24 @@ def load_products(t: Tables, log: RequestLog) -> ChangeSet:
                      rejects_of(checked))
 
 
-def update_products(t: Tables, log: RequestLog) -> ChangeSet:
-    """Overwrite product fields; omitted optional fields become NULL; last accepted wins."""
+def checked_product_updates(t: Tables, log: RequestLog) -> DataFrame:
+    """Requests to overwrite product fields, with the reason for which one is refused."""
     reqs = log.kind("product_update").withColumnRenamed("id", "product_id")
     known = t.product.select(F.col("id").alias("product_id"), F.lit(True).alias("_prod"))
     checked = reqs.join(known, "product_id", "left").withColumn("reason", first_failing([
         (is_blank("name") | F.col("price").isNull() | (F.col("price") == 0), "missing_field"),
         (F.col("_prod").isNull(), "unknown_product")]))
-    checked = checked.select(
+    return checked.select(
         "request_id", "received_at", "product_id", "reason", "name", "price",
         empty_to_null("description").alias("description"),
         blank_to_null("sale_price").cast(MONEY).alias("sale_price"),
         blank_to_null("weight").cast(WEIGHT).alias("weight"), empty_to_null("unit").alias("unit"),
         F.col("user_id").alias("updated_by"))
+
+
+def update_products(t: Tables, log: RequestLog) -> ChangeSet:
+    """Overwrite product fields; omitted optional fields become NULL; last accepted wins."""
+    checked = checked_product_updates(t, log)
     values = ["name", "price", "description", "sale_price", "weight", "unit", "updated_by"]
     winners = last_wins(checked.filter(F.col("reason").isNull()), ["product_id"], values)
     products = apply_updates(t.product, winners, "product_id", values)
