@@ -72,6 +72,33 @@ def test_warehouse_orders_are_mostly_settled_and_rightly(spark, orders):
     assert still_open < len(orders) / 10
 
 
+@pytest.mark.parametrize("policy", ["each_lot", "fefo"])
+def test_write_offs_of_one_busy_product_are_mostly_settled_and_rightly(spark, policy):
+    """Made-up write-offs, half of them of one product, which has lots of very different sizes."""
+    rng = np.random.default_rng(8)
+    lots = {1: [400, 400, 90, 90, 90, 7, 1, 3000]} | {p: rng.integers(1, 60, 3).tolist() for p in range(2, 20)}
+    requests = [(i, datetime(2026, 1, 1) + timedelta(minutes=7 * i), 1 if rng.random() < 0.5 else int(rng.integers(2, 22)), 1,
+                 int(rng.integers(1, 12))) for i in range(ORDERS)]
+    rooms = settling.writeoff_room(
+        spark.createDataFrame(requests, "request_id long, received_at timestamp_ntz, product_id long, warehouse_id long, quantity long"),
+        spark.createDataFrame([(p, 1, q) for p, own in lots.items() for q in own], "product_id long, warehouse_id long, quantity long"), policy)
+    settled = {r["request_id"]: r["accepted"] for r in settling.settle_writeoffs(rooms).collect()}
+    assert len(settled) == ORDERS and sum(answer is None for answer in settled.values()) < ORDERS / 10
+    for request, _, product, _, quantity in requests:
+        left = [q for q in lots.get(product, []) if q > 0]
+        fits = quantity <= sum(left)
+        assert settled[request] in (None, fits)
+        if fits and policy == "each_lot":
+            lots[product] = [q - quantity for q in left]
+        elif fits:
+            lots[product] = [sum(left) - quantity]
+
+
 def test_checkouts_by_bounds_equal_serial_run(spark, sf0001):
     serial.test_warehouse_checkout_equals_serial_run(spark, sf0001)
     serial.test_shop_checkout_equals_serial_run(spark, sf0001, "each_lot")
+
+
+@pytest.mark.parametrize("policy", ["each_lot", "fefo"])
+def test_write_offs_by_bounds_equal_serial_run(spark, sf0001, policy):
+    serial.test_write_off_equals_serial_run(spark, sf0001, policy)

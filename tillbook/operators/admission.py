@@ -23,7 +23,7 @@ import pandas as pd
 WAREHOUSE_REPLAY_SCHEMA = ("request_id long, line_no int, kept boolean, accepted boolean, "
                            "reason string")
 SHOP_REPLAY_SCHEMA = "request_id long, uncovered_line_no int"
-WRITEOFF_REPLAY_SCHEMA = "request_id long, accepted boolean"
+WRITEOFF_REPLAY_SCHEMA = "request_id long, replayed boolean"
 
 
 def _num(v) -> float | None:
@@ -163,38 +163,17 @@ def replay_shop_checkout(batches: Iterator[pd.DataFrame], policy: str = "each_lo
         yield pd.DataFrame(out, columns=["request_id", "uncovered_line_no"]).astype({"uncovered_line_no": "Int32"})
 
 
-def replay_writeoff(batches: Iterator[pd.DataFrame], policy: str = "each_lot"
-                    ) -> Iterator[pd.DataFrame]:
-    """Lots and write-offs of contended (product, warehouse) keys in one sorted stream:
-    per key its lots first (``is_lot``), then its requests by (received_at, request_id).
-
-    'each_lot': every accepted write-off takes its quantity from each lot that is still
-    positive, so after cumulative write-offs D the units left in positive lots are
-    sum(max(l - D, 0)). 'fefo': a write-off takes its quantity once, first-expiring first,
-    so sum(l) - D is left. A request is accepted when its quantity fits in what is left.
-    Only the current key's lot sizes are held in memory.
+def replay_writeoffs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Open write-offs, sorted per (product, warehouse) in request order: each is accepted if
+    those accepted before it took no more than its ``room``. One total is held at a time.
     """
-    key, levels, suffix, taken, i = None, [], [0.0], 0.0, 0
+    key, taken = None, 0
     for pdf in batches:
         out = []
         for r in pdf.itertuples(index=False):
-            k = (r.product_id, r.warehouse_id)
-            if k != key:
-                key, levels, suffix, taken, i = k, [], None, 0.0, 0
-            if r.is_lot:
-                levels.append(float(r.quantity))
-                continue
-            if suffix is None:
-                levels.sort()
-                suffix = [0.0] * (len(levels) + 1)
-                for j in range(len(levels) - 1, -1, -1):
-                    suffix[j] = suffix[j + 1] + levels[j]
-            while i < len(levels) and levels[i] <= taken:
-                i += 1
-            left = (suffix[i] - taken * (len(levels) - i)) if policy == "each_lot" \
-                else suffix[0] - taken
-            ok = float(r.quantity) <= left
-            if ok:
-                taken += float(r.quantity)
-            out.append((int(r.request_id), ok))
-        yield pd.DataFrame(out, columns=["request_id", "accepted"])
+            if (r.product_id, r.warehouse_id) != key:
+                key, taken = (r.product_id, r.warehouse_id), 0
+            fits = taken <= r.room
+            taken += r.quantity if fits else 0
+            out.append((r.request_id, fits))
+        yield pd.DataFrame(out, columns=["request_id", "replayed"])

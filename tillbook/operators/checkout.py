@@ -687,32 +687,15 @@ def stock_out(t: Tables, log: RequestLog, as_of: datetime, policy: str = "each_l
         (F.col("_user").isNull(), "unknown_user"),
     ]))
     reqs = materialize(reqs)
-    cand = reqs.filter(F.col("static_reason").isNull())
-    lots = _writeoff_lots(t, as_of)
-    demand = cand.groupBy(*keys).agg(F.sum("quantity").alias("_t"), F.max("quantity").alias("_m"))
-    if policy == "each_lot":
-        # After all demand T, positive lots still hold sum(max(l - T, 0)).
-        left_expr = F.greatest(F.coalesce(F.col("quantity"), F.lit(0)) - F.col("_t"), F.lit(0))
-    else:
-        left_expr = F.coalesce(F.col("quantity"), F.lit(0))
-    left_after = (demand.join(lots, keys, "left").groupBy(*keys, "_t", "_m")
-                  .agg(F.sum(left_expr).alias("_left")))
-    if policy == "each_lot":
-        contended = left_after.filter(F.col("_m") > F.col("_left")).select(*keys)
-    else:
-        contended = left_after.filter(F.col("_t") > F.col("_left")).select(*keys)
-    hot_reqs = cand.join(contended, keys, "left_semi").select(
-        F.lit(False).alias("is_lot"), "request_id", "received_at", *keys, "quantity")
-    hot_lots = lots.join(contended, keys, "left_semi").select(
-        F.lit(True).alias("is_lot"), F.lit(None).cast("long").alias("request_id"),
-        F.lit(None).cast("timestamp_ntz").alias("received_at"), *keys, "quantity")
-    replayed = (hot_lots.unionByName(hot_reqs).repartition(*keys)
-                .sortWithinPartitions(*keys, F.col("is_lot").desc(), *ORDER)
-                .mapInPandas(functools.partial(admission.replay_writeoff, policy=policy),
-                             admission.WRITEOFF_REPLAY_SCHEMA))
-    decided = reqs.join(replayed.withColumnRenamed("accepted", "_r_ok"), "request_id", "left")
-    reason = F.coalesce(F.col("static_reason"),
-                        F.when(F.col("_r_ok") == F.lit(False), F.lit("insufficient")))
+    cand = reqs.filter(F.col("static_reason").isNull()).select("request_id", "received_at", *keys, "quantity")
+    settled = settling.settle_writeoffs(settling.writeoff_room(cand, _writeoff_lots(t, as_of), policy))
+    replayed = (settling.open_writeoffs(settled).repartition(*keys).sortWithinPartitions(*keys, *ORDER)
+                .select("request_id", *keys, "quantity", "room")
+                .mapInPandas(admission.replay_writeoffs, admission.WRITEOFF_REPLAY_SCHEMA))
+    fits = settled.select("request_id", "accepted").join(replayed, "request_id", "left").select(
+        "request_id", F.coalesce("accepted", "replayed").alias("_fits"))
+    decided = reqs.join(fits, "request_id", "left")
+    reason = F.coalesce(F.col("static_reason"), F.when(~F.col("_fits"), F.lit("insufficient")))
     decided = materialize(decided.withColumn("reason", reason))
     accepted = decided.filter(F.col("reason").isNull())
     logged = new_ids(accepted, t.stock_out_log, "id", "new_log_id")

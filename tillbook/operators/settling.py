@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.ids import hour_bucket
-from tillbook.functions.intervals import earlier_totals
+from tillbook.functions.intervals import earlier_totals, overlap_join
 from tillbook.session import materialize
 
 ORDER = ["received_at", "request_id"]
@@ -28,6 +28,7 @@ FEW_LINES = 50_000
 LEAST_PROGRESS = 0.05
 _SHOP_KEY = ["shop_id", "product_id"]
 _WAREHOUSE_KEY = ["shop_id", "warehouse_id", "product_id"]
+_WRITEOFF_KEY = ["product_id", "warehouse_id"]
 
 
 def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, is_open: str) -> DataFrame:
@@ -140,3 +141,46 @@ def open_warehouse_orders(state: DataFrame) -> DataFrame:
     sold = F.when(F.col("settled"), F.col("least")).otherwise(0)
     return (earlier_totals(state, _WAREHOUSE_KEY, ORDER, hour_bucket(), {"sold": sold}).where("not settled")
             .withColumn("pos0", F.col("pos0") - F.col("sold")).select(*state.columns))
+
+
+def writeoff_room(requests: DataFrame, lots: DataFrame, policy: str) -> DataFrame:
+    """Add ``room``: how much earlier write-offs may have taken for this one still to fit; NULL if it never fits.
+
+    Under 'each_lot' a write-off takes its quantity from every lot that still has stock, so
+    after T units the lots hold sum(max(lot - T, 0)), whatever the order of the T. This falls
+    along straight pieces between the lots' sizes; the piece that holds the quantity gives the
+    room. Under 'fefo' stock falls by what is taken. Pieces are made from the distinct sizes
+    of a key's lots, and looked up once per distinct quantity.
+    """
+    if policy == "fefo":
+        stock = lots.groupBy(*_WRITEOFF_KEY).agg(F.sum("quantity").alias("stock"))
+        room = F.when(F.col("quantity") <= F.col("stock"), F.col("stock") - F.col("quantity"))
+        return requests.join(stock, _WRITEOFF_KEY, "left").withColumn("room", room).drop("stock")
+    larger = Window.partitionBy(*_WRITEOFF_KEY).orderBy(F.col("size").desc())
+    sizes = lots.groupBy(*_WRITEOFF_KEY, F.col("quantity").alias("size")).agg(F.count(F.lit(1)).alias("n"))
+    pieces = (sizes.withColumns({"units": F.sum(F.col("n") * F.col("size")).over(larger), "lots": F.sum("n").over(larger),
+                                 "next_size": F.lead("size", 1, 0).over(larger)})
+              .withColumn("hi", F.col("units") - F.col("lots") * F.col("next_size"))
+              .withColumn("lo", F.lag("hi", 1, 0).over(larger)))
+    asked = requests.select(*_WRITEOFF_KEY, "quantity").distinct().withColumns({"lo": F.col("quantity") - 1, "hi": F.col("quantity")})
+    found = overlap_join(asked, pieces, _WRITEOFF_KEY, ["quantity"], ["units", "lots"])
+    room = F.floor((F.col("units") - F.col("quantity")) / F.col("lots"))
+    return requests.join(found.select(*_WRITEOFF_KEY, "quantity", room.alias("room")), [*_WRITEOFF_KEY, "quantity"], "left")
+
+
+def settle_writeoffs(requests: DataFrame) -> DataFrame:
+    """Add ``accepted`` to write-offs with their ``room``: true, false, or null if still open."""
+    def step(state: DataFrame) -> DataFrame:
+        bounded = earlier_totals(state, _WRITEOFF_KEY, ORDER, hour_bucket(), {
+            "low": _units(F.coalesce("accepted", F.lit(False))), "high": _units(F.coalesce("accepted", F.lit(True)))})
+        return bounded.withColumn("accepted", F.coalesce("accepted", F.when(F.col("high") <= F.col("room"), F.lit(True)).when(
+            F.col("low") > F.col("room"), F.lit(False)))).select(*state.columns)
+
+    return _repeat(step, requests.withColumn("accepted", F.when(F.col("room").isNull(), F.lit(False))), "accepted is null")
+
+
+def open_writeoffs(state: DataFrame) -> DataFrame:
+    """The write-offs still open, with their ``room`` less what decided ones before them took."""
+    taken = _units(F.coalesce("accepted", F.lit(False)))
+    return (earlier_totals(state, _WRITEOFF_KEY, ORDER, hour_bucket(), {"taken": taken}).where("accepted is null")
+            .withColumn("room", F.col("room") - F.col("taken")).select(*state.columns))
