@@ -66,10 +66,14 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
         pieces.clear()
         linked = 0
 
-    at = 0
+    at, last_end = 0, html.rfind(">")
+    never_closed: set[str] = set()  # hidden elements without an end in the rest of the page
     while at < len(html):
-        tag = _MARKUP.search(html, at)
-        text = html[at:tag.start() if tag else len(html)]
+        if at <= last_end:
+            tag = _MARKUP.search(html, at)
+            text = html[at:tag.start() if tag else len(html)]
+        else:  # no tag can follow, only a comment without an end
+            tag, text = None, html[at:].partition("<!--")[0]
         pieces.append(text)
         linked += len(text) * (in_link > 0)
         if not tag:
@@ -91,7 +95,9 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
                     pass
             continue
         if name in HIDDEN:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
+            end = None if name in never_closed else re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
+            if not end:
+                never_closed.add(name)
             at = end.end() if end else (len(html) if name in ("script", "style") else at)
             continue
         while stack and (stack[-1][0] in CLOSES.get(name, ()) or name in ENDS_PARAGRAPH and stack[-1][0] == "p"):

@@ -57,7 +57,8 @@ def other_tokens(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int
         at = token.start()
         while first < len(spans) and spans[first][1] <= at:
             first += 1
-        for start, end in spans[first:]:
+        for i in range(first, len(spans)):
+            start, end = spans[i]
             if start >= token.end():
                 break
             if start - at >= _SHORTEST_RUN:

@@ -62,7 +62,8 @@ class Grammar:
         """The classes of a clause's words in order, and the log odds of its worst insult."""
         classes, worst = [], 0.0
         for word in WORD.findall(clause):
-            insult = max((self.stems.get(word[:n], 0.0) for n in range(STEM_LENGTHS[0], len(word) + 1)), default=0.0)
+            longest = min(len(word), STEM_LENGTHS[1])
+            insult = max((self.stems.get(word[:n], 0.0) for n in range(STEM_LENGTHS[0], longest + 1)), default=0.0)
             if insult:
                 classes.append("I")
                 worst = max(worst, insult)
