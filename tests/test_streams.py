@@ -13,7 +13,7 @@ from tillbook.operators import checkout
 from tillbook.sources.requests import read_requests
 from tillbook.sources.tables import Tables
 from tillbook.streaming import checkout as checkout_stream
-from tillbook.streaming import revenue
+from tillbook.streaming import revenue, status_changes
 
 AS_OF = datetime(2026, 6, 30, 12, 0, 0)
 
@@ -73,3 +73,17 @@ def test_checkout_stream_equals_batch_with_restart_and_redelivery(spark, sf0001,
     want = checkout.checkout_warehouse(t, read_requests(t), AS_OF).result.select(
         "request_id", "accepted", "reason", "order_id", "lines_kept")
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_status_stream_ignores_arrival_order_and_restarts(spark, sf0001, scratch_dir):
+    src, staged = os.path.join(scratch_dir, "requests"), os.path.join(scratch_dir, "staged")
+    # Newest requests first: later files hold changes that must not replace those applied.
+    _split(os.path.join(sf0001, "api_request.parquet"), src, 4, "received_at", reverse=True)
+    os.makedirs(staged)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    names = sorted(os.listdir(src))
+    for step in (names[:2], names[2:]):
+        for name in step:
+            shutil.copy(os.path.join(src, name), os.path.join(staged, name))
+        status_changes.start_status_stream(Tables.read(spark, sf0001), staged, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert_same(status_changes.revenue_after_changes(spark, out), sf0001, status_changes.REVENUE_AFTER_CHANGES_SQL)

@@ -36,6 +36,7 @@ from tillbook.sources import requests as requests_io
 from tillbook.sources import tables as tables_io
 from tillbook.streaming import checkout as checkout_stream
 from tillbook.streaming import revenue as revenue_stream
+from tillbook.streaming import status_changes as status_stream
 from tillbook.sources.tables import Tables
 
 # The back office's reference clock for reports and checks on the stored tables.
@@ -532,6 +533,15 @@ def daily_revenue_stream(spark: SparkSession, location: str) -> DataFrame:
     return revenue_stream.current_revenue(spark, output)
 
 
+def revenue_after_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Apply all status changes of the request log as a stream; return the revenue per day."""
+    output, ckpt = _scratch(spark, "streams/status"), _scratch(spark, "streams/ckpt")
+    query = status_stream.start_status_stream(
+        _tables(spark, location), f"{location.rstrip('/')}/api_request.parquet", output, ckpt)
+    query.awaitTermination()
+    return status_stream.revenue_after_changes(spark, output)
+
+
 def checkout_request_stream(spark: SparkSession, location: str) -> DataFrame:
     """Run warehouse checkouts from the request log as a stream; return all results."""
     state, ckpt = _scratch(spark, "streams/checkout"), _scratch(spark, "streams/ckpt")
