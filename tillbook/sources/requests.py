@@ -245,9 +245,12 @@ class RequestLog:
         return out
 
     def summary(self) -> DataFrame:
-        """One row per request: parsed flag, item count for checkouts, lateness."""
+        """One row per request: parsed flag, item count for checkouts, lateness.
+
+        Copies are collapsed after parsing, so that no body is shuffled.
+        """
         late = F.floor(F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("received_at")) / 1_000_000)
-        return (parsed_flags(collapse_redeliveries(self.requests))
+        return (collapse_redeliveries(parsed_flags(self.requests))
                 .select("request_id", "user_id", "kind", "received_at", "parsed", "n_items",
                         late.cast("long").alias("late_seconds")))
 
