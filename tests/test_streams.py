@@ -7,13 +7,15 @@ import shutil
 from datetime import datetime
 
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from tests.oracle import assert_same, spark_rows
 from tillbook.operators import checkout
+from tillbook.schemas import TABLE_SCHEMAS
 from tillbook.sources.requests import read_requests
 from tillbook.sources.tables import Tables
 from tillbook.streaming import checkout as checkout_stream
-from tillbook.streaming import revenue, status_changes
+from tillbook.streaming import revenue, sessions, status_changes
 
 AS_OF = datetime(2026, 6, 30, 12, 0, 0)
 
@@ -87,3 +89,40 @@ def test_status_stream_ignores_arrival_order_and_restarts(spark, sf0001, scratch
             shutil.copy(os.path.join(src, name), os.path.join(staged, name))
         status_changes.start_status_stream(Tables.read(spark, sf0001), staged, out, ckpt, max_files_per_trigger=1).awaitTermination()
     assert_same(status_changes.revenue_after_changes(spark, out), sf0001, status_changes.REVENUE_AFTER_CHANGES_SQL)
+
+
+def test_spells_do_not_depend_on_batches_order_or_redelivery(spark, sf0001, scratch_dir):
+    for reverse in (False, True):
+        run = os.path.join(scratch_dir, f"reverse-{reverse}")
+        src, staged = os.path.join(run, "requests"), os.path.join(run, "staged")
+        paths = _split(os.path.join(sf0001, "api_request.parquet"), src, 5, "received_at", reverse=reverse)
+        # Made-up redelivery: the first file's rows arrive again at the end.
+        shutil.copy(paths[0], os.path.join(src, "part-999.parquet"))
+        os.makedirs(staged)
+        out, ckpt = os.path.join(run, "out"), os.path.join(run, "ckpt")
+        names = sorted(os.listdir(src))
+        for step in (names[:2], names[2:]):
+            for name in step:
+                shutil.copy(os.path.join(src, name), os.path.join(staged, name))
+            sessions.start_session_stream(spark, staged, out, ckpt, max_files_per_trigger=1).awaitTermination()
+        assert_same(sessions.staff_sessions(spark, out), sf0001, sessions.STAFF_SESSIONS_SQL)
+        assert_same(sessions.late_requests(spark, out).select("request_id"), sf0001,
+                    "SELECT DISTINCT request_id FROM api_request WHERE received_at > sent_at + INTERVAL 2 DAY")
+
+
+def test_a_late_request_joins_two_spells(spark, scratch_dir):
+    """Requests made up for the test: exactly the gap apart begins a new spell, less does not."""
+    src, out, ckpt = (os.path.join(scratch_dir, name) for name in ("src", "out", "ckpt"))
+    batches = [[(1, 0, 0), (2, 10, 10), (3, 18, 18)], [(4, 5, 30)], [(5, 7, 56)]]
+    found = []
+    for batch in batches:
+        rows = [(request, datetime(2026, 1, 1 + received // 24, received % 24), 9, "login", datetime(2026, 1, 1, sent), "{}")
+                for request, sent, received in batch]
+        columns = ["request_id", "received_at", "user_id", "kind", "sent_at", "body"]
+        schema = StructType([TABLE_SCHEMAS["api_request"][name] for name in columns])
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        sessions.start_session_stream(spark, src, out, ckpt).awaitTermination()
+        found.append(sorted((r["started_at"].hour, r["ended_at"].hour, r["requests"])
+                            for r in sessions.staff_sessions(spark, out).collect()))
+    assert found == [[(0, 0, 1), (10, 10, 1), (18, 18, 1)], [(0, 10, 3), (18, 18, 1)], [(0, 10, 3), (18, 18, 1)]]
+    assert [r["request_id"] for r in sessions.late_requests(spark, out).collect()] == [5]

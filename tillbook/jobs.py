@@ -17,6 +17,7 @@ from tillbook.operators import (
     analytics,
     catalog,
     checkout,
+    customers,
     directory,
     masterdata,
     movements,
@@ -30,12 +31,13 @@ from tillbook.operators import (
 from tillbook.operators.changes import ChangeSet
 from tillbook.plans import replay
 from tillbook.schemas import STORED_TABLES
-from tillbook.session import checkpoint_location
+from tillbook.session import checkpoint_location, materialize
 from tillbook.sources import images, publish
 from tillbook.sources import requests as requests_io
 from tillbook.sources import tables as tables_io
 from tillbook.streaming import checkout as checkout_stream
 from tillbook.streaming import revenue as revenue_stream
+from tillbook.streaming import sessions as session_stream
 from tillbook.streaming import status_changes as status_stream
 from tillbook.sources.tables import Tables
 
@@ -169,6 +171,10 @@ def stock_cover_days(spark: SparkSession, location: str) -> DataFrame:
     return stock.stock_cover_days(_tables(spark, location), REPORT_CLOCK)
 
 
+def stock_transfers(spark: SparkSession, location: str) -> DataFrame:
+    return stock.stock_transfers(_tables(spark, location), REPORT_CLOCK)
+
+
 # Catalogue and directory -------------------------------------------------------------------
 
 def product_details(spark: SparkSession, location: str) -> DataFrame:
@@ -253,6 +259,16 @@ def sales_cube(spark: SparkSession, location: str) -> DataFrame:
     return analytics.sales_cube(_tables(spark, location))
 
 
+def buyers_in_range(spark: SparkSession, location: str) -> DataFrame:
+    """Store the buyer summaries, then answer every range of whole months from them."""
+    summaries = materialize(customers.buyer_summaries(_tables(spark, location).shop_order))
+    return customers.buyers_in_range(summaries, customers.month_ranges(summaries))
+
+
+def customer_segments(spark: SparkSession, location: str) -> DataFrame:
+    return customers.customer_segments(_tables(spark, location), REPORT_CLOCK)
+
+
 def price_at_sale(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
     return pricing.price_at_sale(t, _log(t))
@@ -542,6 +558,15 @@ def revenue_after_changes(spark: SparkSession, location: str) -> DataFrame:
     return status_stream.revenue_after_changes(spark, output)
 
 
+def staff_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """Run the session stream over the request log until caught up; return all spells."""
+    output, ckpt = _scratch(spark, "streams/sessions"), _scratch(spark, "streams/ckpt")
+    query = session_stream.start_session_stream(
+        spark, f"{location.rstrip('/')}/api_request.parquet", output, ckpt)
+    query.awaitTermination()
+    return session_stream.staff_sessions(spark, output)
+
+
 def checkout_request_stream(spark: SparkSession, location: str) -> DataFrame:
     """Run warehouse checkouts from the request log as a stream; return all results."""
     state, ckpt = _scratch(spark, "streams/checkout"), _scratch(spark, "streams/ckpt")

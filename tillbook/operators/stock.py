@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_lit, sellable_expiry, ts_lit, writeoff_expiry
+from tillbook.functions.intervals import overlap_join, running_total
 from tillbook.functions.values import completed
+from tillbook.session import materialize
 from tillbook.sources.tables import Tables
 
 IMAGE_LIST_TYPE = "array<struct<id:bigint,url:string>>"
@@ -442,3 +444,37 @@ SELECT coalesce(a.shop_id, s.shop_id) AS shop_id, coalesce(a.product_id, s.produ
             THEN coalesce(a.available, 0)::DOUBLE / (s.sold::DOUBLE / 30.0) END AS cover_days
 FROM a FULL OUTER JOIN s ON a.shop_id = s.shop_id AND a.product_id = s.product_id
 """
+
+
+def stock_transfers(t: Tables, as_of: datetime, window_days: int = 30) -> DataFrame:
+    """Units to move between shops, so that those that run out are filled from those with too much.
+
+    A shop needs what it sold in the window beyond its stock, and can spare stock beyond twice
+    what it sold. Per product, needs and spare units are laid end to end, largest first, ties by
+    shop; a shop gives to another what their stretches have in common.
+    """
+    available, sold = (F.greatest(F.col(name), F.lit(0)) for name in ("available", "sold"))
+    shops = materialize(stock_cover_days(t, as_of, window_days)
+                        .select("product_id", "shop_id", (sold - available).alias("needed"), (available - 2 * sold).alias("spare")))
+
+    def laid_out(amount: str, shop: str) -> DataFrame:
+        rows = shops.filter(F.col(amount) > 0).select("product_id", F.col("shop_id").alias(shop), amount)
+        return running_total(rows, ["product_id"], [F.desc(amount), F.asc(shop)], amount, F.lit(0))
+
+    moved = overlap_join(laid_out("spare", "from_shop"), laid_out("needed", "to_shop"), ["product_id"], ["from_shop"], ["to_shop"])
+    return moved.withColumnRenamed("amount", "units")
+
+
+STOCK_TRANSFERS_SQL = """
+WITH c AS (SELECT product_id, shop_id, greatest(available, 0) AS available, greatest(sold, 0) AS sold
+           FROM (""" + STOCK_COVER_DAYS_SQL + """)),
+n AS (SELECT product_id, shop_id, sold - available AS units,
+             sum(sold - available) OVER (PARTITION BY product_id ORDER BY sold - available DESC, shop_id) AS upto
+      FROM c WHERE sold > available),
+s AS (SELECT product_id, shop_id, available - 2 * sold AS units,
+             sum(available - 2 * sold) OVER (PARTITION BY product_id ORDER BY available - 2 * sold DESC, shop_id) AS upto
+      FROM c WHERE available > 2 * sold)
+SELECT s.product_id, s.shop_id AS from_shop, n.shop_id AS to_shop,
+       (least(s.upto, n.upto) - greatest(s.upto - s.units, n.upto - n.units))::BIGINT AS units
+FROM s JOIN n ON n.product_id = s.product_id AND least(s.upto, n.upto) > greatest(s.upto - s.units, n.upto - n.units)
+"""
