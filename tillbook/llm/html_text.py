@@ -41,6 +41,9 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[-_. ])(?:nav|navigation|navbar|menu|breadcrumbs?|sidebar|header|footer|banner|ads?|advert|advertisement|"
     r"promo|sponsor(?:ed)?|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|sharing|social|"
     r"related|recommended|comments?|replies|reply|discussion|complementary|contentinfo)(?:$|[-_. ])", re.I)
+# Words that name an element inside an article together with one of the above, such as share-buttons.
+FURNITURE_PARTS = frozenset("area bar block body box button buttons container content count form heading icons inner items links "
+                            "list panel posts section signup slot stories text title top bottom unit widget wrapper".split())
 ARTICLE = re.compile(r"(?:^|>)(?:article|main)(?:\.[^>]*)?(?=>|$)|\.[^>]*\b(?:articlebody|article-body|post-content|entry-content)\b[^>]*", re.I)
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<end>/)?(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
@@ -113,18 +116,31 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
 def furniture(path: str) -> tuple[str, ...]:
     """The elements around a block that look like a menu, footer, form, notice or the like.
 
-    A header inside an article belongs to it, since it holds the heading.
+    A header inside an article belongs to it, since it holds the heading. So do headings, whatever
+    they are named, and sections named for what they tell, such as discussion or related-work.
     """
     found, inside, steps = [], False, path.split(">")
     for depth, step in enumerate(steps, 1):
         tag, _, names = step.partition(".")
         if tag in FRAMES:
             inside = inside or tag in ("article", "main")
-        elif tag in FURNITURE_TAGS and not (tag == "header" and inside) or names and FURNITURE_NAMES.search(names):
+        elif tag in FURNITURE_TAGS and not (tag == "header" and inside) or names and (
+                _names_furniture(tag, names) if inside else FURNITURE_NAMES.search(names)):
             found.append(">".join(steps[:depth]))
     return tuple(found)
 
 
+def _names_furniture(tag: str, names: str) -> bool:
+    """Whether a class or id inside an article says furniture as a whole, not just in part."""
+    if tag in _TITLES:
+        return False
+    for name in names.lower().split():
+        rest = [part for part in re.split("[-_.]+", name) if part and part != "n" and part not in FURNITURE_PARTS]
+        if rest and rest != ["discussion"] and all(FURNITURE_NAMES.fullmatch(part) for part in rest):
+            return True
+    return False
+
+
 def _frames(slots: list[tuple[str, str, int]]) -> set[str]:
     """Elements that look like furniture by name, but hold the article or most of the page's text.
 
@@ -193,8 +209,8 @@ def main_text(slots: list[tuple[str, str, int]], fixed: Collection[int] = ()) ->
 def fixed_texts(pages: DataFrame, host_col: str = "host", html_col: str = "html") -> DataFrame:
     """One row (host_key, fixed) per host with fixed text: the keys of its blocks.
 
-    Fixed is what all pages of the host, or at least three pages and half of them, have at the
-    same tag path. Pages with the same longest block are copies and count as one.
+    Fixed is what at least three pages of the host, and half of them, have at the same tag path.
+    Pages with the same longest block are copies and count as one.
     """
     chosen = pages.select(F.xxhash64(host_col).alias("host_key"), F.col(html_col).alias("html"))
 
@@ -212,8 +228,8 @@ def fixed_texts(pages: DataFrame, host_col: str = "host", html_col: str = "html"
 
     seen = materialize(chosen.mapInArrow(blocks, "host_key long, block long, copy long").distinct())
     sizes = seen.select("host_key", "copy").distinct().groupBy("host_key").agg(F.count("*").alias("pages"))
-    shared = seen.groupBy("host_key", "block").agg(F.count("*").alias("having")).where("having >= 2")
-    return (shared.join(sizes, "host_key").where("having >= least(pages, greatest(3, pages / 2))")
+    shared = seen.groupBy("host_key", "block").agg(F.count("*").alias("having")).where("having >= 3")
+    return (shared.join(sizes, "host_key").where("having >= pages / 2")
             .groupBy("host_key").agg(F.collect_list("block").alias("fixed")))
 
 
