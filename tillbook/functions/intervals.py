@@ -8,10 +8,10 @@ building blocks here avoid giving one task a whole key:
 * ``running_total`` numbers prefix sums per (key, coarse bucket) and adds the totals of
   earlier buckets, which come from a small per-bucket table; ``earlier_totals`` does the same
   for several values at once.
-* ``overlap_join`` cuts each key's number line into bins sized so that a bin holds a
-  bounded number of intervals, replicates an interval into the bins it spans (contiguous
-  intervals cross each bin edge at most once, so this is linear), and equi-joins on
-  (key, bin). A pair is reported only in the bin where the overlap starts.
+* ``overlap_join`` sorts the starts of all intervals. An overlap begins where one of its two
+  intervals does, so each start is paired with the other side's interval open there: at most
+  one row per interval, whatever their lengths. The sort deals rows out in ranges of equal
+  size, so a busy key lies in several; what is open where a range begins is carried over.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Intervals per bin that the overlap join aims for.
-BIN_TARGET = 64
+from tillbook.session import materialize
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
@@ -71,27 +70,33 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                  left_cols: Sequence[str], right_cols: Sequence[str]) -> DataFrame:
     """Pairs of [lo, hi) intervals of ``left`` and ``right`` that overlap within a key.
 
-    Each side's intervals within a key must not overlap each other (they are running
-    totals). Returns keys, ``left_cols``, ``right_cols`` and ``amount`` (overlap length).
+    Intervals of one side must not overlap within a key (they are running totals); those of
+    ``left`` may if they are one long. Returns keys, ``left_cols``, ``right_cols`` and ``amount``
+    (overlap length). Rows with a null key overlap nothing.
     """
     keys = list(keys)
-    sizes = (left.select(*keys, "hi").unionByName(right.select(*keys, "hi"))
-             .groupBy(*keys).agg(F.max("hi").alias("_span"), F.count(F.lit(1)).alias("_n")))
-    width = F.greatest(F.lit(1), F.ceil(F.col("_span") /
-                                        F.greatest(F.lit(1), F.ceil(F.col("_n") / BIN_TARGET))))
-    sizes = sizes.select(*keys, width.cast("long").alias("_w"))
-
-    def binned(df: DataFrame, cols: Sequence[str], tag: str) -> DataFrame:
-        d = df.join(sizes, keys)
-        first = F.floor(F.col("lo") / F.col("_w"))
-        last = F.floor((F.col("hi") - 1) / F.col("_w"))
-        return d.select(*keys, *cols, F.col("lo").alias(f"{tag}_lo"), F.col("hi").alias(f"{tag}_hi"),
-                        "_w", F.explode(F.sequence(first, last)).alias("_bin"))
-
-    lb = binned(left, left_cols, "l")
-    rb = binned(right, right_cols, "r").drop("_w")
-    pairs = lb.join(rb, [*keys, "_bin"])
-    start = F.greatest("l_lo", "r_lo")
-    end = F.least("l_hi", "r_hi")
-    return (pairs.filter((start < end) & (F.floor(start / F.col("_w")) == F.col("_bin")))
-            .select(*keys, *left_cols, *right_cols, (end - start).cast("long").alias("amount")))
+
+    def starts(df: DataFrame, cols: Sequence[str], side: str) -> DataFrame:
+        known = df.filter(F.col("lo") < F.col("hi")).dropna(subset=keys)
+        return known.select(*keys, F.col("lo").alias("_at"), F.struct("hi", *cols).alias(side))
+
+    both = materialize(starts(left, left_cols, "_left").unionByName(starts(right, right_cols, "_right"), allowMissingColumns=True))
+    parts = materialize(both.repartitionByRange(*keys, "_at").withColumn("_part", F.spark_partition_id()))
+
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    latest = parts.groupBy(*keys, "_part").agg(*[
+        F.max_by(side, F.when(F.col(side).isNotNull(), F.col("_at"))).alias(side) for side in ("_left", "_right")])
+    carried = latest.select(*keys, "_part", *[
+        F.last(side, ignorenulls=True).over(earlier).alias(f"{side}_before") for side in ("_left", "_right")])
+    carried = carried.dropna("all", subset=["_left_before", "_right_before"])
+
+    order = Window.partitionBy(*keys, "_part").orderBy("_at")
+    open_left = F.last("_left", ignorenulls=True).over(order.rangeBetween(Window.unboundedPreceding, -1))
+    open_right = F.last("_right", ignorenulls=True).over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    pairs = (parts.withColumns({"_open_left": open_left, "_open_right": open_right})
+             .join(carried, [*keys, "_part"], "left")
+             .withColumn("_l", F.coalesce("_left", "_open_left", "_left_before"))
+             .withColumn("_r", F.coalesce("_right", "_open_right", "_right_before")))
+    amount = F.least("_l.hi", "_r.hi") - F.col("_at")
+    return (pairs.withColumn("amount", amount.cast("long")).filter((F.col("amount") > 0) & F.col("_l").isNotNull() & F.col("_r").isNotNull())
+            .select(*keys, *[F.col(f"_l.{c}").alias(c) for c in left_cols], *[F.col(f"_r.{c}").alias(c) for c in right_cols], "amount"))
