@@ -59,3 +59,11 @@ def test_one_slip_in_name_or_phone_is_the_same_customer(spark):
     table = spark.createDataFrame(rows, "id long, name string, phone string")
     pairs = {tuple(row) for row in customers.same_customers(table).collect()}
     assert pairs == {(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 5), (4, 5), (3, 6)}
+
+
+def test_keys_of_customers_are_never_broadcast(spark):
+    """A small table of customers, made up for the test, has many times more keys."""
+    table = spark.createDataFrame([(1, "Lý An", "0300000001"), (2, "ly an", "0300000001")], "id long, name string, phone string")
+    pairs = customers.same_customers(table)
+    assert [tuple(row) for row in pairs.collect()] == [(1, 2)]
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()

@@ -150,6 +150,10 @@ def same_customers(customers: DataFrame) -> DataFrame:
     keys = F.concat(F.transform(names, lambda name: F.struct(name.alias("name"), F.col("phone").alias("phone"))),
                     F.transform(blanked(F.col("phone")), lambda phone: F.struct(
                         F.array_join("words", " ").alias("name"), phone.alias("phone"))))
-    keyed = known.select("id", F.inline(F.array_distinct(keys)))
-    return (keyed.withColumnRenamed("id", "customer_a").join(keyed.withColumnRenamed("id", "customer_b"), ["name", "phone"])
+    # Two hashes, 128 bits in all, stand for a key: they take less room than name and phone.
+    hashes = F.transform(keys, lambda key: F.struct(
+        F.xxhash64(key["name"], key["phone"]).alias("key"), F.xxhash64(key["phone"], key["name"]).alias("check")))
+    # A customer has some thirty keys, which the size of the table does not show: never broadcast them.
+    keyed = known.select("id", F.inline(F.array_distinct(hashes))).repartition("key", "check").hint("merge")
+    return (keyed.withColumnRenamed("id", "customer_a").join(keyed.withColumnRenamed("id", "customer_b"), ["key", "check"])
             .filter("customer_a < customer_b").select("customer_a", "customer_b").distinct())
