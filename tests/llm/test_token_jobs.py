@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from tests.conftest import data_root
 from tillbook.llm import importance, jobs, text_pieces, token_alignment, token_prefixes
+from tillbook.llm.text_pieces import Remembered
 
 # Made-up texts: odd white space, endings, other scripts, names of special tokens, a new letter.
 PARTS = [" ", "  ", "\n", "\t", "\x1c", "　", "'s", "'", "re", "ll", "don", "word", "ing", "hous", "e", "é", "日本", "-", "--", "12",
@@ -189,3 +190,11 @@ def test_repeated_rows_fill_no_more_than_the_room(spark):
     rows = importance.resample(docs, docs.limit(0), percent=50, least_words=3, most_words=2).collect()
     assert len(rows) == 12 and sorted(r["rank"] for r in rows if r["rank"]) == [1, 2, 3, 4, 5]
     assert {r["n_features"] for r in rows} == {5, 0, 17}
+
+
+def test_few_pieces_of_text_are_remembered():
+    """Every worker of an executor keeps its own, so they have to stay small together."""
+    pieces = Remembered(str.encode)
+    for number in range(400_000):
+        pieces[str(number)]
+    assert len(pieces) + len(pieces.older) <= 200_000 and pieces["7"] == b"7"

@@ -9,8 +9,9 @@ from functools import cached_property
 import regex
 from tokenizers import Tokenizer
 
-# Results remembered by a Python worker, and the longest piece of text whose result is.
-REMEMBERED, REMEMBERED_LENGTH = 300_000, 64
+# Results remembered by a Python worker, and the longest piece of text whose result is. Up to
+# twice as many are kept, by each worker of an executor.
+REMEMBERED, REMEMBERED_LENGTH = 80_000, 64
 
 # A byte-level tokenizer encodes these one by one: endings after an apostrophe, and runs of
 # letters, of digits and of other characters, each with one blank before it.

@@ -28,7 +28,6 @@ from tokenizers import Tokenizer
 from tillbook.llm.segments import chunks
 from tillbook.llm.text_pieces import (
     ENDINGS,
-    REMEMBERED,
     PieceCutter,
     Remembered,
     byte_characters,
@@ -37,6 +36,8 @@ from tillbook.llm.text_pieces import (
 )
 
 WHITE_SPACE = regex.compile(r"\s*+")
+# Pairs of tokens of which a Python worker remembers whether they stay apart.
+REMEMBERED_NEIGHBOURS = 300_000
 
 
 class PrefixCounter:
@@ -100,7 +101,7 @@ class PrefixCounter:
         data = word.encode()
         last, counts = [-1] + [None] * len(data), [0] * (len(data) + 1)
         neighbours = self.neighbours
-        if len(neighbours) > REMEMBERED:
+        if len(neighbours) > REMEMBERED_NEIGHBOURS:
             neighbours.clear()
         for end, (token, length) in self.tokens_ending.iter(data.decode("latin-1").translate(self.byte_chars)):
             if last[end + 1] is None:
