@@ -198,3 +198,14 @@ def test_few_pieces_of_text_are_remembered():
     for number in range(400_000):
         pieces[str(number)]
     assert len(pieces) + len(pieces.older) <= 200_000 and pieces["7"] == b"7"
+
+
+def test_pieces_that_come_once_displace_no_others():
+    asked = []
+    pieces = Remembered(lambda piece: asked.append(piece) or piece.encode())
+    common = [f"word{number}" for number in range(100)]
+    pieces.joined(common * 2)
+    pieces.joined([str(number) for number in range(300_000)])
+    asked.clear()
+    pieces.joined(common)
+    assert len(asked) < 5

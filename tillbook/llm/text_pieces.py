@@ -11,7 +11,9 @@ from tokenizers import Tokenizer
 
 # Results remembered by a Python worker, and the longest piece of text whose result is. Up to
 # twice as many are kept, by each worker of an executor.
-REMEMBERED, REMEMBERED_LENGTH = 80_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 100_000, 64
+# A power of two: places of one byte that tell which pieces came before.
+SEEN_PLACES = 1 << 21
 
 # A byte-level tokenizer encodes these one by one: endings after an apostrophe, and runs of
 # letters, of digits and of other characters, each with one blank before it.
@@ -80,23 +82,29 @@ def require_byte_level(spec: dict) -> None:
 class Remembered(dict):
     """Bytes that a function gives for a piece of text, computed once for most short pieces.
 
-    When it is full, what was not asked for since the last time goes.
+    A piece is remembered from the second time on, so that the many pieces that come only once
+    take no room. When it is full, what was not asked for since the last time goes.
     """
 
     def __init__(self, function: Callable[[str], bytes]) -> None:
         super().__init__()
         self.function = function
         self.older: dict[str, bytes] = {}
+        self.seen = bytearray(SEEN_PLACES)
 
     def __missing__(self, piece: str) -> bytes:
         result = self.older.get(piece)
         if result is None:
             result = self.function(piece)
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = result
+            mark, place = divmod(hash(piece), SEEN_PLACES)
+            mark = mark % 255 + 1
+            if len(piece) > REMEMBERED_LENGTH or self.seen[place] != mark:
+                self.seen[place] = mark
+                return result
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = result
         return result
 
     def joined(self, pieces: list[str]) -> bytes:

@@ -13,7 +13,6 @@ import json
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 from operator import sub
 
 import ahocorasick
@@ -38,6 +37,8 @@ from tillbook.llm.text_pieces import (
 WHITE_SPACE = regex.compile(r"\s*+")
 # Pairs of tokens of which a Python worker remembers whether they stay apart.
 REMEMBERED_NEIGHBOURS = 300_000
+# Stands for the token before the first of a word.
+NO_TOKEN = -1
 
 
 class PrefixCounter:
@@ -56,7 +57,9 @@ class PrefixCounter:
         self.tokens_ending.make_automaton()
         self.added = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or "(?!)")
         self.cutter = PieceCutter(newer)
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        # By the first token's number times ``size`` plus the second's.
+        self.neighbours: dict[int, bool] = {}
+        self.size = max(self.token_text, default=0) + 1
         self.pieces = Remembered(self._piece_steps)
 
     def steps(self, text: str) -> np.ndarray:
@@ -79,8 +82,10 @@ class PrefixCounter:
 
     def _piece_counts(self, piece: str) -> list[int]:
         """Token counts after each character of white space and the run behind it."""
+        if piece[0] == " " and not piece[1:2].isspace() or piece[0].isalpha():
+            return self._word_counts(piece)
         cut = WHITE_SPACE.match(piece).end()
-        if cut == 0 and piece[0] != "'" or piece[0] == " " and cut == 1:
+        if cut == 0 and piece[0] != "'":
             return self._word_counts(piece)
         space, run = piece[:cut], piece[cut:]
         counts = self._word_counts(space)
@@ -99,22 +104,26 @@ class PrefixCounter:
     def _word_counts(self, word: str) -> list[int]:
         """Token counts after each character of a word that is encoded on its own."""
         data = word.encode()
-        last, counts = [-1] + [None] * len(data), [0] * (len(data) + 1)
-        neighbours = self.neighbours
+        # The place before the first byte is -1, which in Python is also the last one.
+        last, counts = [None] * len(data) + [NO_TOKEN], [0] * (len(data) + 1)
+        neighbours, size = self.neighbours, self.size
         if len(neighbours) > REMEMBERED_NEIGHBOURS:
             neighbours.clear()
         for end, (token, length) in self.tokens_ending.iter(data.decode("latin-1").translate(self.byte_chars)):
-            if last[end + 1] is None:
-                start = end + 1 - length
-                pair = last[start], token
-                fits = neighbours.get(pair)
-                if fits is None:
-                    fits = neighbours[pair] = self._stay_apart(*pair)
+            if last[end] is None:
+                start = end - length
+                pair = last[start] * size + token
+                if pair in neighbours:
+                    fits = neighbours[pair]
+                else:
+                    fits = neighbours[pair] = self._stay_apart(last[start], token)
                 if fits:
-                    last[end + 1], counts[end + 1] = token, counts[start] + 1
+                    last[end], counts[end] = token, counts[start] + 1
+        counts.pop()
         if len(data) == len(word):
-            return counts[1:]
-        return [counts[end] for end in accumulate(len(c.encode()) for c in word)]
+            return counts
+        # A character ends where the next byte does not continue it.
+        return [n for n, following in zip(counts, data[1:] + b" ") if following & 0xC0 != 0x80]
 
     def _stay_apart(self, first: int, second: int) -> bool:
         """Whether two tokens stay as they are when their texts are encoded together.
