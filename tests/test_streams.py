@@ -51,6 +51,21 @@ def test_revenue_stream_ignores_arrival_order_and_restarts(spark, sf0001, scratc
     assert_same(revenue.current_revenue(spark, out), sf0001, revenue.DAILY_REVENUE_PER_SHOP_SQL)
 
 
+def test_micro_batches_of_checkouts_are_planned_adaptively(spark, sf0001, scratch_dir, monkeypatch):
+    adaptive = []
+
+    def observed(t, log, as_of, run=checkout.checkout_warehouse):
+        adaptive.append(log.requests.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return run(t, log, as_of)
+
+    monkeypatch.setattr(checkout, "checkout_warehouse", observed)
+    q = checkout_stream.start_checkout_stream(
+        spark, os.path.join(sf0001, "api_request.parquet"), sf0001, os.path.join(scratch_dir, "state"),
+        os.path.join(scratch_dir, "ckpt"), AS_OF)
+    q.awaitTermination()
+    assert adaptive == ["true"]
+
+
 def test_checkout_stream_equals_batch_with_restart_and_redelivery(spark, sf0001, scratch_dir):
     src = os.path.join(scratch_dir, "requests")
     paths = _split(os.path.join(sf0001, "api_request.parquet"), src, 4, "received_at")

@@ -32,7 +32,7 @@ from tillbook.operators import admission, settling
 from tillbook.operators.changes import ChangeSet, first_failing, new_ids, rejects_of
 from tillbook.schemas import MONEY, TABLE_SCHEMAS
 from tillbook.session import materialize
-from tillbook.sources.requests import RequestLog, duckdb_items_sql, duckdb_kind_sql
+from tillbook.sources.requests import RequestLog, duckdb_items_sql, duckdb_kind_sql, item_rows
 from tillbook.sources.tables import Tables
 
 # Fallback code and name for a line whose product is unknown, in the warehouse checkout.
@@ -43,6 +43,8 @@ NEVER = "9999-12-31"
 WH_KEY = ["product_id", "shop_id", "warehouse_id"]
 ORDER = ["received_at", "request_id"]
 LINE_ORDER = ["received_at", "request_id", "line_no"]
+CHECKOUT_LINE = ["request_id", "user_id", "received_at", "shop_id", "warehouse_id", "line_no", "product_id",
+                 "product_code", "product_name", "quantity", "price"]
 
 
 def _as_table(df: DataFrame, table: str) -> DataFrame:
@@ -198,9 +200,7 @@ def allocate_fefo(t: Tables, lines: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def checkout_lines(log: RequestLog) -> DataFrame:
-    return log.items("checkout").select("request_id", "user_id", "received_at", "shop_id",
-                                        "warehouse_id", "line_no", "product_id", "product_code",
-                                        "product_name", "quantity", "price")
+    return log.items("checkout").select(*CHECKOUT_LINE)
 
 
 # Warehouse checkout ------------------------------------------------------------------------
@@ -227,9 +227,8 @@ def _warehouse_header_reason() -> Column:
 def _screened_lines(t: Tables, log: RequestLog, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     """(requests with header reason, lines with static_ok and snapshot stock)."""
     reqs = log.kind("checkout").withColumn("header_reason", _warehouse_header_reason())
-    own_expiry = log.items("checkout").select("request_id", "line_no", F.col("expiry_date").alias("item_expiry"))
-    lines = checkout_lines(log).join(own_expiry, ["request_id", "line_no"]).join(
-        reqs.select("request_id", "header_reason", "total"), "request_id")
+    lines = item_rows(reqs, "checkout").filter(F.col("request_id").isNotNull()).select(
+        *CHECKOUT_LINE, F.col("expiry_date").alias("item_expiry"), "header_reason", "total")
     lines = lines.join(warehouse_stock(t, as_of), WH_KEY, "left")
     static_ok = (F.col("_lot").isNotNull() & F.col("price").isNotNull() & (F.col("price") > 0)
                  & (F.col("item_expiry").isNull() | (F.col("item_expiry").cast("timestamp_ntz") >= F.lit(as_of))))
@@ -324,7 +323,8 @@ def checkout_warehouse(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet
                   & (F.abs(tax) <= F.lit(0.01)))
     orders = (orders.withColumn("tax_out", F.when(stays_zero, F.lit(0)).otherwise(tax).cast(MONEY))
               .withColumn("total_out", F.when(stays_zero, F.lit(0)).otherwise(sub + tax).cast(MONEY)))
-    orders = new_ids(orders, t.shop_order, "id", "order_id")
+    # Numbered once: the new rows, the stock and the report all derive from these copies.
+    orders = materialize(new_ids(orders, t.shop_order, "id", "order_id"))
     new_orders = _as_table(orders.select(
         F.col("order_id").alias("id"), short_code(F.col("request_id")).alias("code"),
         "customer_id", "shop_id", F.col("total_out").alias("total_price"),
@@ -333,8 +333,8 @@ def checkout_warehouse(t: Tables, log: RequestLog, as_of: datetime) -> ChangeSet
         "shop_order")
     # Lines and lots.
     kept = kept.join(orders.select("request_id", "order_id"), "request_id")
-    kept = new_ids(snapshot_products(t, price_lines(kept), "unknown"), t.order_line, "id",
-                   "line_id", order=("received_at", "request_id", "line_no"))
+    kept = materialize(new_ids(snapshot_products(t, price_lines(kept), "unknown"), t.order_line, "id",
+                               "line_id", order=("received_at", "request_id", "line_no")))
     new_lines = _as_table(kept.select(
         F.col("line_id").alias("id"), "order_id", "product_id",
         F.col("snap_code").alias("product_code"), F.col("snap_name").alias("product_name"),
@@ -510,16 +510,16 @@ def checkout_shop(t: Tables, log: RequestLog, as_of: datetime,
     tax = tax_of(sub, "whole")
     orders = orders.withColumn("tax_out", tax).withColumn("total_out", (sub + tax).cast(MONEY))
     orders = new_ids(orders, t.shop_order, "id", "order_id")
-    orders = (sequence_codes(t, orders) if code_style == "sequence"
-              else orders.withColumn("code", short_code(F.col("request_id"))))
+    orders = materialize(sequence_codes(t, orders) if code_style == "sequence"
+                         else orders.withColumn("code", short_code(F.col("request_id"))))
     new_orders = _as_table(orders.select(
         F.col("order_id").alias("id"), "code", "customer_id", "shop_id",
         F.col("total_out").alias("total_price"), F.col("tax_out").alias("tax"), "payment_method",
         F.lit(PROCESSING).alias("status"), F.col("user_id").alias("created_by"),
         F.col("received_at").alias("created_at")), "shop_order")
     acc_lines = acc_lines.join(orders.select("request_id", "order_id"), "request_id")
-    acc_lines = new_ids(snapshot_products(t, acc_lines, "request"), t.order_line, "id", "line_id",
-                        order=("received_at", "request_id", "line_no"))
+    acc_lines = materialize(new_ids(snapshot_products(t, acc_lines, "request"), t.order_line, "id", "line_id",
+                                    order=("received_at", "request_id", "line_no")))
     details = ["price", "category_id"] if code_style == "sequence" else []
     new_lines = _as_table(acc_lines.select(
         F.col("line_id").alias("id"), "order_id", "product_id",

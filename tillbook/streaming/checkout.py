@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators import checkout
 from tillbook.schemas import STORED_TABLES, TABLE_SCHEMAS
+from tillbook.session import materialize
 from tillbook.sources import publish
 from tillbook.sources.requests import RequestLog
 from tillbook.sources.tables import Tables
@@ -39,12 +40,16 @@ def _current(spark: SparkSession, state_root: str, location: str) -> Tables:
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str,
                 location: str, as_of: datetime) -> None:
-    """Run one micro-batch of checkout requests and publish its version."""
+    """Run one micro-batch of checkout requests and publish its version.
+
+    A stream plans its micro-batches without adaptive execution. So the requests are stored
+    first, and the checkout runs in ``spark``, where joins and tasks follow the measured sizes.
+    """
     done = publish.committed_batch(spark, state_root)
     if done is not None and done >= batch_id:
         return
     tables = _current(spark, state_root, location)
-    cs = checkout.checkout_warehouse(tables, RequestLog(batch), as_of)
+    cs = checkout.checkout_warehouse(tables, RequestLog(materialize(batch, spark), collapsed=True), as_of)
     result = cs.result.select("request_id", "accepted", "reason", "order_id", "lines_kept")
     appended = {**cs.appended, RESULT: result, REJECTS: cs.rejects}
     if publish.published_versions(spark, state_root):
