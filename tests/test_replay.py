@@ -27,3 +27,8 @@ def test_replay_publishes_tables_and_rejects(spark, sf0001, scratch_dir):
     stored = spark.read.parquet(os.path.join(sf0001, "shop_order.parquet")).count()
     accepted_orders = summary["checkout"][1] + summary["staff_checkout"][1]
     assert published.shop_order.count() == stored + accepted_orders
+    # Order lines only grow: the stored ones stay where they are, beside the new ones.
+    paths = publish.read_manifest(spark, root, 1)["order_line"]
+    assert os.path.join(sf0001, "order_line.parquet") in paths and len(paths) == 2
+    old_lines = spark.read.parquet(os.path.join(sf0001, "order_line.parquet")).count()
+    assert published.order_line.count() == out.tables.order_line.count() > old_lines

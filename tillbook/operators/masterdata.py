@@ -90,7 +90,8 @@ def load_shops(t: Tables, log: RequestLog) -> ChangeSet:
                       *[F.when(F.col("reason").isNull(), F.col(c)).alias(c)
                         for c in ("region", "address")],
                       F.when(F.col("reason").isNull(), F.col("new_status")).alias("status")))
-    return ChangeSet(result, {"shop": t.shop.unionByName(new_shops)}, rejects_of(checked))
+    return ChangeSet(result, {"shop": t.shop.unionByName(new_shops)}, rejects_of(checked),
+                     {"shop": new_shops})
 
 
 def update_shops(t: Tables, log: RequestLog) -> ChangeSet:
@@ -143,7 +144,7 @@ def resolve_customers(t: Tables, log: RequestLog, strict_phone: bool = True) ->
               .select("request_id", F.col("reason").isNull().alias("accepted"), "reason",
                       "customer_id", "created"))
     return ChangeSet(result, {"shop_customer": t.shop_customer.unionByName(new_customers)},
-                     rejects_of(checked))
+                     rejects_of(checked), {"shop_customer": new_customers})
 
 
 def load_customers(t: Tables, log: RequestLog) -> ChangeSet:
@@ -166,7 +167,7 @@ def load_customers(t: Tables, log: RequestLog) -> ChangeSet:
               .select("request_id", F.col("reason").isNull().alias("accepted"), "reason",
                       "customer_id"))
     return ChangeSet(result, {"shop_customer": t.shop_customer.unionByName(new_customers)},
-                     rejects_of(checked))
+                     rejects_of(checked), {"shop_customer": new_customers})
 
 
 def assign_product_codes(t: Tables, requests: DataFrame) -> DataFrame:
@@ -224,7 +225,7 @@ def load_products(t: Tables, log: RequestLog) -> ChangeSet:
                       .alias("image_url")))
     return ChangeSet(result, {"product": t.product.unionByName(products),
                               "product_image": t.product_image.unionByName(images)},
-                     rejects_of(checked))
+                     rejects_of(checked), {"product": products, "product_image": images})
 
 
 def checked_product_updates(t: Tables, log: RequestLog) -> DataFrame:
@@ -302,7 +303,8 @@ def load_users(t: Tables, log: RequestLog) -> ChangeSet:
     result = (checked.join(ok.select("request_id", "new_user_id", "new_shop_id"), "request_id", "left")
               .select("request_id", F.col("reason").isNull().alias("accepted"), "reason",
                       F.col("new_user_id").alias("user_id"), F.col("new_shop_id").alias("shop_id")))
-    return ChangeSet(result, {"app_user": t.app_user.unionByName(users)}, rejects_of(checked))
+    return ChangeSet(result, {"app_user": t.app_user.unionByName(users)}, rejects_of(checked),
+                     {"app_user": users})
 
 
 def _staff_ids(t: Tables) -> DataFrame:
